@@ -390,8 +390,9 @@ def crawl_throughput_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the price model on landed houses, save it, score landed and newly crawled houses."""
-    ref = listings.feature_table(landing(spark, data_dir))
-    curr = listings.feature_table(_fresh_as_landing(spark, data_dir))
+    ref = _replace(listings.feature_table(landing(spark, data_dir)), table_location(spark, "models", "ref_features"))
+    curr = _replace(listings.feature_table(_fresh_as_landing(spark, data_dir)),
+                    table_location(spark, "models", "curr_features"))
     scored = monitoring.score_prices(ref, curr, model_dir=table_location(spark, "models", "price"))
     return _replace(scored, table_location(spark, "scored_prices"))
 

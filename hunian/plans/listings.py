@@ -85,15 +85,18 @@ def _room(name: str, rules: ListingRules) -> Column:
     return whole_number(F.coalesce(F.col(name), F.lit(default)))
 
 
-def eligible_from_first_rows(first: DataFrame, rules: ListingRules = DEFAULT_RULES) -> DataFrame:
-    """Filter and type rows that are already one per advert."""
-    kota = city("alamat")
-    keep = (in_city(kota, rules.city)
-            & (F.col("tipe_properti") == rules.property_type)
-            & (F.col("sertifikat") == rules.certificate)
+def eligibility(rules: ListingRules = DEFAULT_RULES) -> Column:
+    """A freehold house in the target city with a land area."""
+    return (in_city(city("alamat"), rules.city)
+            & F.coalesce(F.col("tipe_properti") == rules.property_type, F.lit(False))
+            & F.coalesce(F.col("sertifikat") == rules.certificate, F.lit(False))
             & F.col("luas_tanah").isNotNull())
+
+
+def typed_listing(rules: ListingRules = DEFAULT_RULES) -> list[Column]:
+    """The typed columns of one landing row; every expression is row-local."""
     lb_text = F.coalesce("luas_bangunan", "luas_tanah")
-    return first.filter(keep).select(
+    return [
         "ingest_seq",
         "id_iklan",
         district("alamat").alias("kecamatan"),
@@ -110,12 +113,19 @@ def eligible_from_first_rows(first: DataFrame, rules: ListingRules = DEFAULT_RUL
         _room("kamar_tidur", rules).alias("kt"),
         _room("kamar_mandi_pembantu", rules).alias("kmp"),
         _room("kamar_pembantu", rules).alias("kp"),
-    )
+    ]
 
 
 def eligible_listings(landing: DataFrame, rules: ListingRules = DEFAULT_RULES) -> DataFrame:
-    """First row per advert, kept when it is a freehold house in the city with a land area, typed."""
-    return eligible_from_first_rows(dedupe_first_listing(landing), rules)
+    """First row per advert, kept when it is a freehold house in the city with a land area, typed.
+
+    Typing and the eligibility test are row-local, so they run before the
+    keep-first shuffle, which then moves narrow typed columns instead of raw
+    text; the filter still applies after it, to each advert's first row only.
+    """
+    typed = landing.select(*typed_listing(rules), eligibility(rules).alias("_eligible"))
+    first = first_per_key(typed, ["id_iklan"], ["ingest_seq"])
+    return first.filter(F.col("_eligible")).drop("_eligible")
 
 
 def price_per_m2(price: Column | str = "price", lt: Column | str = "lt", lb: Column | str = "lb") -> Column:

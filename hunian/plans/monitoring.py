@@ -1,8 +1,7 @@
 """Price model training, scoring and quality reports.
 
-The regressor is a Spark ML pipeline (gradient-boosted trees on log price)
-trained on the feature table of landed houses and applied to newly crawled
-houses.  Districts enter as a smoothed mean log price learned from training
+The regressor is a Spark ML pipeline (least squares on log price) trained
+on the feature table of landed houses and applied to newly crawled houses.  Districts enter as a smoothed mean log price learned from training
 rows, so unseen districts still score and the feature count does not grow
 with the number of districts.  Quality metrics are grouped aggregates over
 scored rows.
@@ -12,11 +11,10 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NUMERIC_FEATURES = ("kondisi_perabotan", "luas_bangunan", "luas_tanah", "daya_listrik")
 
 
 def _valid(scored: DataFrame, target: str = "target", prediction: str = "prediction") -> DataFrame:
@@ -98,49 +96,69 @@ def advert_districts(landing: DataFrame, crawled_as_landing: DataFrame) -> DataF
 # ---------------------------------------------------------------- model
 
 def _with_district_level(df: DataFrame, levels: DataFrame, prior: float, weight: float = 5.0) -> DataFrame:
-    j = df.join(levels, "Kecamatan", "left")
+    j = df.join(levels.select("Kecamatan", "_sum", "_cnt"), "Kecamatan", "left")
     smoothed = (F.col("_sum") + F.lit(weight * prior)) / (F.col("_cnt") + F.lit(weight))
     return j.withColumn("district_level", F.coalesce(smoothed, F.lit(prior))).drop("_sum", "_cnt")
 
 
 def _features(df: DataFrame) -> DataFrame:
-    filled = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(f"_f_{c}") for c in NUMERIC_FEATURES]
-    return df.select("*", *filled)
+    logs = [F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))).alias(f"_f_{c}")
+            for c in ("luas_bangunan", "luas_tanah", "daya_listrik")]
+    furnished = F.coalesce(F.col("kondisi_perabotan").cast("double"), F.lit(1.0)).alias("_f_kondisi_perabotan")
+    return df.select("*", *logs, furnished)
 
 
-def fit_price_model(train: DataFrame, max_iter: int = 60, depth: int = 5, seed: int = 7):
-    """Fit on feature-table rows; returns (pipeline model, district levels, prior) for scoring."""
+FEATURE_INPUTS = ("_f_luas_bangunan", "_f_luas_tanah", "_f_daya_listrik", "_f_kondisi_perabotan", "district_level")
+
+
+class PriceModel:
+    """A fitted log-price regressor with its district levels, saved under one folder."""
+
+    def __init__(self, pipeline: PipelineModel, levels: DataFrame, prior: float):
+        self.pipeline, self.levels, self.prior = pipeline, levels, prior
+
+    def save(self, path: str) -> None:
+        self.pipeline.write().overwrite().save(path + "/pipeline")
+        self.levels.withColumn("_prior", F.lit(self.prior)).write.mode("overwrite").parquet(path + "/levels")
+
+    @classmethod
+    def load(cls, spark, path: str) -> "PriceModel":
+        levels = spark.read.parquet(path + "/levels")
+        first = levels.select("_prior").limit(1).collect()
+        return cls(PipelineModel.load(path + "/pipeline"), levels.drop("_prior"), first[0][0] if first else 0.0)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Rows with ``prediction``: price in millions, always finite and positive."""
+        prepared = _features(_with_district_level(rows, self.levels, self.prior))
+        scored = self.pipeline.transform(prepared)
+        return scored.select(*rows.columns, F.exp(F.col("prediction")).alias("prediction"))
+
+
+def fit_price_model(train: DataFrame) -> PriceModel:
+    """Fit log price on log areas, log power, furnishing and a smoothed district level.
+
+    Least squares by the normal equations is one aggregation pass over the
+    training rows whatever their number.
+    """
     rows = train.filter(F.col("price").isNotNull() & (F.col("price") > 0)).withColumn(
         "label", F.log(F.col("price").cast("double")))
     levels = rows.groupBy("Kecamatan").agg(F.sum("label").alias("_sum"), F.count(F.lit(1)).alias("_cnt"))
     prior = rows.agg(F.avg("label")).collect()[0][0] or 0.0
-    prepared = _features(_with_district_level(rows, levels, prior))
-    inputs = [f"_f_{c}" for c in NUMERIC_FEATURES] + ["district_level"]
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=depth, seed=seed),
+        VectorAssembler(inputCols=list(FEATURE_INPUTS), outputCol="features", handleInvalid="keep"),
+        LinearRegression(featuresCol="features", labelCol="label", solver="normal", regParam=1e-6),
     ])
-    return pipeline.fit(prepared), levels, prior
-
-
-def score(model: PipelineModel, levels: DataFrame, prior: float, rows: DataFrame) -> DataFrame:
-    """Predicted price in millions; always finite and positive."""
-    prepared = _features(_with_district_level(rows, levels, prior))
-    scored = model.transform(prepared)
-    cols = [c for c in rows.columns]
-    return scored.select(*cols, F.exp(F.col("prediction")).alias("prediction"))
+    fitted = pipeline.fit(_features(_with_district_level(rows, levels, prior)))
+    return PriceModel(fitted, levels, prior)
 
 
-def score_prices(ref: DataFrame, curr: DataFrame, model_dir: str | None = None) -> DataFrame:
-    """Train on ``ref`` feature rows, score both ``ref`` and ``curr``, and save the model."""
-    model, levels, prior = fit_price_model(ref)
-    if model_dir:
-        model.write().overwrite().save(model_dir + "/pipeline")
-        levels.write.mode("overwrite").parquet(model_dir + "/district_levels")
+def score_prices(ref: DataFrame, curr: DataFrame, model_dir: str) -> DataFrame:
+    """Fit on ``ref`` feature rows only, save the model, and score ``ref`` and ``curr`` with it."""
+    fit_price_model(ref).save(model_dir)
+    model = PriceModel.load(ref.sparkSession, model_dir)
     both = ref.withColumn("dataset", F.lit("ref")).unionByName(curr.withColumn("dataset", F.lit("curr")))
-    out = score(model, levels, prior, both)
-    return out.select("dataset", "price", "Kecamatan", "kondisi_perabotan", "luas_bangunan", "luas_tanah",
-                      "daya_listrik", "prediction")
+    return model.transform(both).select("dataset", "price", "Kecamatan", "kondisi_perabotan", "luas_bangunan",
+                                        "luas_tanah", "daya_listrik", "prediction")
 
 
 def as_scored(df: DataFrame) -> DataFrame:
