@@ -7,9 +7,13 @@ single quote::
     [('Luas Tanah', '90 m²'), ('Kamar Tidur', '3')]
     [['ID Iklan', 'hos100000001'], ['Konsep dan Gaya Rumah', "Rumah 'Joglo'"]]
 
-A literal is readable only when the whole text is such a list.  Pairs are
-found with one regular expression per string group, so the work stays in the
-JVM and never parses a general literal language.
+A literal is readable only when the whole text is such a list.  One regular
+expression pass rewrites every pair ``('k', 'v')`` as ``\\x00k\\x01v\\x02``; the
+text is a readable list exactly when what remains is brackets, commas and
+spaces around those marked pairs, which a second, linear pattern checks.
+Keys and values are then cut out at the markers with plain string functions,
+so the work stays in the JVM and never parses a general literal language.
+Texts that already contain the three marker characters are unreadable.
 """
 
 from __future__ import annotations
@@ -19,24 +23,34 @@ from pyspark.sql import functions as F
 
 from hunian.config import ATTRIBUTE_COLUMNS
 
-_STR = r"""(?:'[^']*'|"[^"]*")"""
-_PAIR = (r"(?:\(\s*" + _STR + r"\s*,\s*" + _STR + r"\s*,?\s*\)"
-         r"|\[\s*" + _STR + r"\s*,\s*" + _STR + r"\s*,?\s*\])")
-# A complete list literal of two-string pairs; the empty list included.
-SPEC_LIST_PATTERN = r"^\s*\[\s*(?:" + _PAIR + r"(?:\s*,\s*" + _PAIR + r")*\s*,?\s*)?\]\s*$"
+_KEY, _SEP, _END = "\u0000", "\u0001", "\u0002"
+# One pair with its key in group 1 or 2 and its value in group 3 or 4.
+_PAIR_GROUPS = r"""[\(\[]\s*(?:'([^']*)'|"([^"]*)")\s*,\s*(?:'([^']*)'|"([^"]*)")\s*,?\s*[\)\]]"""
+_MARKED_PAIR = r"\x00[^\x00-\x02]*\x01[^\x00-\x02]*\x02"
+# A complete list of marked pairs; the empty list included.
+_MARKED_LIST = r"^\s*\[\s*(?:" + _MARKED_PAIR + r"(?:\s*,\s*" + _MARKED_PAIR + r")*\s*,?\s*)?\]\s*$"
 # An empty list literal.
 SPEC_EMPTY_PATTERN = r"^\s*\[\s*\]\s*$"
-# One pair with its key in group 1 or 2 and its value in group 3 or 4.
-_PAIR_GROUPS = (r"""[\(\[]\s*(?:'([^']*)'|"([^"]*)")\s*,\s*(?:'([^']*)'|"([^"]*)")\s*,?\s*[\)\]]""")
+_MARKERS = r"[\x00-\x02]"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def marked_pairs(spec: Column | str) -> Column:
+    """The text with every pair rewritten as key, value and end markers."""
+    return F.regexp_replace(_col(spec), _PAIR_GROUPS, _KEY + "$1$2" + _SEP + "$3$4" + _END)
+
+
+def _readable(spec: Column, marked: Column) -> Column:
+    return F.coalesce(~spec.rlike(_MARKERS) & marked.rlike(_MARKED_LIST), F.lit(False))
+
+
 def is_readable_spec(spec: Column | str) -> Column:
     """True when the text is a complete list literal of pairs; NULL text gives False."""
-    return F.coalesce(_col(spec).rlike(SPEC_LIST_PATTERN), F.lit(False))
+    spec = _col(spec)
+    return _readable(spec, marked_pairs(spec))
 
 
 def spec_problem(spec: Column | str) -> Column:
@@ -44,25 +58,18 @@ def spec_problem(spec: Column | str) -> Column:
     spec = _col(spec)
     return (F.when(spec.isNull(), F.lit("null"))
             .when(spec.rlike(SPEC_EMPTY_PATTERN), F.lit("empty"))
-            .when(~spec.rlike(SPEC_LIST_PATTERN), F.lit("unreadable")))
-
+            .when(~is_readable_spec(spec), F.lit("unreadable")))
 
-def _group(spec: Column, idx: int) -> Column:
-    return F.regexp_extract_all(spec, F.lit(_PAIR_GROUPS), F.lit(idx))
 
-
-def spec_keys(spec: Column | str) -> Column:
-    """Raw keys of a readable list in order (NULL for an unreadable one)."""
-    spec = _col(spec)
-    keys = F.zip_with(_group(spec, 1), _group(spec, 2), lambda a, b: F.concat(a, b))
-    return F.when(is_readable_spec(spec), keys)
-
-
-def spec_values(spec: Column | str) -> Column:
-    """Values of a readable list in order, verbatim (NULL for an unreadable one)."""
+def spec_pairs(spec: Column | str) -> Column:
+    """``array<struct<k, v>>`` of a readable list in order, verbatim; NULL for an unreadable one."""
     spec = _col(spec)
-    vals = F.zip_with(_group(spec, 3), _group(spec, 4), lambda a, b: F.concat(a, b))
-    return F.when(is_readable_spec(spec), vals)
+    marked = marked_pairs(spec)
+    pieces = F.filter(F.split(marked, _END), lambda p: F.instr(p, _KEY) > 0)
+    pairs = F.transform(pieces, lambda p: F.struct(
+        F.substring_index(F.substring_index(p, _SEP, 1), _KEY, -1).alias("k"),
+        F.substring_index(p, _SEP, -1).alias("v")))
+    return F.when(_readable(spec, marked), pairs)
 
 
 def normalise_key(key: Column | str) -> Column:
@@ -70,6 +77,14 @@ def normalise_key(key: Column | str) -> Column:
     return F.translate(F.lower(_col(key)), " ", "_")
 
 
+def pair_keys(pairs: Column) -> Column:
+    return F.transform(pairs, lambda p: p["k"])
+
+
+def pair_values(pairs: Column) -> Column:
+    return F.transform(pairs, lambda p: p["v"])
+
+
 def normalised_keys(keys: Column | str) -> Column:
     return F.transform(_col(keys), normalise_key)
 

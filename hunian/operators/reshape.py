@@ -17,8 +17,9 @@ from hunian.functions.specs import (
     attribute_columns,
     attribute_map,
     normalised_keys,
-    spec_keys,
-    spec_values,
+    pair_keys,
+    pair_values,
+    spec_pairs,
 )
 
 
@@ -29,9 +30,11 @@ def drop_repeated_headers(df: DataFrame, column: str = "spesifikasi") -> DataFra
 
 def with_pairs(df: DataFrame, spec: str = "spesifikasi") -> DataFrame:
     """Add ``_keys`` (normalised), ``_raw_keys`` and ``_vals`` arrays; NULL for unreadable lists."""
-    return (df.withColumn("_raw_keys", spec_keys(spec))
-            .withColumn("_vals", spec_values(spec))
-            .withColumn("_keys", normalised_keys(F.col("_raw_keys"))))
+    paired = df.withColumn("_pairs", spec_pairs(spec))
+    return (paired.withColumn("_raw_keys", pair_keys(F.col("_pairs")))
+            .withColumn("_vals", pair_values(F.col("_pairs")))
+            .withColumn("_keys", normalised_keys(F.col("_raw_keys")))
+            .drop("_pairs"))
 
 
 def widen_pairs(df: DataFrame, keep: Sequence[str], spec: str = "spesifikasi",

@@ -23,8 +23,19 @@ def landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LANDING)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work at least one partition per core.
+
+    Large inputs already scan as many splits; a small table stored in few
+    row groups would otherwise parse on a handful of tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, RAW)
+    """Raw crawl lines, spread over the cores since every job parses their lists."""
+    return spread(read_table(spark, data_dir, RAW))
 
 
 def batches(spark: SparkSession, data_dir: str) -> DataFrame:
