@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from hunian.config import POWER_SENTINELS, PRICE_UNITS
 
-# Leading or trailing white space, Unicode separators included.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# Every white-space character, by Python's str.isspace rule (the one int() and float() strip).
+WHITESPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 # Optional sign and ASCII digits only.
 _WHOLE = r"^[+-]?[0-9]+$"
 # Optional sign, digits with an optional fraction, or a bare fraction.
@@ -28,7 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def unicode_trim(c: Column | str) -> Column:
     """Strip white space, including non-breaking and other Unicode spaces, from both ends."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def is_whole_number(c: Column | str) -> Column:

@@ -100,3 +100,24 @@ def batch_schema_check(raw: DataFrame) -> DataFrame:
     return joined.select(
         "batch_id", "n_lines", "n_unreadable", unknown.alias("unknown_keys"),
         F.when(F.size(unknown) == 0, F.lit("ok")).otherwise(F.lit("unknown_keys")).alias("verdict"))
+
+
+# Text columns of a crawl file as the crawler writes it, in file order.
+CRAWL_FILE_SCHEMA = ("harga string, alamat string, fasilitas string, spesifikasi string, fetched_at string")
+
+
+def scan_crawl_csv(spark, root: str) -> DataFrame:
+    """Read crawl files written as headed, quoted CSV, one per crawl file, into typed raw lines.
+
+    Every value is read as text with an explicit schema; ``batch_id`` comes
+    from the file's folder (``batch_id=<name>``) and ``line_no`` from the line's
+    position in its file.  Header lines repeated inside a file are data.
+    """
+    from hunian.sources.csv import read_csv_files
+    rows = read_csv_files(spark, root, CRAWL_FILE_SCHEMA)
+    return rows.select(
+        "batch_id",
+        F.col("_pos").alias("line_no"),
+        F.to_timestamp_ntz("fetched_at", F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")).alias("fetched_at"),
+        "harga", "alamat", "fasilitas", "spesifikasi",
+    )

@@ -8,7 +8,9 @@ are not used at run time.
 
 from __future__ import annotations
 
-_TRIM = r"regexp_replace({x}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
+from hunian.functions.parsing import WHITESPACE
+
+_TRIM = "trim({x}, '" + WHITESPACE + "')"
 
 
 def _whole(x: str) -> str:

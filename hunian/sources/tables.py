@@ -19,10 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LANDING)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy row work at least one partition per core.
 
@@ -33,6 +29,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing table, spread over the cores since jobs type every row before shuffling."""
+    return spread(read_table(spark, data_dir, LANDING))
+
+
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw crawl lines, spread over the cores since every job parses their lists."""
     return spread(read_table(spark, data_dir, RAW))
