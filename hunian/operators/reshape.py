@@ -58,3 +58,20 @@ def pairs_as_map(df: DataFrame, keep: Sequence[str], spec: str = "spesifikasi")
     paired = with_pairs(df, spec)
     return paired.select(*keep, attribute_map(F.col("_keys"), F.col("_vals")).alias("attrs"),
                          F.when(F.col("_keys").isNotNull(), F.size("_keys")).alias("n_pairs"))
+
+
+def pivot_attributes(long: DataFrame, ids: Sequence[str], key: str = "spec_key", value: str = "spec_value",
+                     pos: str = "pos", keys: Sequence[str] | None = None) -> DataFrame:
+    """Long pairs to one column per key, the first pair by position winning; absent keys are NULL.
+
+    Without ``keys`` Spark first runs a job to find them (sorted); pass the
+    known names to skip it and fix the column set.
+    """
+    grouped = long.groupBy(*ids)
+    pivoted = grouped.pivot(key, list(keys)) if keys is not None else grouped.pivot(key)
+    return pivoted.agg(F.min_by(value, pos))
+
+
+def attach_attributes(base: DataFrame, attrs: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Align base columns and pivoted attributes one-to-one by id; rows missing on either side stay."""
+    return base.join(attrs, list(ids), "full")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hunian.config import LANDING_COLUMNS, LISTING_COLUMNS
 from hunian.functions.parsing import parse_price
+from hunian.operators.cleaning import patch_nulls
 from hunian.operators.dedupe import first_per_key, last_per_key
 from hunian.plans.crawl import widen_listings
 from hunian.plans.listings import dedupe_first_listing
@@ -125,17 +126,8 @@ def price_changes(landing: DataFrame, raw: DataFrame) -> DataFrame:
 
 def patch_listing_gaps(landing: DataFrame, raw: DataFrame) -> DataFrame:
     """Fill NULLs of each advert's first landed row from its last crawl line; existing values win."""
-    base = dedupe_first_listing(landing).filter(F.col("id_iklan").isNotNull())
+    base = dedupe_first_listing(landing).filter(F.col("id_iklan").isNotNull()).select("ingest_seq", *LISTING_COLUMNS)
     crawled = widen_listings(raw).filter(F.col("id_iklan").isNotNull())
     patch = last_per_key(crawled, ["id_iklan"], ["batch_id", "line_no"])
-    p = patch.select(*[F.col(c).alias(f"_p_{c}") for c in LISTING_COLUMNS])
-    joined = base.join(p, base["id_iklan"] == p["_p_id_iklan"], "left")
-    filled = [(F.col(c).isNull() & F.col(f"_p_{c}").isNotNull()).cast("int") for c in LISTING_COLUMNS]
-    n_filled = filled[0]
-    for f in filled[1:]:
-        n_filled = n_filled + f
-    return joined.select(
-        "ingest_seq",
-        *[F.coalesce(F.col(c), F.col(f"_p_{c}")).alias(c) for c in LISTING_COLUMNS],
-        n_filled.cast("int").alias("n_filled"),
-    )
+    return patch_nulls(base, patch, "id_iklan", [c for c in LISTING_COLUMNS if c != "id_iklan"],
+                       filled_name="n_filled")

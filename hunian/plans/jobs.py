@@ -17,7 +17,7 @@ from hunian.session import fresh_location, table_location
 from hunian.sources import csv as csv_io
 from hunian.sources import landing as landing_io
 from hunian.sources import snapshot
-from hunian.sources.tables import batches, landing, predictions, raw
+from hunian.sources.tables import LANDING, RAW, batches, landing, predictions, raw, read_table
 
 DASHBOARD_SCHEMA = ("price bigint, Kecamatan string, komplek int, Listrik bigint, Lantai bigint, KM bigint, "
                     "KMP bigint, KP bigint, KT bigint, Kondisi string, kondisi_properti string, LB bigint, "
@@ -178,9 +178,10 @@ def batch_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every widened crawl line to the landing table; return the landing table after it."""
-    lan = landing(spark, data_dir)
+    lan = read_table(spark, data_dir, LANDING)
     target = fresh_location(spark, "landing_appends")
-    appended = landing_io.append_batches(lan, crawl.widen_listings(raw(spark, data_dir)), target)
+    lines = landing_io.order_lines(read_table(spark, data_dir, RAW))
+    appended = landing_io.append_batches(lan, crawl.widen_listings(lines), target, ordered=True)
     return landing_io.landed_after_append(lan, appended)
 
 

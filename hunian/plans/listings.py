@@ -31,6 +31,7 @@ from hunian.functions.text import (
     furnishing_label,
     in_city,
 )
+from hunian.operators.cleaning import filter_outliers, filter_price_band
 from hunian.operators.dedupe import distinct_rows, first_per_key
 from hunian.operators.medians import group_median
 from hunian.operators.nearest import impute_nearest
@@ -85,6 +86,27 @@ def _room(name: str, rules: ListingRules) -> Column:
     return whole_number(F.coalesce(F.col(name), F.lit(default)))
 
 
+def _per_session(build):
+    """Reuse expressions built for the same rules in the same Spark context.
+
+    Columns are plain expression trees, so one list serves every DataFrame;
+    building them costs a gateway round trip per node.
+    """
+    cache: dict = {}
+
+    def cached(rules: ListingRules = DEFAULT_RULES):
+        from pyspark import SparkContext
+        key = (id(SparkContext._active_spark_context), rules)
+        if key not in cache:
+            cache[key] = build(rules)
+        return cache[key]
+
+    cached.__doc__ = build.__doc__
+    cached.__name__ = build.__name__
+    return cached
+
+
+@_per_session
 def eligibility(rules: ListingRules = DEFAULT_RULES) -> Column:
     """A freehold house in the target city with a land area."""
     return (in_city(city("alamat"), rules.city)
@@ -93,6 +115,7 @@ def eligibility(rules: ListingRules = DEFAULT_RULES) -> Column:
             & F.col("luas_tanah").isNotNull())
 
 
+@_per_session
 def typed_listing(rules: ListingRules = DEFAULT_RULES) -> list[Column]:
     """The typed columns of one landing row; every expression is row-local."""
     lb_text = F.coalesce("luas_bangunan", "luas_tanah")
@@ -208,24 +231,8 @@ def dashboard_columns(powered: DataFrame) -> DataFrame:
     )
 
 
-def cap_condition(cap: tuple[str, str, int]) -> Column:
-    """True when the capped column is non-null and within its bound."""
-    name, op, bound = cap
-    c = F.col(name)
-    passed = {"<": c < bound, "<=": c <= bound}[op]
-    return F.coalesce(passed, F.lit(False))
-
-
-def cap_name(cap: tuple[str, str, int]) -> str:
-    return f"{cap[0]}{cap[1]}{cap[2]}"
-
-
 def apply_caps(df: DataFrame, rules: ListingRules = DEFAULT_RULES) -> DataFrame:
-    cond = None
-    for cap in rules.caps:
-        c = cap_condition(cap)
-        cond = c if cond is None else (cond & c)
-    return df.filter(cond)
+    return filter_outliers(df, rules.caps)
 
 
 def dashboard_from_prefix(powered: DataFrame, rules: ListingRules = DEFAULT_RULES) -> DataFrame:
@@ -248,7 +255,7 @@ def feature_from_prefix(powered: DataFrame, rules: ListingRules = DEFAULT_RULES)
         F.col("lt").alias("luas_tanah"),
         F.col("daya_imputed").alias("daya_listrik"),
     )
-    kept = distinct_rows(six).filter((F.col("price") > rules.price_low) & (F.col("price") < rules.price_high))
+    kept = filter_price_band(distinct_rows(six), rules.price_low, rules.price_high)
     coded = kept.withColumn("kondisi_perabotan",
                             F.when(F.col("label") == "Furnished", F.lit(2)).otherwise(F.lit(1)).cast("int"))
     return coded.select(*FEATURE_COLUMNS)

@@ -154,8 +154,8 @@ def fit_price_model(train: DataFrame) -> PriceModel:
 
 def score_prices(ref: DataFrame, curr: DataFrame, model_dir: str) -> DataFrame:
     """Fit on ``ref`` feature rows only, save the model, and score ``ref`` and ``curr`` with it."""
-    fit_price_model(ref).save(model_dir)
-    model = PriceModel.load(ref.sparkSession, model_dir)
+    model = fit_price_model(ref)
+    model.save(model_dir)
     both = ref.withColumn("dataset", F.lit("ref")).unionByName(curr.withColumn("dataset", F.lit("curr")))
     return model.transform(both).select("dataset", "price", "Kecamatan", "kondisi_perabotan", "luas_bangunan",
                                         "luas_tanah", "daya_listrik", "prediction")

@@ -21,9 +21,8 @@ from hunian.functions.parsing import (
 )
 from hunian.functions.text import amenity_list, city, district, in_city, is_blank
 from hunian.operators.dedupe import distinct_rows
+from hunian.operators.cleaning import cap_condition, cap_name
 from hunian.plans.listings import (
-    cap_condition,
-    cap_name,
     dashboard_columns,
     dedupe_first_listing,
     infer_floors,

@@ -36,13 +36,24 @@ def conform_to_listing(batch: DataFrame, strict: bool = False, keep: tuple[str,
     return batch.select(*cols)
 
 
-def append_batches(landing: DataFrame, batch: DataFrame, target: str, strict: bool = False) -> DataFrame:
+def order_lines(lines: DataFrame) -> DataFrame:
+    """Range-partition and sort crawl lines by ``(batch_id, line_no)``.
+
+    No task orders a whole file: a large file spans several ranges.  Order
+    raw lines before widening them, so sampling the range bounds reads only
+    the scan.
+    """
+    return lines.repartitionByRange("batch_id", "line_no").sortWithinPartitions("batch_id", "line_no")
+
+
+def append_batches(landing: DataFrame, batch: DataFrame, target: str, strict: bool = False,
+                   ordered: bool = False) -> DataFrame:
     """Append a widened batch after the existing landing rows and return the appended rows.
 
     Appended rows get ``ingest_seq`` values above every existing one and
     increasing in ``(batch_id, line_no)`` order: the batch is range-partitioned
-    and sorted on that key and numbered by partition and position, so no single
-    task orders the whole batch.  ``loaded_at`` is the append time, never
+    and sorted on that key (see :func:`order_lines`; pass ``ordered=True`` when
+    it already is) and numbered by partition and position.  ``loaded_at`` is the append time, never
     earlier than any existing load.  Duplicates are allowed: a file delivered
     twice lands twice, as an append does.
     """
@@ -52,8 +63,7 @@ def append_batches(landing: DataFrame, batch: DataFrame, target: str, strict: bo
     if bounds[1] is not None:
         loaded = F.greatest(loaded, F.lit(bounds[1]).cast("timestamp_ntz"))
     conformed = conform_to_listing(batch, strict=strict, keep=("batch_id", "line_no"))
-    ordered = conformed.repartitionByRange("batch_id", "line_no").sortWithinPartitions("batch_id", "line_no")
-    rows = ordered.select(
+    rows = (conformed if ordered else order_lines(conformed)).select(
         (F.lit(top_seq + 1) + F.monotonically_increasing_id()).alias("ingest_seq"),
         "batch_id",
         loaded.alias("loaded_at"),
