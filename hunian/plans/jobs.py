@@ -309,6 +309,10 @@ def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.outlier_report(listings.shared_prefix(landing(spark, data_dir)))
 
 
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cleaning_funnel(landing(spark, data_dir))
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.null_profile(landing(spark, data_dir))
 

@@ -350,3 +350,35 @@ def outlier_report(powered: DataFrame, rules: ListingRules = DEFAULT_RULES) -> D
                                  F.col(f"_only{i}").alias("n_only")) for i, cap in enumerate(rules.caps)])
     return totals.select("n_input", F.explode(per_cap).alias("c")).select(
         "c.cap", "n_input", F.coalesce("c.n_failed", F.lit(0)).alias("n_failed"), "c.n_only")
+
+
+def cleaning_funnel(landing: DataFrame, rules: ListingRules = DEFAULT_RULES) -> DataFrame:
+    """Rows left after each cleaning step, in step order, to see where listings drop out.
+
+    Steps: loaded rows; first row per advert; then, cumulatively, in the city,
+    a house, freehold, with a land area; then distinct dashboard rows before
+    and after the outlier caps.  The landing steps are one pass of
+    conditional counts over the de-duplicated rows.
+    """
+    from hunian.operators.cleaning import filter_outliers
+    from hunian.plans.listings import shared_prefix
+
+    first = dedupe_first_listing(landing)
+    c_city = in_city(city("alamat"), rules.city)
+    c_house = c_city & F.coalesce(F.col("tipe_properti") == rules.property_type, F.lit(False))
+    c_free = c_house & F.coalesce(F.col("sertifikat") == rules.certificate, F.lit(False))
+    c_land = c_free & F.col("luas_tanah").isNotNull()
+    counts = first.agg(F.count(F.lit(1)).alias("first_per_advert"), _count_if(c_city).alias("in_city"),
+                       _count_if(c_house).alias("house"), _count_if(c_free).alias("freehold"),
+                       _count_if(c_land).alias("with_land_area"))
+    loaded = landing.agg(F.count(F.lit(1)).alias("loaded"))
+    uncapped = distinct_rows(dashboard_columns(shared_prefix(landing, rules)))
+    before = uncapped.agg(F.count(F.lit(1)).alias("distinct_rows"))
+    after = filter_outliers(uncapped, rules.caps).agg(F.count(F.lit(1)).alias("within_caps"))
+    steps = ["loaded", "first_per_advert", "in_city", "house", "freehold", "with_land_area",
+             "distinct_rows", "within_caps"]
+    values = {"loaded": loaded.scalar(), "distinct_rows": before.scalar(), "within_caps": after.scalar()}
+    row = counts.select(*[F.struct(F.lit(i + 1).alias("step_no"), F.lit(s).alias("step"),
+                                   (values[s] if s in values else F.col(s)).cast("long").alias("n_rows"))
+                          for i, s in enumerate(steps)])
+    return row.select(F.explode(F.array(*row.columns)).alias("s")).select("s.step_no", "s.step", "s.n_rows")

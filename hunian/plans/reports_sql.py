@@ -315,3 +315,20 @@ SELECT model_version, dataset, count(*) AS n, avg(abs(prediction - target)) AS m
             THEN 1 - sum((prediction - target) ^ 2) / sum((target - t_mean) ^ 2) END AS r2,
        avg(prediction - target) AS bias, count(*) FILTER (WHERE prediction < 0) AS n_negative
 FROM v GROUP BY model_version, dataset"""
+
+CLEANING_FUNNEL_SQL = "WITH " + DASHBOARD_ROWS_CTE + """,
+flags AS (
+  SELECT coalesce(string_split(alamat, ',')[2] = ' Tangerang', false) AS c1,
+         coalesce(tipe_properti = 'Rumah', false) AS c2,
+         coalesce(sertifikat = 'SHM - Sertifikat Hak Milik', false) AS c3,
+         luas_tanah IS NOT NULL AS c4
+  FROM first_rows
+)
+SELECT 1 AS step_no, 'loaded' AS step, (SELECT count(*) FROM landing_listings) AS n_rows
+UNION ALL SELECT 2, 'first_per_advert', (SELECT count(*) FROM flags)
+UNION ALL SELECT 3, 'in_city', (SELECT count(*) FROM flags WHERE c1)
+UNION ALL SELECT 4, 'house', (SELECT count(*) FROM flags WHERE c1 AND c2)
+UNION ALL SELECT 5, 'freehold', (SELECT count(*) FROM flags WHERE c1 AND c2 AND c3)
+UNION ALL SELECT 6, 'with_land_area', (SELECT count(*) FROM flags WHERE c1 AND c2 AND c3 AND c4)
+UNION ALL SELECT 7, 'distinct_rows', (SELECT count(*) FROM dashboard_input)
+UNION ALL SELECT 8, 'within_caps', (SELECT count(*) FROM dashboard)"""
