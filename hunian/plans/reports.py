@@ -21,6 +21,7 @@ from hunian.functions.parsing import (
 )
 from hunian.functions.text import amenity_list, city, district, in_city, is_blank
 from hunian.operators.dedupe import distinct_rows
+from hunian.operators.ranking import rank_within
 from hunian.operators.cleaning import cap_condition, cap_name
 from hunian.plans.listings import (
     dashboard_columns,
@@ -64,11 +65,10 @@ def top_priced_per_district(eligible: DataFrame, k: int = 10) -> DataFrame:
 
 
 def price_per_m2_rank(eligible: DataFrame) -> DataFrame:
-    rows = eligible.withColumn("ppm", price_per_m2()).filter(F.col("ppm").isNotNull())
-    w = Window.partitionBy("kecamatan").orderBy("ppm")
-    wn = Window.partitionBy("kecamatan")
-    ranked = rows.select("ingest_seq", "kecamatan", "ppm", F.rank().over(w).cast("long").alias("rank"),
-                         F.count(F.lit(1)).over(wn).alias("_n"))
+    """Each house's rank and percentile of price per m² within its district (ties share the lower rank)."""
+    rows = eligible.withColumn("ppm", price_per_m2()).filter(F.col("ppm").isNotNull()).select(
+        "ingest_seq", "kecamatan", "ppm")
+    ranked = rank_within(rows, "kecamatan", "ppm", rank="rank", size="_n")
     pct = F.when(F.col("_n") > 1, (F.col("rank") - 1).cast("double") / (F.col("_n") - 1)).otherwise(F.lit(0.0))
     return ranked.select("ingest_seq", "kecamatan", "ppm", "rank", pct.alias("pct"))
 

@@ -97,3 +97,20 @@ def test_three_donors_mean_code(spark):
     k1 = dict(impute_nearest(df, "code", "ppm", out="c", by=["g"]).select("id", "c").collect())
     k3 = dict(impute_nearest(df, "code", "ppm", out="c", by=["g"], k=3).select("id", "c").collect())
     assert k1[5] == 2 and k3[5] == pytest.approx(5 / 3)
+
+
+def test_rank_within_matches_window_rank(spark):
+    import random
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from hunian.operators.ranking import rank_within
+    rnd = random.Random(5)
+    # One group holds most rows, with many ties.
+    rows = [(i, "hot" if rnd.random() < 0.7 else f"g{rnd.randrange(5)}", float(rnd.randrange(50)))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, g string, v double").repartition(9)
+    got = {r["id"]: (r["rank"], r["n"]) for r in rank_within(df, "g", "v").collect()}
+    w = Window.partitionBy("g").orderBy("v")
+    want = {r["id"]: (r["r"], r["n"]) for r in df.select(
+        "id", F.rank().over(w).alias("r"), F.count(F.lit(1)).over(Window.partitionBy("g")).alias("n")).collect()}
+    assert got == want
