@@ -4,19 +4,21 @@ Landed rows come first, in ingest order, then widened crawl lines in
 ``(batch_id, line_no)`` order; a row's time is its load time or fetch time.
 Latest-wins merges are plain grouped aggregates (partial on the map side), so
 an advert re-posted millions of times still ships one row per input
-partition.  Versioning and price changes need each advert's rows in order and
-use a window per advert.
+partition.  Versioning and price changes need each advert's rows in order;
+they take neighbours and positions from range slices
+(:mod:`hunian.operators.sequences`), never a sort of one advert in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hunian.config import LANDING_COLUMNS, LISTING_COLUMNS
 from hunian.functions.parsing import parse_price
 from hunian.operators.cleaning import patch_nulls
 from hunian.operators.dedupe import first_per_key, last_per_key
+from hunian.operators.sequences import differs_from_previous, sequence_context
 from hunian.plans.crawl import widen_listings
 from hunian.plans.listings import dedupe_first_listing
 
@@ -75,12 +77,14 @@ def upsert_current_listings(landing: DataFrame, raw: DataFrame) -> DataFrame:
                          F.col("_win.source").alias("source"), "n_versions")
 
 
-def _changed(cols: list[str], w: Window) -> Column:
-    """True on an advert's first row and wherever a tracked value differs from the previous row."""
-    diff = F.lag(F.lit(1)).over(w).isNull()
-    for c in cols:
-        diff = diff | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    return diff
+def _ordered_rows(landing: DataFrame, raw: DataFrame, cols: list[str]) -> DataFrame:
+    """Source rows with a known advert id, flattened to sortable order columns."""
+    rows = source_rows(landing, raw).filter(F.col("id_iklan").isNotNull())
+    return rows.select("id_iklan", *[F.col("_order")[f].alias(f"_o_{f}") for f in ORDER_FIELDS], "_at", *cols)
+
+
+ORDER_FIELDS = ("src", "seq", "batch", "line")
+_ORDER = [f"_o_{f}" for f in ORDER_FIELDS]
 
 
 def listing_history_scd2(landing: DataFrame, raw: DataFrame) -> DataFrame:
@@ -88,37 +92,40 @@ def listing_history_scd2(landing: DataFrame, raw: DataFrame) -> DataFrame:
 
     Consecutive source rows equal in the three values (NULLs equal) are one
     version; a version is valid from its first row's time until the next
-    version starts.
+    version starts.  Neighbours and positions come from range slices, so an
+    advert with a great many rows is still spread over many tasks.
     """
     tracked = ["harga", "kondisi_perabotan", "kondisi_properti"]
-    rows = source_rows(landing, raw).filter(F.col("id_iklan").isNotNull()).select(
-        "id_iklan", "_order", "_at", *tracked)
-    w = Window.partitionBy("id_iklan").orderBy("_order")
-    starts = rows.withColumn("_new", _changed(tracked, w)).filter("_new")
-    return starts.select(
+    rows = _ordered_rows(landing, raw, tracked)
+    order = _ORDER
+    starts = sequence_context(rows, "id_iklan", order, tracked).filter(differs_from_previous(tracked))
+    starts = starts.drop("_prev", "_next", "_pos")
+    versions = sequence_context(starts, "id_iklan", order, ["_at"])
+    return versions.select(
         "id_iklan",
-        F.row_number().over(w).cast("int").alias("version"),
+        F.col("_pos").cast("int").alias("version"),
         *tracked,
         F.col("_at").alias("valid_from"),
-        F.lead("_at").over(w).alias("valid_to"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
+        F.col("_next._at").alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"),
     )
 
 
 def price_changes(landing: DataFrame, raw: DataFrame) -> DataFrame:
     """Every change of an advert's parsed asking price, in source order."""
-    rows = (source_rows(landing, raw).filter(F.col("id_iklan").isNotNull())
-            .select("id_iklan", "_order", "_at", parse_price("harga").alias("p"))
-            .filter(F.col("p").isNotNull()))
-    w = Window.partitionBy("id_iklan").orderBy("_order")
-    changes = (rows.withColumn("old_price", F.lag("p").over(w))
-               .filter(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("p"))))
-    return changes.select(
+    rows = (_ordered_rows(landing, raw, ["harga"])
+            .withColumn("p", parse_price("harga")).filter(F.col("p").isNotNull()))
+    order = _ORDER
+    ctx = sequence_context(rows, "id_iklan", order, ["p"])
+    changes = ctx.filter(F.col("_prev").isNotNull() & (F.col("_prev.p") != F.col("p"))).select(
+        "id_iklan", *order, "_at", F.col("_prev.p").alias("old_price"), F.col("p").alias("new_price"))
+    numbered = sequence_context(changes, "id_iklan", order, [])
+    return numbered.select(
         "id_iklan",
-        F.row_number().over(w).cast("int").alias("seq"),
+        F.col("_pos").cast("int").alias("seq"),
         "old_price",
-        F.col("p").alias("new_price"),
-        (F.try_divide((F.col("p") - F.col("old_price")).cast("double"),
+        "new_price",
+        (F.try_divide((F.col("new_price") - F.col("old_price")).cast("double"),
                       F.col("old_price").cast("double")) * 100.0).alias("change_pct"),
         F.col("_at").alias("at_time"),
     )

@@ -114,3 +114,22 @@ def test_rank_within_matches_window_rank(spark):
     want = {r["id"]: (r["r"], r["n"]) for r in df.select(
         "id", F.rank().over(w).alias("r"), F.count(F.lit(1)).over(Window.partitionBy("g")).alias("n")).collect()}
     assert got == want
+
+
+def test_sequence_context_matches_windows_on_a_hot_key(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from hunian.operators.sequences import sequence_context
+    rnd = random.Random(11)
+    # Most rows belong to one key, so its rows span several range slices.
+    rows = [("hot" if rnd.random() < 0.8 else f"k{rnd.randrange(4)}", i, rnd.choice([None, 1, 2, 3]))
+            for i in range(4000)]
+    df = spark.createDataFrame(rows, "k string, o long, v long").repartition(11)
+    got = {(r["k"], r["o"]): (r["_prev"]["v"] if r["_prev"] else "none", r["_next"]["v"] if r["_next"] else "none",
+                             r["_pos"]) for r in sequence_context(df, "k", ["o"], ["v"]).collect()}
+    w = Window.partitionBy("k").orderBy("o")
+    ref = df.select("k", "o", F.lag(F.struct("v")).over(w).alias("p"), F.lead(F.struct("v")).over(w).alias("n"),
+                    F.row_number().over(w).alias("pos")).collect()
+    want = {(r["k"], r["o"]): (r["p"]["v"] if r["p"] else "none", r["n"]["v"] if r["n"] else "none", r["pos"])
+            for r in ref}
+    assert got == want

@@ -145,3 +145,11 @@ def test_one_row_bin_has_no_r2(spark):
     assert {b: r["n"] for b, r in out.items()} == {1: 1, 9: 1, 10: 1}
     assert all(r["r2"] is None for r in out.values())
     assert out[10]["bin_low"] == pytest.approx(910.0) and out[10]["bin_high"] == pytest.approx(1000.0)
+
+
+def test_group_median_null_keys_keep_their_own_value(spark):
+    from hunian.operators.medians import median_or_own
+    rows = [(1, None, 10), (2, None, 30), (3, 2200.0, 50), (4, 2200.0, 150), (5, 2200.0, 200)]
+    df = spark.createDataFrame(rows, "id long, daya double, lb long")
+    got = dict(median_or_own(df, ["daya"], "lb", "m").select("id", "m").collect())
+    assert got == {1: 10.0, 2: 30.0, 3: 150.0, 4: 150.0, 5: 150.0}
