@@ -16,36 +16,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sequence_context(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str]) -> DataFrame:
+def sequence_context(df: DataFrame, keys: str | Sequence[str], order: Sequence[str], cols: Sequence[str],
+                     running: Sequence[str] = ()) -> DataFrame:
     """Add ``_prev`` and ``_next`` (structs of ``cols`` from the neighbouring rows of the same key,
-    NULL at the ends) and ``_pos`` (1-based position within the key) in ``order``.
+    NULL at the ends), ``_pos`` (1-based position within the key) and, for each column in
+    ``running``, ``_sum_<column>``: its running total up to and including the row.
 
     Rows tied in ``order`` get distinct positions in an unspecified order, so
     ties should be exact copies.
     """
+    keys = [keys] if isinstance(keys, str) else list(keys)
     order = list(order)
-    ranged = df.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())
+    ranged = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     payload = F.struct(*[F.col(c) for c in cols])
     ordering = F.struct(*[F.col(o) for o in order])
-    slices = ranged.groupBy(key, "_slice").agg(
+    slices = ranged.groupBy(*keys, "_slice").agg(
         F.min_by(payload, ordering).alias("_head"), F.max_by(payload, ordering).alias("_tail"),
-        F.count(F.lit(1)).alias("_rows"))
-    by_slice = Window.partitionBy(key).orderBy("_slice")
+        F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(f"_slice_sum_{c}") for c in running])
+    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     carry = slices.select(
-        key, "_slice",
+        *keys, "_slice",
         F.lag("_tail").over(by_slice).alias("_carry_prev"),
         F.lead("_head").over(by_slice).alias("_carry_next"),
-        F.coalesce(F.sum("_rows").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_offset"))
-    local = Window.partitionBy(key, "_slice").orderBy(*order)
-    n = F.row_number().over(local)
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
+        *[F.coalesce(F.sum(f"_slice_sum_{c}").over(before), F.lit(0)).alias(f"_carry_sum_{c}") for c in running])
+    local = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    upto = local.rowsBetween(Window.unboundedPreceding, 0)
     with_local = ranged.select(
-        "*", n.alias("_n"), F.lag(payload).over(local).alias("_lp"), F.lead(payload).over(local).alias("_ln"))
-    joined = with_local.join(carry, [key, "_slice"])
-    return (joined.withColumn("_prev", F.when(F.col("_n") == 1, F.col("_carry_prev")).otherwise(F.col("_lp")))
-            .withColumn("_next", F.coalesce(F.col("_ln"), F.col("_carry_next")))
-            .withColumn("_pos", (F.col("_n") + F.col("_offset")).cast("long"))
-            .drop("_slice", "_n", "_lp", "_ln", "_carry_prev", "_carry_next", "_offset"))
+        "*", F.row_number().over(local).alias("_n"), F.lag(payload).over(local).alias("_lp"),
+        F.lead(payload).over(local).alias("_ln"), *[F.sum(c).over(upto).alias(f"_local_sum_{c}") for c in running])
+    joined = with_local.join(carry, [*keys, "_slice"])
+    out = (joined.withColumn("_prev", F.when(F.col("_n") == 1, F.col("_carry_prev")).otherwise(F.col("_lp")))
+           .withColumn("_next", F.coalesce(F.col("_ln"), F.col("_carry_next")))
+           .withColumn("_pos", (F.col("_n") + F.col("_offset")).cast("long")))
+    for c in running:
+        out = out.withColumn(f"_sum_{c}", F.col(f"_local_sum_{c}") + F.col(f"_carry_sum_{c}"))
+    helpers = ["_slice", "_n", "_lp", "_ln", "_carry_prev", "_carry_next", "_offset"]
+    helpers += [f"_local_sum_{c}" for c in running] + [f"_carry_sum_{c}" for c in running]
+    return out.drop(*helpers)
 
 
 def differs_from_previous(cols: Sequence[str]) -> Column:

@@ -22,6 +22,7 @@ from hunian.functions.parsing import (
 from hunian.functions.text import amenity_list, city, district, in_city, is_blank
 from hunian.operators.dedupe import distinct_rows
 from hunian.operators.ranking import rank_within
+from hunian.operators.sequences import sequence_context
 from hunian.operators.cleaning import cap_condition, cap_name
 from hunian.plans.listings import (
     dashboard_columns,
@@ -108,20 +109,24 @@ def repost_clusters(eligible: DataFrame, tolerance_pct: int = 5) -> DataFrame:
     of the smaller one; components are closed transitively.  Within one
     (district, land, building) block, sorted by price, an advert linked to any
     other is linked to its price neighbour, so components are exactly the runs
-    of consecutive linked prices — found with one window, no graph iteration.
+    of consecutive linked prices: no graph iteration.  Runs are numbered by a
+    running count of run starts taken over range slices, so a huge block still
+    spans many tasks; cluster ids and sizes are a grouped aggregate.
     """
     nodes = eligible.filter(F.col("id_iklan").isNotNull() & F.col("kecamatan").isNotNull()
                             & F.col("lt").isNotNull() & F.col("lb").isNotNull() & F.col("price").isNotNull())
     block = ["kecamatan", "lt", "lb"]
-    w = Window.partitionBy(*block).orderBy("price", "id_iklan")
-    prev = F.lag("price").over(w)
+    rows = nodes.select(*block, "id_iklan", "price")
+    ctx = sequence_context(rows, block, ["price", "id_iklan"], ["price"])
+    prev = F.col("_prev.price")
     linked = prev.isNotNull() & ((F.col("price") - prev) * 100 <= prev * tolerance_pct)
-    runs = nodes.select(*block, "id_iklan", "price", F.when(linked, 0).otherwise(1).alias("_start"))
-    runs = runs.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    comp = Window.partitionBy(*block, "_run")
-    out = runs.select("id_iklan", F.min("id_iklan").over(comp).alias("cluster_id"),
-                      F.count(F.lit(1)).over(comp).alias("cluster_size"))
-    return out.filter(F.col("cluster_size") >= 2)
+    starts = ctx.select(*block, "id_iklan", "price", F.when(linked, 0).otherwise(1).alias("_start"))
+    runs = sequence_context(starts, block, ["price", "id_iklan"], [], running=["_start"]).select(
+        *block, "id_iklan", F.col("_sum__start").alias("_run"))
+    sizes = runs.groupBy(*block, "_run").agg(F.min("id_iklan").alias("cluster_id"),
+                                             F.count(F.lit(1)).alias("cluster_size"))
+    return (runs.join(sizes.filter(F.col("cluster_size") >= 2), [*block, "_run"])
+            .select("id_iklan", "cluster_id", "cluster_size"))
 
 
 def landed_vs_raw_price_drift(landed: DataFrame, fresh: DataFrame) -> DataFrame:

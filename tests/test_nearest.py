@@ -133,3 +133,16 @@ def test_sequence_context_matches_windows_on_a_hot_key(spark):
     want = {(r["k"], r["o"]): (r["p"]["v"] if r["p"] else "none", r["n"]["v"] if r["n"] else "none", r["pos"])
             for r in ref}
     assert got == want
+
+
+def test_sequence_running_sums_over_slices(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from hunian.operators.sequences import sequence_context
+    rnd = random.Random(13)
+    rows = [("hot" if rnd.random() < 0.8 else "cold", rnd.randrange(3), i, rnd.randrange(2)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "a string, b long, o long, f long").repartition(7)
+    got = {r["o"]: r["_sum_f"] for r in sequence_context(df, ["a", "b"], ["o"], [], running=["f"]).collect()}
+    w = Window.partitionBy("a", "b").orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
+    want = {r["o"]: r["s"] for r in df.select("o", F.sum("f").over(w).alias("s")).collect()}
+    assert got == want
