@@ -106,40 +106,40 @@ def impute_furnishing_k3(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dashboard table from the whole landing table and replace the stored one."""
-    out = listings.dashboard_table(landing(spark, data_dir))
-    path = table_location(spark, "dashboard_table")
-    return _unpublished(_replace(_published(out), path))
+    with listings.cached_prefix(landing(spark, data_dir)) as prefix:
+        out = listings.dashboard_from_prefix(prefix)
+        return _unpublished(_replace(_published(out), table_location(spark, "dashboard_table")))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the model feature table from the whole landing table and replace the stored one."""
-    out = listings.feature_table(landing(spark, data_dir))
-    return _replace(out, table_location(spark, "feature_table"))
+    with listings.cached_prefix(landing(spark, data_dir)) as prefix:
+        return _replace(listings.feature_from_prefix(prefix), table_location(spark, "feature_table"))
 
 
 def build_outputs(landed: DataFrame, dashboard_path: str, feature_path: str) -> DataFrame:
     """Both outputs from one landed snapshot sharing one persisted prefix; returns the dashboard."""
-    prefix = listings.shared_prefix(landed)
-    dash = _replace(_published(listings.dashboard_from_prefix(prefix)), dashboard_path)
-    _replace(listings.feature_from_prefix(prefix), feature_path)
+    with listings.cached_prefix(landed) as prefix:
+        dash = _replace(_published(listings.dashboard_from_prefix(prefix)), dashboard_path)
+        _replace(listings.feature_from_prefix(prefix), feature_path)
     return _unpublished(dash)
 
 
 def export_outputs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both outputs as headed CSV for downstream tools; return the dashboard file read back."""
-    prefix = listings.shared_prefix(landing(spark, data_dir))
     dash_path = table_location(spark, "exports", "dashboard_csv")
     feat_path = table_location(spark, "exports", "feature_csv")
-    csv_io.write_csv(_published(listings.dashboard_from_prefix(prefix)), dash_path)
-    csv_io.write_csv(listings.feature_from_prefix(prefix), feat_path)
+    with listings.cached_prefix(landing(spark, data_dir)) as prefix:
+        csv_io.write_csv(_published(listings.dashboard_from_prefix(prefix)), dash_path)
+        csv_io.write_csv(listings.feature_from_prefix(prefix), feat_path)
     return _unpublished(csv_io.read_csv(spark, dash_path, DASHBOARD_SCHEMA))
 
 
 def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the latest dashboard table as the served snapshot and return what is served."""
     root = table_location(spark, "served", "dashboard")
-    snapshot.publish(_published(listings.dashboard_table(landing(spark, data_dir))), root,
-                     DASHBOARD_PUBLISHED_NAMES)
+    with listings.cached_prefix(landing(spark, data_dir)) as prefix:
+        snapshot.publish(_published(listings.dashboard_from_prefix(prefix)), root, DASHBOARD_PUBLISHED_NAMES)
     return _unpublished(snapshot.read_snapshot(spark, root))
 
 
@@ -395,9 +395,10 @@ def crawl_throughput_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the price model on landed houses, save it, score landed and newly crawled houses."""
-    ref = _replace(listings.feature_table(landing(spark, data_dir)), table_location(spark, "models", "ref_features"))
-    curr = _replace(listings.feature_table(_fresh_as_landing(spark, data_dir)),
-                    table_location(spark, "models", "curr_features"))
+    with listings.cached_prefix(landing(spark, data_dir)) as prefix:
+        ref = _replace(listings.feature_from_prefix(prefix), table_location(spark, "models", "ref_features"))
+    with listings.cached_prefix(_fresh_as_landing(spark, data_dir)) as prefix:
+        curr = _replace(listings.feature_from_prefix(prefix), table_location(spark, "models", "curr_features"))
     scored = monitoring.score_prices(ref, curr, model_dir=table_location(spark, "models", "price"))
     return _replace(scored, table_location(spark, "scored_prices"))
 

@@ -14,6 +14,9 @@ small class summaries behind the two imputations, and the final distinct.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -204,12 +207,24 @@ def shared_prefix(landing: DataFrame, rules: ListingRules = DEFAULT_RULES) -> Da
     """Eligible rows with power imputed, kept for reuse by both outputs.
 
     Power imputation collects its small class list first, so the prefix is
-    persisted: the de-duplication shuffle runs once for every later use.
+    persisted: the de-duplication shuffle runs once for every later use.  The
+    cached blocks stay until evicted; jobs use :func:`cached_prefix` instead,
+    which releases them when the outputs are written.
     """
     eligible = eligible_listings(landing, rules).persist(StorageLevel.MEMORY_AND_DISK)
     return with_power(eligible)
 
 
+@contextmanager
+def cached_prefix(landing: DataFrame, rules: ListingRules = DEFAULT_RULES) -> Iterator[DataFrame]:
+    """The shared prefix, persisted while the block runs and released after it."""
+    eligible = eligible_listings(landing, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield with_power(eligible)
+    finally:
+        eligible.unpersist()
+
+
 def dashboard_columns(powered: DataFrame) -> DataFrame:
     """The 14 dashboard columns before distinct and caps."""
     rows = with_furnishing(powered)
