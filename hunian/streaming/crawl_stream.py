@@ -102,7 +102,9 @@ def incremental_ingest(spark: SparkSession, source: str, landed: str, checkpoint
     staging = checkpoint + "/staging"
 
     def land(batch: DataFrame, epoch: int) -> None:
-        merge_by_file(_widened_with_fetch(drop_repeated_headers(batch)), landed, staging)
+        rows = _widened_with_fetch(drop_repeated_headers(batch)).persist()
+        merge_by_file(rows, landed, staging)
+        rows.unpersist()
 
     _run(read_crawl_files(spark, source, files_per_batch).writeStream.foreachBatch(land), checkpoint)
     return spark.read.parquet(landed).select(*LINE_KEY, "fetched_at", *LISTING_COLUMNS)
@@ -147,14 +149,18 @@ def stream_district_counts(spark: SparkSession, source: str, table: str, checkpo
 def stream_new_adverts(spark: SparkSession, source: str, landing: DataFrame, table: str, checkpoint: str,
                        files_per_batch: int = 8) -> DataFrame:
     """Adverts never landed before: their first crawl line and how many lines they appear on."""
-    known = landing.select("id_iklan").filter(F.col("id_iklan").isNotNull()).distinct()
+    # The static side of a stream-static join is re-read every micro-batch; keep it for the run.
+    known = landing.select("id_iklan").filter(F.col("id_iklan").isNotNull()).distinct().persist()
     lines = drop_repeated_headers(read_crawl_files(spark, source, files_per_batch)).dropDuplicates(list(LINE_KEY))
     ids = widen_listings(lines, extra=("fetched_at",)).select(*LINE_KEY, "fetched_at", "id_iklan").filter(
         F.col("id_iklan").isNotNull())
     new = ids.join(known, "id_iklan", "left_anti")
     first = F.min(F.struct("batch_id", "line_no", "fetched_at"))
     agg = new.groupBy("id_iklan").agg(first.alias("_first"), F.count(F.lit(1)).alias("n_lines"))
-    _run(agg.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(table)), checkpoint)
+    try:
+        _run(agg.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(table)), checkpoint)
+    finally:
+        known.unpersist()
     return spark.read.parquet(table).select(
         "id_iklan", F.col("_first.batch_id").alias("first_batch_id"), F.col("_first.line_no").alias("first_line_no"),
         F.col("_first.fetched_at").alias("first_fetched_at"), "n_lines")
@@ -194,7 +200,8 @@ def stream_price_drops(spark: SparkSession, source: str, landing: DataFrame, tab
     last_landed = (landing.filter(F.col("id_iklan").isNotNull())
                    .select("id_iklan", "ingest_seq", parse_price("harga").alias("p"))
                    .filter(F.col("p").isNotNull())
-                   .groupBy("id_iklan").agg(F.max_by("p", "ingest_seq").alias("landed_price")))
+                   .groupBy("id_iklan").agg(F.max_by("p", "ingest_seq").alias("landed_price"))
+                   .persist())
     lines = drop_repeated_headers(read_crawl_files(spark, source, files_per_batch))
     priced = widen_listings(lines).select(*LINE_KEY, "id_iklan", parse_price("harga").alias("price")).filter(
         F.col("id_iklan").isNotNull())
@@ -207,7 +214,10 @@ def stream_price_drops(spark: SparkSession, source: str, landing: DataFrame, tab
         (batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(table))
 
-    _run(alerts.writeStream.outputMode("append").foreachBatch(write_epoch), checkpoint)
+    try:
+        _run(alerts.writeStream.outputMode("append").foreachBatch(write_epoch), checkpoint)
+    finally:
+        last_landed.unpersist()
     if not _exists(spark, table):
         return spark.createDataFrame([], ALERT_SCHEMA)
     return spark.read.parquet(table).select("batch_id", "line_no", "id_iklan", "old_price", "new_price")
