@@ -38,9 +38,11 @@ def widen_as_landing(raw: DataFrame) -> DataFrame:
 
     ``ingest_seq`` follows ``(batch_id, line_no)`` and ``loaded_at`` is the
     fetch time, so landing rules (first row per advert) apply to new crawls.
+    Lines are ordered before they are widened, so the range sampling pass
+    reads only the scan.
     """
-    wide = widen_listings(raw, extra=("fetched_at",))
-    ordered = wide.repartitionByRange(*LINE_KEY).sortWithinPartitions(*LINE_KEY)
+    from hunian.sources.landing import order_lines
+    ordered = widen_listings(order_lines(raw), extra=("fetched_at",))
     return ordered.select(
         F.monotonically_increasing_id().alias("ingest_seq"),
         "batch_id",

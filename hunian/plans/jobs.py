@@ -47,7 +47,7 @@ def _eligible(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fresh_as_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crawl.widen_as_landing(raw(spark, data_dir))
+    return crawl.widen_as_landing(read_table(spark, data_dir, RAW))
 
 
 # ------------------------------------------------------------- cleaning prefix
@@ -309,6 +309,10 @@ def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.outlier_report(listings.shared_prefix(landing(spark, data_dir)))
 
 
+def advert_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.advert_lifetime(landing(spark, data_dir), _fresh_as_landing(spark, data_dir))
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cleaning_funnel(landing(spark, data_dir))
 

@@ -387,3 +387,26 @@ def cleaning_funnel(landing: DataFrame, rules: ListingRules = DEFAULT_RULES) ->
                                    (values[s] if s in values else F.col(s)).cast("long").alias("n_rows"))
                           for i, s in enumerate(steps)])
     return row.select(F.explode(F.array(*row.columns)).alias("s")).select("s.step_no", "s.step", "s.n_rows")
+
+
+def advert_lifetime(landing: DataFrame, crawled_as_landing: DataFrame) -> DataFrame:
+    """Time on site per district: days between each advert's first and last sighting.
+
+    Sightings are landed rows (load time) and crawl lines (fetch time) with an
+    advert id; an advert's district is that of its first landed row, else its
+    first crawl line ('unknown' when missing).  One row per district:
+    adverts, the median and mean days on site, and adverts seen only once.
+    """
+    from hunian.plans.monitoring import advert_districts
+
+    seen = (landing.select("id_iklan", "loaded_at")
+            .unionByName(crawled_as_landing.select("id_iklan", "loaded_at"))
+            .filter(F.col("id_iklan").isNotNull()))
+    spans = seen.groupBy("id_iklan").agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"),
+                                         F.count(F.lit(1)).alias("sightings"))
+    days = F.expr("timestampdiff(MICROSECOND, first, last)") / 8.64e10
+    per_advert = spans.join(advert_districts(landing, crawled_as_landing), "id_iklan", "left").select(
+        F.coalesce("kecamatan", F.lit("unknown")).alias("kecamatan"), days.alias("days"), "sightings")
+    return per_advert.groupBy("kecamatan").agg(
+        F.count(F.lit(1)).alias("n_adverts"), F.median("days").alias("median_days"), F.avg("days").alias("mean_days"),
+        _count_if(F.col("sightings") == 1).alias("n_seen_once"))

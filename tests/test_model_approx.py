@@ -100,3 +100,31 @@ def test_stratified_sample_bounds_and_repeatable(spark, sf01):
         assert got[k] >= 1
         assert abs(got[k] - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1 or got[k] == 1
     assert rows_of(sample) == rows_of(jobs.stratified_sample_by_district(spark, sf01))
+
+
+def test_advert_lifetime_matches_python(spark, sf01):
+    import statistics
+    from hunian.plans import crawl
+    from hunian.sources.tables import raw
+    land = landing(spark, sf01).select("ingest_seq", "id_iklan", "alamat", "loaded_at").collect()
+    lines = crawl.widen_listings(raw(spark, sf01), extra=("fetched_at",)).select(
+        "batch_id", "line_no", "id_iklan", "alamat", "fetched_at").collect()
+    district, times = {}, defaultdict(list)
+    for r in sorted(land, key=lambda r: r["ingest_seq"]):
+        if r["id_iklan"] is not None:
+            district.setdefault(r["id_iklan"], r["alamat"].split(",")[0] if r["alamat"] is not None else None)
+            times[r["id_iklan"]].append(r["loaded_at"])
+    for r in sorted(lines, key=lambda r: (r["batch_id"], r["line_no"])):
+        if r["id_iklan"] is not None:
+            district.setdefault(r["id_iklan"], r["alamat"].split(",")[0] if r["alamat"] is not None else None)
+            times[r["id_iklan"]].append(r["fetched_at"])
+    per = defaultdict(list)
+    for i, ts in times.items():
+        k = district.get(i)
+        per["unknown" if k is None else k].append(((max(ts) - min(ts)).total_seconds() / 86400, len(ts)))
+    want = Counter()
+    for k, v in per.items():
+        d = [x for x, _ in v]
+        want[(k, len(v), round(statistics.median(d), 6), round(sum(d) / len(d), 6),
+              sum(1 for _, n in v if n == 1))] += 1
+    assert rows_of(jobs.advert_lifetime(spark, sf01)) == want
