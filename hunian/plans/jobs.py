@@ -194,12 +194,13 @@ def refresh_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows a refresh adds to or removes from the dashboard table."""
-    before = listings.dashboard_table(landing(spark, data_dir))
     landed = land_batch(spark, data_dir)
-    after = listings.dashboard_table(landed)
-    added = after.subtract(before).select(F.lit("added").alias("change"), "*")
-    removed = before.subtract(after).select(F.lit("removed").alias("change"), "*")
-    return added.unionByName(removed)
+    with listings.cached_prefix(landing(spark, data_dir)) as old, listings.cached_prefix(landed) as new:
+        before, after = listings.dashboard_from_prefix(old), listings.dashboard_from_prefix(new)
+        added = after.subtract(before).select(F.lit("added").alias("change"), "*")
+        removed = before.subtract(after).select(F.lit("removed").alias("change"), "*")
+        diff = added.unionByName(removed).toDF("change", *DASHBOARD_PUBLISHED_NAMES)
+        return _replace(diff, table_location(spark, "dashboard_changes")).toDF("change", *DASHBOARD_COLUMNS)
 
 
 # ------------------------------------------------------------- landing table

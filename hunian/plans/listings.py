@@ -90,7 +90,7 @@ def _room(name: str, rules: ListingRules) -> Column:
 
 
 def _per_session(build):
-    """Reuse expressions built for the same rules in the same Spark context.
+    """Reuse expressions built for the same rules in the same Spark session.
 
     Columns are plain expression trees, so one list serves every DataFrame;
     building them costs a gateway round trip per node.
@@ -98,8 +98,8 @@ def _per_session(build):
     cache: dict = {}
 
     def cached(rules: ListingRules = DEFAULT_RULES):
-        from pyspark import SparkContext
-        key = (id(SparkContext._active_spark_context), rules)
+        from pyspark.sql import SparkSession
+        key = (id(SparkSession.getActiveSession()), rules)
         if key not in cache:
             cache[key] = build(rules)
         return cache[key]
@@ -204,20 +204,22 @@ def impute_furnishing_k3(eligible: DataFrame, k: int = 3) -> DataFrame:
 
 
 def shared_prefix(landing: DataFrame, rules: ListingRules = DEFAULT_RULES) -> DataFrame:
-    """Eligible rows with power imputed, kept for reuse by both outputs.
+    """Eligible rows with power imputed, the common start of both outputs.
 
-    Power imputation collects its small class list first, so the prefix is
-    persisted: the de-duplication shuffle runs once for every later use.  The
-    cached blocks stay until evicted; jobs use :func:`cached_prefix` instead,
-    which releases them when the outputs are written.
+    Nothing is cached, so the power class list and the rows that use it each
+    run the de-duplication; jobs that write outputs use :func:`cached_prefix`
+    to run it once.
     """
-    eligible = eligible_listings(landing, rules).persist(StorageLevel.MEMORY_AND_DISK)
-    return with_power(eligible)
+    return with_power(eligible_listings(landing, rules))
 
 
 @contextmanager
 def cached_prefix(landing: DataFrame, rules: ListingRules = DEFAULT_RULES) -> Iterator[DataFrame]:
-    """The shared prefix, persisted while the block runs and released after it."""
+    """The shared prefix, persisted while the block runs and released after it.
+
+    Power imputation collects its small class list first, and both outputs
+    read the prefix again, so persisting it runs the de-duplication shuffle once.
+    """
     eligible = eligible_listings(landing, rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield with_power(eligible)
