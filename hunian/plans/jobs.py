@@ -314,6 +314,10 @@ def advert_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.advert_lifetime(landing(spark, data_dir), _fresh_as_landing(spark, data_dir))
 
 
+def district_alias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.district_alias_audit(landing(spark, data_dir))
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cleaning_funnel(landing(spark, data_dir))
 

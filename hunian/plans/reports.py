@@ -410,3 +410,27 @@ def advert_lifetime(landing: DataFrame, crawled_as_landing: DataFrame) -> DataFr
     return per_advert.groupBy("kecamatan").agg(
         F.count(F.lit(1)).alias("n_adverts"), F.median("days").alias("median_days"), F.avg("days").alias("mean_days"),
         _count_if(F.col("sightings") == 1).alias("n_seen_once"))
+
+
+def district_alias_audit(landing: DataFrame) -> DataFrame:
+    """District spellings that differ only in case or spacing from a more common spelling.
+
+    Over the first row of every advert, the district (text before the first
+    comma) is normalised: lower case, every white-space run (non-breaking
+    spaces included) made one space, ends trimmed.  For each normalised name
+    with more than one spelling: every spelling, its adverts, and the
+    canonical spelling (most adverts, ties to the smallest by code point).
+    """
+    from hunian.functions.parsing import WHITESPACE
+
+    first = dedupe_first_listing(landing).select(district("alamat").alias("spelling")).filter(
+        F.col("spelling").isNotNull())
+    spaces = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE) + "]+"
+    norm = F.trim(F.regexp_replace(F.lower("spelling"), spaces, " "))
+    counts = first.groupBy(norm.alias("normalised"), "spelling").agg(F.count(F.lit(1)).alias("n_adverts"))
+    by_name = Window.partitionBy("normalised")
+    ranked = counts.withColumn("_spellings", F.count(F.lit(1)).over(by_name)).withColumn(
+        "canonical", F.first("spelling").over(by_name.orderBy(F.col("n_adverts").desc(), F.col("spelling"))
+                                              .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    return ranked.filter(F.col("_spellings") > 1).select(
+        "normalised", "spelling", "n_adverts", "canonical", (F.col("spelling") == F.col("canonical")).alias("is_canonical"))

@@ -332,3 +332,18 @@ UNION ALL SELECT 5, 'freehold', (SELECT count(*) FROM flags WHERE c1 AND c2 AND
 UNION ALL SELECT 6, 'with_land_area', (SELECT count(*) FROM flags WHERE c1 AND c2 AND c3 AND c4)
 UNION ALL SELECT 7, 'distinct_rows', (SELECT count(*) FROM dashboard_input)
 UNION ALL SELECT 8, 'within_caps', (SELECT count(*) FROM dashboard)"""
+
+_SPACE_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE) + "]+"
+DISTRICT_ALIAS_AUDIT_SQL = "WITH " + _FIRST + f""",
+counts AS (
+  SELECT trim(regexp_replace(lower(string_split(alamat, ',')[1]), '{_SPACE_CLASS}', ' ', 'g'), ' ') AS normalised,
+         string_split(alamat, ',')[1] AS spelling, count(*) AS n_adverts
+  FROM first_rows WHERE string_split(alamat, ',')[1] IS NOT NULL GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY normalised) AS spellings,
+         first_value(spelling) OVER (PARTITION BY normalised ORDER BY n_adverts DESC, spelling) AS canonical
+  FROM counts
+)
+SELECT normalised, spelling, n_adverts, canonical, spelling = canonical AS is_canonical
+FROM ranked WHERE spellings > 1"""

@@ -58,6 +58,7 @@ CASES = {
     "regression_quality_by_model": (jobs.regression_quality_by_model, R.REGRESSION_QUALITY_BY_MODEL_SQL),
     "csv_roundtrip": (jobs.csv_roundtrip, "SELECT * FROM landing_listings"),
     "cleaning_funnel": (jobs.cleaning_funnel, R.CLEANING_FUNNEL_SQL),
+    "district_alias_audit": (jobs.district_alias_audit, R.DISTRICT_ALIAS_AUDIT_SQL),
 }
 
 
