@@ -22,7 +22,7 @@ def _valid(scored: DataFrame, target: str = "target", prediction: str = "predict
     return scored.filter(t.isNotNull() & p.isNotNull() & ~F.isnan(t) & ~F.isnan(p))
 
 
-def _metrics(group: list[str], rows: DataFrame) -> list:
+def _metrics() -> list:
     err = F.col("prediction") - F.col("target")
     ape = F.when(F.col("target") != 0, F.abs(err) / F.abs(F.col("target")))
     return [
@@ -55,7 +55,7 @@ def regression_quality(scored: DataFrame, bins: int = 10) -> DataFrame:
     b = F.when(hi == lo, F.lit(1)).otherwise(
         F.least(F.floor((F.col("target") - lo) / (hi - lo) * bins).cast("int") + 1, F.lit(bins)))
     binned = rows.withColumn("bin", b.cast("int"))
-    sst_rows = binned.groupBy("dataset", "bin").agg(*_metrics(["dataset", "bin"], binned))
+    sst_rows = binned.groupBy("dataset", "bin").agg(*_metrics())
     out = _r2(sst_rows)
     return out.select(
         "dataset", "bin",
@@ -66,7 +66,7 @@ def regression_quality(scored: DataFrame, bins: int = 10) -> DataFrame:
 
 def regression_quality_by_model(scored: DataFrame) -> DataFrame:
     rows = _valid(scored)
-    g = _r2(rows.groupBy("model_version", "dataset").agg(*_metrics(["model_version", "dataset"], rows)))
+    g = _r2(rows.groupBy("model_version", "dataset").agg(*_metrics()))
     return g.select("model_version", "dataset", "n", "mae", F.sqrt("_mse").alias("rmse"), "mape", "r2",
                     "bias", "n_negative")
 
