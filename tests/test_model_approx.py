@@ -69,15 +69,42 @@ def test_approx_quantiles_within_rank_band(spark, sf01):
 
 
 def test_approx_distinct_within_bounds(spark, sf01):
-    con = duckdb_connection(sf01)
-    exact = {r[0]: r[1] for r in con.execute(
-        "SELECT string_split(alamat, ',')[1], count(DISTINCT id_iklan) FROM landing_listings "
-        "WHERE alamat IS NOT NULL AND id_iklan IS NOT NULL GROUP BY 1").fetchall()}
+    from hunian.plans import crawl
+    from hunian.sources.tables import raw
+    rows = (landing(spark, sf01).select("alamat", "id_iklan").collect()
+            + crawl.widen_listings(raw(spark, sf01)).select("alamat", "id_iklan").collect())
+    ids = defaultdict(set)
+    for r in rows:
+        if r["alamat"] is not None and r["id_iklan"] is not None:
+            ids[r["alamat"].split(",")[0]].add(r["id_iklan"])
     got = {r[0]: r[1] for r in jobs.approx_distinct_adverts_by_district(spark, sf01).collect()}
-    for k, n in exact.items():
-        assert k in got and got[k] >= n
-    for k, est in got.items():
-        assert est >= 1
+    assert set(got) == set(ids)
+    for k, s in ids.items():
+        n = len(s)
+        assert got[k] == n if n < 100 else abs(got[k] - n) <= 0.05 * n
+
+
+def test_price_drift_matches_python(spark, sf01):
+    import statistics
+    from hunian.plans import crawl
+    from hunian.sources.tables import read_table
+    landed = listings.eligible_listings(landing(spark, sf01)).select("kecamatan", "price").collect()
+    fresh = listings.eligible_listings(crawl.widen_as_landing(read_table(spark, sf01, "raw_listings"))).select(
+        "kecamatan", "price").collect()
+    groups = defaultdict(lambda: ([], []))
+    for side, rows in ((0, landed), (1, fresh)):
+        for r in rows:
+            vals = groups[r["kecamatan"]][side]
+            if r["price"] is not None:
+                vals.append(r["price"])
+    want = Counter()
+    for k, (a, b) in groups.items():
+        ma = statistics.median(a) if a else None
+        mb = statistics.median(b) if b else None
+        pct = None if ma is None or mb is None or ma == 0 else round((mb - ma) / ma * 100, 6)
+        want[(k, len(a), len(b), None if ma is None else round(float(ma), 6),
+              None if mb is None else round(float(mb), 6), pct)] += 1
+    assert rows_of(jobs.landed_vs_raw_price_drift(spark, sf01)) == want
 
 
 def test_approx_top_amenities_bounds(spark, sf01):
