@@ -153,3 +153,16 @@ def test_group_median_null_keys_keep_their_own_value(spark):
     df = spark.createDataFrame(rows, "id long, daya double, lb long")
     got = dict(median_or_own(df, ["daya"], "lb", "m").select("id", "m").collect())
     assert got == {1: 10.0, 2: 30.0, 3: 150.0, 4: 150.0, 5: 150.0}
+
+
+def test_district_alias_audit_normalises_case_and_spaces(spark):
+    from hunian.plans.reports import district_alias_audit
+    # Made-up addresses: one district written four ways, one written once.
+    addrs = ["Kebon Jeruk, Tangerang", "Kebon Jeruk, Tangerang", "kebon  jeruk, Tangerang",
+             "Kebon Jeruk, Tangerang", " Kebon Jeruk , Tangerang", "Cipete, Tangerang"]
+    df = landing_rows(spark, [{"alamat": a} for a in addrs])
+    got = {r["spelling"]: (r["normalised"], r["n_adverts"], r["canonical"], r["is_canonical"])
+           for r in district_alias_audit(df).collect()}
+    assert set(got) == {"Kebon Jeruk", "kebon  jeruk", "Kebon Jeruk", " Kebon Jeruk "}
+    assert all(v[0] == "kebon jeruk" and v[2] == "Kebon Jeruk" for v in got.values())
+    assert got["Kebon Jeruk"][1:] == (2, "Kebon Jeruk", True) and got["kebon  jeruk"][3] is False
