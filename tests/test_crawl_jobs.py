@@ -133,3 +133,20 @@ def test_exports_and_snapshot_equal_dashboard(spark, sf01):
     dash = rows_of(jobs.dashboard_table(spark, sf01))
     assert rows_of(jobs.export_outputs_csv(spark, sf01)) == dash
     assert rows_of(jobs.publish_snapshot(spark, sf01)) == dash
+
+
+def test_spec_attribute_map(spark, raw_rows):
+    data_dir, rows = raw_rows
+    want = Counter()
+    for r in rows:
+        if r["spesifikasi"] == "spesifikasi":
+            continue
+        pairs = literal_pairs(r["spesifikasi"])
+        if pairs is None:
+            want[(r["batch_id"], r["line_no"], None, None)] += 1
+            continue
+        attrs = {}
+        for k, v in pairs:
+            attrs.setdefault(norm(k), v)
+        want[(r["batch_id"], r["line_no"], tuple(sorted(attrs.items())), len(pairs))] += 1
+    assert rows_of(crawl.spec_attribute_map(raw(spark, data_dir))) == want
