@@ -25,17 +25,17 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hunian.llm.texts import groups_for, stored, text_bytes, words
+from hunian.llm.texts import groups_for, rows, text_bytes, words
 
 LENGTH = 13
 PHRASE = 5
 #: Bytes of corpus text per shard; a shard's stretches take about as much.
 SHARD_BYTES = 2_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_PLACES = "doc_id long, text_hash long, start int, n int"
+_PLACES = "doc_id long, start int, n int"
 
 
 def _marks(found: list[bytes], length: int, phrase: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,19 +53,30 @@ def _marks(found: list[bytes], length: int, phrase: int) -> tuple[np.ndarray, np
 
 
 def _find_marks(docs: DataFrame, length: int, phrase: int) -> DataFrame:
+    """(mark, doc_id, start, n, recurs) for every run of windows; ``recurs`` where two smaller ids of the batch have the mark."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, len(batch), 1000):
                 part, out = batch.slice(lo, 1000), []
-                for doc, digest, text in zip(part.column("doc_id").to_numpy(), part.column("text_hash").to_numpy(), part.column("text")):
+                for doc, text in zip(part.column("doc_id").to_numpy(), part.column("text")):
                     found = words(text.as_py())
                     if len(found) >= length:
                         mark, start, n = _marks(found, length, phrase)
-                        out.append((mark, np.full(len(mark), doc), np.full(len(mark), digest), start.astype(np.int32), n.astype(np.int32)))
+                        out.append((mark, np.full(len(mark), doc), start.astype(np.int32), n.astype(np.int32)))
                 if out:
-                    yield pa.record_batch([np.concatenate(c) for c in zip(*out)], names=["mark", "doc_id", "text_hash", "start", "n"])
+                    mark, doc, start, n = (np.concatenate(c) for c in zip(*out))
+                    order = np.lexsort((doc, mark))
+                    same = mark[order][1:] == mark[order][:-1]
+                    # How many documents with the same mark come before, counted from the mark's first row.
+                    changes = np.r_[0, np.cumsum(same & (doc[order][1:] != doc[order][:-1]))]
+                    begins = np.flatnonzero(np.r_[True, ~same])
+                    before = changes - np.repeat(changes[begins], np.diff(np.r_[begins, len(order)]))
+                    recurs = np.empty(len(order), bool)
+                    recurs[order] = before >= 2
+                    yield pa.record_batch([mark, doc, start, n, pa.array(recurs)], names=["mark", "doc_id", "start", "n", "recurs"])
 
-    return docs.mapInArrow(find, "mark long, " + _PLACES)
+    return docs.select("doc_id", "text").mapInArrow(find, f"mark long, {_PLACES}, recurs boolean")
 
 
 def _stretches(docs: DataFrame, length: int) -> DataFrame:
@@ -73,80 +84,85 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            order = np.argsort(batch.column("doc_id").to_numpy(), kind="stable")
+            batch = batch.take(pa.array(np.argsort(batch.column("doc_id").to_numpy(), kind="stable")))
             seen: dict[bytes, int] = {}
             out: list[tuple] = []
-            for doc, digest, text, spans in zip(*(batch.column(c).take(pa.array(order)).to_pylist() for c in ("doc_id", "text_hash", "text", "spans"))):
+            for doc, text, spans in rows([batch], "doc_id", "text", "spans"):
                 found = words(text)
                 for span in spans:
-                    part = b" ".join(found[span["start"] : span["start"] + span["n"] + length - 1])
-                    settled = seen.setdefault(part, doc) < doc
-                    out.append((span["mark"], doc, digest, span["start"], span["n"], None if settled else part.decode()))
+                    start, n = span["start"], span["n"]
+                    part = b" ".join(found[start : start + n + length - 1])
+                    out.append((span["mark"], doc, start, n, None if seen.setdefault(part, doc) < doc else part))
             if out:
-                yield pa.record_batch(
-                    [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.string()))],
-                    names=["mark", "doc_id", "text_hash", "start", "n", "part"],
-                )
+                kinds = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=["mark", "doc_id", "start", "n", "part"])
 
-    return docs.mapInArrow(cut, f"mark long, {_PLACES}, part string")
+    return docs.mapInArrow(cut, f"mark long, {_PLACES}, part binary")
 
 
 def locate(table: pa.Table, length: int) -> pa.Table:
     """Runs of windows in one shard's stretches whose words also start under a smaller id.
 
-    Each distinct word becomes one letter, so a window is a string of ``length`` letters and the automaton
-    steps from word to word.
+    Equal windows have equal marks.  So where all stretches of a mark are the same, all but the first document
+    repeat them whole; only the windows of marks with different stretches go into the automaton.  For it each
+    distinct word becomes one letter, so that it steps from word to word.
     """
-    columns = ["doc_id", "text_hash", "start", "n"]
-    settled = pa.compute.is_null(table.column("part"))
-    open_ = table.filter(pa.compute.invert(settled))
-    letters: dict[str, str] = {}
-    stretches, first, recurs = [], {}, set()
-    for doc, digest, start, part in zip(*(open_.column(c).to_pylist() for c in ("doc_id", "text_hash", "start", "part"))):
-        # Code points from 57344 on leave out the surrogates.
-        spelled = "".join(letters.setdefault(w, chr(len(letters) + 57344)) for w in part.split(" "))
-        stretches.append((doc, digest, start, spelled))
-        for i in range(len(spelled) - length + 1):
-            window = spelled[i : i + length]
-            least = first.setdefault(window, doc)
-            if least != doc:
-                recurs.add(window)
-                first[window] = min(least, doc)
+    by_mark: dict[int, dict[bytes, list[tuple]]] = {}
     places: list[tuple] = []
+    for mark, doc, start, n, part in zip(*(table.column(c).to_pylist() for c in ("mark", "doc_id", "start", "n", "part"))):
+        if part is None:
+            places.append((doc, start, n))
+        else:
+            by_mark.setdefault(mark, {}).setdefault(part, []).append((doc, start, n))
+
+    letters: dict[bytes, str] = {}
+    open_: list[tuple[int, list[tuple], str]] = []
+    first: dict[str, int] = {}
+    recurs: set[str] = set()
+    for parts in by_mark.values():
+        for part, found in parts.items():
+            least = min(found)[0]
+            places += [place for place in found if place[0] > least]
+            if len(parts) > 1:
+                # Code points from 57344 on leave out the surrogates.
+                spelled = "".join([letters.setdefault(w, chr(len(letters) + 57344)) for w in part.split(b" ")])
+                open_.append((least, [place for place in found if place[0] == least], spelled))
+                for i in range(len(spelled) - length + 1):
+                    window = spelled[i : i + length]
+                    known = first.setdefault(window, least)
+                    if known != least:
+                        recurs.add(window)
+                        first[window] = min(known, least)
     if recurs:
         automaton = ahocorasick.Automaton()
         for window in recurs:
             automaton.add_word(window, first[window])
         automaton.make_automaton()
-        for doc, digest, start, spelled in stretches:
-            at = [end - length + 1 for end, least in automaton.iter(spelled) if least < doc]
-            if at:
-                run = np.array(at)
-                begin = np.flatnonzero(np.r_[True, np.diff(run) > 1])
-                places += [(doc, digest, start + int(run[b]), int(k)) for b, k in zip(begin, np.diff(np.r_[begin, len(run)]))]
-    kinds = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int32()), ("n", pa.int32())])
-    located = pa.table([pa.array(c, t) for c, t in zip(zip(*places), kinds.types)], schema=kinds) if places else kinds.empty_table()
-    return pa.concat_tables([located, table.filter(settled).select(columns).cast(kinds)])
+        for doc, found, spelled in open_:
+            at = np.array([end - length + 1 for end, least in automaton.iter(spelled) if least < doc], np.int64)
+            if len(at):
+                begin = np.flatnonzero(np.r_[True, np.diff(at) > 1])
+                runs = list(zip(at[begin].tolist(), np.diff(np.r_[begin, len(at)]).tolist()))
+                places += [(doc, start + i, n) for _, start, _ in found for i, n in runs]
+    columns = list(zip(*places)) or [(), (), ()]
+    return pa.table([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int32(), pa.int32()))], names=["doc_id", "start", "n"])
 
 
 def repeated_windows(docs: DataFrame, length: int = LENGTH, phrase: int = PHRASE) -> DataFrame:
-    """(doc_id, text_hash, start, n): runs of n windows, from word ``start`` on, that repeat a document with a smaller id.
+    """(doc_id, start, n): runs of n windows, from word ``start`` on, that repeat a document with a smaller id.
 
-    ``docs`` has doc_id, text_hash and text.
+    ``docs`` has doc_id, never null, and text.
     """
     shards = groups_for(text_bytes(docs), SHARD_BYTES)
     marks = _find_marks(docs, length, phrase)
-    recurring = marks.groupBy("mark").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    spans = (
-        marks.join(recurring.select("mark"), "mark")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_list(F.struct("mark", "start", "n")).alias("spans"))
-    )
-    stretches = _stretches(docs.join(spans, ["doc_id", "text_hash"]), length)
-    # Settled runs need no shard of their own, so they go where their document does.
+    # What is known to recur need not meet the mark's other rows, so it goes where its document does.
+    of = Window.partitionBy(F.when(F.col("recurs"), F.xxhash64("doc_id")).otherwise(F.col("mark")))
+    recurring = marks.withColumns({"least": F.min("doc_id").over(of), "most": F.max("doc_id").over(of)}).where("recurs or least < most")
+    spans = recurring.groupBy("doc_id").agg(F.collect_list(F.struct("mark", "start", "n")).alias("spans"))
+    stretches = _stretches(docs.join(spans, "doc_id"), length)
     key = F.when(F.col("part").isNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("mark"))
-    sharded = stretches.select(F.pmod(key, F.lit(shards)).alias("shard"), "doc_id", "text_hash", "start", "n", "part")
-    return sharded.groupBy("shard").applyInArrow(lambda table: locate(table.drop(["shard"]), length), _PLACES)
+    sharded = stretches.select(F.pmod(key, F.lit(shards)).cast("int").alias("shard"), "*")
+    return sharded.groupBy("shard").applyInArrow(lambda table: locate(table, length), _PLACES)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -155,22 +171,20 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     A word goes if any window over it, of ``length`` words, also starts in a document with a smaller doc_id;
     windows are judged on the texts as given.  Adds ``n_words`` and ``n_removed``, replacing columns of these
     names, and joins what is left with single spaces; a text that loses nothing keeps its own spacing.
-    Null texts stay null and count no words; rows with a null doc_id are neither compared nor changed; rows
-    with equal ids don't count as repeats of each other.
+    Null texts stay null and count no words.  Rows with a null doc_id are neither compared nor changed.  Rows
+    with equal ids must be copies; they don't count as repeats of each other.
     """
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    keyed = docs.select(*columns, F.coalesce(F.xxhash64("text"), F.lit(0)).alias("_hash"))
-    known = keyed.select(F.col("doc_id").cast("long"), F.col("_hash").alias("text_hash"), "text").where("doc_id is not null")
-    places = repeated_windows(known, length).groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_of")).agg(
-        F.collect_list(F.struct("start", "n")).alias("_places")
-    )
-    joined = keyed.join(places, (F.col("doc_id") == F.col("_doc")) & (F.col("_hash") == F.col("_of")), "left")
-    kinds = docs.select(*columns).schema
+    docs = docs.select(*columns).withColumn("doc_id", F.col("doc_id").cast("long"))
+    known = docs.where("doc_id is not null")
+    places = repeated_windows(known, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("_places"))
+    joined = known.join(places, "doc_id", "left").select(*columns, "_places")
+    unknown = docs.where("doc_id is null").withColumn("_places", F.lit(None).cast(joined.schema["_places"].dataType))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, total, gone = [], [], []
-            for text, places in zip(batch.column("text").to_pylist(), batch.column("_places").to_pylist()):
+            for text, places in rows([batch], "text", "_places"):
                 found = words(text)
                 removed = 0
                 if places:
@@ -178,13 +192,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     for place in places:
                         covered[place["start"] : place["start"] + place["n"] + length - 1] = True
                     removed = int(covered.sum())
-                    text = b" ".join(found[i] for i in np.flatnonzero(~covered)).decode()
+                    text = b" ".join([w for w, c in zip(found, covered.tolist()) if not c]).decode()
                 texts.append(text), total.append(len(found)), gone.append(removed)
             out = {c: batch.column(c) for c in columns} | {"text": pa.array(texts, pa.string())}
             yield pa.record_batch(out | {"n_words": pa.array(total, pa.int64()), "n_removed": pa.array(gone, pa.int64())})
 
-    schema = kinds.add("n_words", "long").add("n_removed", "long")
-    return joined.select(*columns, "_places").mapInArrow(remove, schema)
+    return joined.union(unknown).mapInArrow(remove, docs.schema.add("n_words", "long").add("n_removed", "long"))
 
 
 def digest(text: str | None) -> str:
