@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from hunian.llm.texts import groups_for, rows, text_bytes, words
 
 LENGTH = 13
-PHRASE = 5
+PHRASE = 4
 #: Bytes of corpus text per shard; a shard's stretches take about as much.
 SHARD_BYTES = 2_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -53,7 +53,11 @@ def _marks(found: list[bytes], length: int, phrase: int) -> tuple[np.ndarray, np
 
 
 def _find_marks(docs: DataFrame, length: int, phrase: int) -> DataFrame:
-    """(mark, doc_id, start, n, recurs) for every run of windows; ``recurs`` where two smaller ids of the batch have the mark."""
+    """(meets, doc_id, start, n, mark) for every run of windows.
+
+    Rows of a mark meet by ``meets``.  Where two smaller ids of the batch have the mark it is known to recur, so the
+    row need not meet them: it goes where its document does, and only then is ``mark`` set.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,9 +78,10 @@ def _find_marks(docs: DataFrame, length: int, phrase: int) -> DataFrame:
                     before = changes - np.repeat(changes[begins], np.diff(np.r_[begins, len(order)]))
                     recurs = np.empty(len(order), bool)
                     recurs[order] = before >= 2
-                    yield pa.record_batch([mark, doc, start, n, pa.array(recurs)], names=["mark", "doc_id", "start", "n", "recurs"])
+                    columns = [np.where(recurs, doc, mark), doc, start, n, pa.array(mark, mask=~recurs)]
+                    yield pa.record_batch(columns, names=["meets", "doc_id", "start", "n", "mark"])
 
-    return docs.select("doc_id", "text").mapInArrow(find, f"mark long, {_PLACES}, recurs boolean")
+    return docs.select("doc_id", "text").mapInArrow(find, f"meets long, {_PLACES}, mark long")
 
 
 def _stretches(docs: DataFrame, length: int) -> DataFrame:
@@ -155,10 +160,10 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, phrase: int = PHRASE
     """
     shards = groups_for(text_bytes(docs), SHARD_BYTES)
     marks = _find_marks(docs, length, phrase)
-    # What is known to recur need not meet the mark's other rows, so it goes where its document does.
-    of = Window.partitionBy(F.when(F.col("recurs"), F.xxhash64("doc_id")).otherwise(F.col("mark")))
-    recurring = marks.withColumns({"least": F.min("doc_id").over(of), "most": F.max("doc_id").over(of)}).where("recurs or least < most")
-    spans = recurring.groupBy("doc_id").agg(F.collect_list(F.struct("mark", "start", "n")).alias("spans"))
+    of = Window.partitionBy("meets")
+    recurring = marks.withColumns({"least": F.min("doc_id").over(of), "most": F.max("doc_id").over(of)}).where("mark is not null or least < most")
+    run = F.struct(F.coalesce("mark", "meets").alias("mark"), "start", "n")
+    spans = recurring.groupBy("doc_id").agg(F.collect_list(run).alias("spans"))
     stretches = _stretches(docs.join(spans, "doc_id"), length)
     key = F.when(F.col("part").isNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("mark"))
     sharded = stretches.select(F.pmod(key, F.lit(shards)).cast("int").alias("shard"), "*")
@@ -175,7 +180,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     with equal ids must be copies; they don't count as repeats of each other.
     """
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    docs = docs.select(*columns).withColumn("doc_id", F.col("doc_id").cast("long"))
+    docs = docs.select(*columns)
     known = docs.where("doc_id is not null")
     places = repeated_windows(known, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("_places"))
     joined = known.join(places, "doc_id", "left").select(*columns, "_places")
