@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 from hunian.config import ATTRIBUTE_COLUMNS
 
 _KEY, _SEP, _END = "\u0000", "\u0001", "\u0002"
-# One pair with its key in group 1 or 2 and its value in group 3 or 4.
-_PAIR_GROUPS = r"""[\(\[]\s*(?:'([^']*)'|"([^"]*)")\s*,\s*(?:'([^']*)'|"([^"]*)")\s*,?\s*[\)\]]"""
+_STRINGS = r"""\s*(?:'([^']*)'|"([^"]*)")\s*,\s*(?:'([^']*)'|"([^"]*)")\s*,?\s*"""
+# One pair in parentheses (key in group 1 or 2, value in 3 or 4) or in brackets (5 or 6, 7 or 8).
+_PAIR_GROUPS = r"\(" + _STRINGS + r"\)|\[" + _STRINGS + r"\]"
 _MARKED_PAIR = r"\x00[^\x00-\x02]*\x01[^\x00-\x02]*\x02"
 # A complete list of marked pairs; the empty list included.
 _MARKED_LIST = r"^\s*\[\s*(?:" + _MARKED_PAIR + r"(?:\s*,\s*" + _MARKED_PAIR + r")*\s*,?\s*)?\]\s*$"
-# An empty list literal.
-SPEC_EMPTY_PATTERN = r"^\s*\[\s*\]\s*$"
 _MARKERS = r"[\x00-\x02]"
 
 
@@ -40,7 +39,7 @@ def _col(c: Column | str) -> Column:
 
 def marked_pairs(spec: Column | str) -> Column:
     """The text with every pair rewritten as key, value and end markers."""
-    return F.regexp_replace(_col(spec), _PAIR_GROUPS, _KEY + "$1$2" + _SEP + "$3$4" + _END)
+    return F.regexp_replace(_col(spec), _PAIR_GROUPS, _KEY + "$1$2$5$6" + _SEP + "$3$4$7$8" + _END)
 
 
 def _readable(spec: Column, marked: Column) -> Column:
@@ -57,7 +56,7 @@ def spec_problem(spec: Column | str) -> Column:
     """Why a list cannot be used: ``null``, ``empty``, ``unreadable``; NULL when it is readable."""
     spec = _col(spec)
     return (F.when(spec.isNull(), F.lit("null"))
-            .when(spec.rlike(SPEC_EMPTY_PATTERN), F.lit("empty"))
+            .when(spec == "[]", F.lit("empty"))
             .when(~is_readable_spec(spec), F.lit("unreadable")))
 
 

@@ -1,4 +1,4 @@
-"""Approximate aggregates for dashboards at scale."""
+"""Distinct counts per group for dashboards at scale."""
 
 from __future__ import annotations
 
@@ -8,18 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_per_group(rows: DataFrame, keys: Sequence[str], value: str, out: str = "n_est",
-                       rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct ``value`` count per group: a HyperLogLog++ estimate, made exact for small groups.
+def distinct_per_group(rows: DataFrame, keys: Sequence[str], value: str, out: str = "n_est") -> DataFrame:
+    """Number of distinct non-null values per group.
 
-    Sketches merge on the map side, so a hot group costs one sketch per input
-    partition.  Groups whose estimate is under ``exact_below`` are recounted
-    exactly over just their rows, where a sketch's rounding would show.
+    Distinct (group, value) pairs spread over all tasks, so no group falls to one of them.
     """
-    keys = list(keys)
-    est = rows.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select(*keys)
-    exact = (rows.join(small, keys, "left_semi").groupBy(*keys)
-             .agg(F.count_distinct(value).alias("_exact")))
-    return (est.join(exact, keys, "left")
-            .select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(out)))
+    pairs = rows.select(*keys, value).distinct()
+    return pairs.groupBy(*keys).agg(F.count(value).cast("double").alias(out))

@@ -14,7 +14,8 @@ def rank_within(df: DataFrame, group: str, value: str, rank: str = "rank", size:
     slice; the rows of the same group in earlier partitions, counted in a
     small per-(partition, group) table, are added as an offset.
     """
-    ranged = df.repartitionByRange(group, value).withColumn("_part", F.spark_partition_id())
+    # Stored, since both uses below must see the same parts; recomputed ranges may differ.
+    ranged = df.repartitionByRange(group, value).withColumn("_part", F.spark_partition_id()).checkpoint()
     slices = ranged.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(group).orderBy("_part")
     offsets = slices.select(

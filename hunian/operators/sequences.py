@@ -27,7 +27,8 @@ def sequence_context(df: DataFrame, keys: str | Sequence[str], order: Sequence[s
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     order = list(order)
-    ranged = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    # Stored, since both uses below must see the same slices; recomputed ranges may differ.
+    ranged = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
     payload = F.struct(*[F.col(c) for c in cols])
     ordering = F.struct(*[F.col(o) for o in order])
     slices = ranged.groupBy(*keys, "_slice").agg(

@@ -29,9 +29,11 @@ LANDING_SCHEMA = ("ingest_seq bigint, batch_id string, loaded_at timestamp_ntz,
 
 
 def _replace(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite the table at ``path`` with ``df`` and return it read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Commit ``df`` as the newest version of the table at ``path`` and return it read back.
+
+    Earlier versions stay, so a failed write keeps the old table and no other run's result loses its files.
+    """
+    return df.sparkSession.read.parquet(f"{path}/{snapshot.publish(df, path, df.columns)}")
 
 
 def _published(dashboard: DataFrame) -> DataFrame:
@@ -130,9 +132,9 @@ def export_outputs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     dash_path = table_location(spark, "exports", "dashboard_csv")
     feat_path = table_location(spark, "exports", "feature_csv")
     with listings.cached_prefix(landing(spark, data_dir)) as prefix:
-        csv_io.write_csv(_published(listings.dashboard_from_prefix(prefix)), dash_path)
-        csv_io.write_csv(listings.feature_from_prefix(prefix), feat_path)
-    return _unpublished(csv_io.read_csv(spark, dash_path, DASHBOARD_SCHEMA))
+        csv_io.write_csv(_published(listings.dashboard_from_prefix(prefix)), dash_path, lossless=True)
+        csv_io.write_csv(listings.feature_from_prefix(prefix), feat_path, lossless=True)
+    return _unpublished(csv_io.read_csv(spark, dash_path, DASHBOARD_SCHEMA, lossless=True))
 
 
 def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -205,12 +205,13 @@ def null_profile(landing: DataFrame) -> DataFrame:
     """
     long = landing.select(*LISTING_COLUMNS).unpivot([], list(LISTING_COLUMNS), "column_name", "value")
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
+    order = F.array_position(F.array(*map(F.lit, LISTING_COLUMNS)), F.col("column_name"))
     return per_value.groupBy("column_name").agg(
         F.sum("c").alias("n_rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("c")).otherwise(0)).alias("n_null"),
         F.sum(F.when(is_blank("value"), F.col("c")).otherwise(0)).alias("n_blank"),
         F.count("value").alias("n_distinct"),
-    )
+    ).orderBy(order)
 
 
 _WHOLE_COLUMNS = ("kamar_tidur", "kamar_mandi", "kamar_mandi_pembantu", "kamar_pembantu",

@@ -21,11 +21,9 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
+        .config("spark.ui.enabled", "false").config("spark.checkpoint.dir", scratch + "/checkpoints")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch + "/checkpoints")
     session.conf.set("hunian.warehouse.dir", scratch + "/warehouse")
     session.sparkContext.setLogLevel("ERROR")
     yield session
