@@ -70,11 +70,11 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 3, candidates: int = 20_000) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 3, functions: int = 4, candidates: int = 20_000) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest vectors found for each query, by inner product.
 
     ``vectors`` has vec_id and embedding; every row but the query's own is a candidate, ties go to the smaller
-    vec_id.  ``candidates`` is how many vectors a query may meet in one table before it stops visiting buckets.
+    vec_id.  Each table has ``functions`` projections, and ``candidates`` is how many vectors a query may meet in one table before it stops visiting buckets.
     Vectors that are null or zero, hold a null, infinite or undefined component, or differ in length from most
     take no part; an empty table gives no rows.
     """
@@ -93,7 +93,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 3,
     members = ranked.select("vec_id", "embedding").join(firsts, "embedding").select("class_id", "vec_id")
     asking = stored(usable.where("asks").select("embedding", F.col("vec_id").alias("query_id")).join(firsts, "embedding").select("class_id", "query_id"))
 
-    functions = max(1, min(8, round(math.log(max(count, 2) / 200, 3)))) if count > 200 else 1
     hashes = Hashes(dimension, longest, functions, tables)
     groups = groups_for(tables * count, SLICE)
 
