@@ -11,11 +11,12 @@ they take neighbours and positions from range slices
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hunian.config import LANDING_COLUMNS, LISTING_COLUMNS
 from hunian.functions.parsing import parse_price
+from hunian.functions.text import city, district
 from hunian.operators.cleaning import patch_nulls
 from hunian.operators.dedupe import first_per_key, last_per_key
 from hunian.operators.sequences import differs_from_previous, sequence_context
@@ -131,6 +132,32 @@ def price_changes(landing: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def market_supply_monthly(landing: DataFrame, raw: DataFrame) -> DataFrame:
+    """Adverts on the market, newly listed and last seen per month and current district.
+
+    An advert is on the market from its first to its last sighting.  Rather than
+    one row per advert and month, only first and last months are counted; what
+    is on the market follows from their running totals over each district's months.
+    """
+    rows = source_rows(landing, raw).where("id_iklan is not null")
+    adverts = rows.groupBy("id_iklan").agg(
+        F.trunc(F.min("_at"), "month").alias("first"), F.trunc(F.max("_at"), "month").alias("last"),
+        F.max_by(F.struct("alamat"), "_order").alias("_now")).where("first is not null")
+    placed = adverts.select("first", "last", city("_now.alamat").alias("kota"), district("_now.alamat").alias("kecamatan"))
+    place = ["kota", "kecamatan"]
+    ends = placed.groupBy("first", "last", *place).agg(F.count("*").alias("n"))
+    starts = ends.select(F.col("first").alias("month"), *place, F.col("n").alias("n_new"), F.lit(0).alias("n_last"))
+    stops = ends.select(F.col("last").alias("month"), *place, F.lit(0).alias("n_new"), F.col("n").alias("n_last"))
+    spans = ends.groupBy(*place).agg(F.min("first").alias("lo"), F.max("last").alias("hi"))
+    idle = spans.select(F.explode(F.expr("sequence(lo, hi, interval 1 month)")).alias("month"), *place,
+                        F.lit(0).alias("n_new"), F.lit(0).alias("n_last"))
+    months = starts.unionByName(stops).unionByName(idle).groupBy("month", *place).agg(
+        F.sum("n_new").alias("n_new"), F.sum("n_last").alias("n_last"))
+    before = F.sum(F.col("n_new") - F.col("n_last")).over(Window.partitionBy(*place).orderBy("month"))
+    active = months.withColumn("n_active", before + F.col("n_last"))
+    return active.where("n_active > 0").select("month", *place, "n_active", "n_new", "n_last")
+
+
 def patch_listing_gaps(landing: DataFrame, raw: DataFrame) -> DataFrame:
     """Fill NULLs of each advert's first landed row from its last crawl line; existing values win."""
     base = dedupe_first_listing(landing).filter(F.col("id_iklan").isNotNull()).select("ingest_seq", *LISTING_COLUMNS)

@@ -8,16 +8,19 @@ return what was written, read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hunian.config import DASHBOARD_COLUMNS, DASHBOARD_PUBLISHED_NAMES, DEFAULT_RULES, LANDING_COLUMNS
 from hunian.plans import crawl, history, listings, manifest, monitoring, reports
+from hunian.plans import deliveries as delivered
 from hunian.session import fresh_location, table_location
 from hunian.sources import csv as csv_io
 from hunian.sources import landing as landing_io
 from hunian.sources import snapshot
-from hunian.sources.tables import LANDING, RAW, batches, landing, predictions, raw, read_table
+from hunian.sources.tables import DELIVERED_LINES, DELIVERIES, LANDING, RAW, batches, landing, predictions, raw, read_table
 
 DASHBOARD_SCHEMA = ("price bigint, Kecamatan string, komplek int, Listrik bigint, Lantai bigint, KM bigint, "
                     "KMP bigint, KP bigint, KT bigint, Kondisi string, kondisi_properti string, LB bigint, "
@@ -129,8 +132,8 @@ def build_outputs(landed: DataFrame, dashboard_path: str, feature_path: str) ->
 
 def export_outputs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both outputs as headed CSV for downstream tools; return the dashboard file read back."""
-    dash_path = table_location(spark, "exports", "dashboard_csv")
-    feat_path = table_location(spark, "exports", "feature_csv")
+    dash_path = fresh_location(spark, "exports", "dashboard_csv")
+    feat_path = fresh_location(spark, "exports", "feature_csv")
     with listings.cached_prefix(landing(spark, data_dir)) as prefix:
         csv_io.write_csv(_published(listings.dashboard_from_prefix(prefix)), dash_path, lossless=True)
         csv_io.write_csv(listings.feature_from_prefix(prefix), feat_path, lossless=True)
@@ -169,8 +172,7 @@ def quarantine_bad_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write unreadable lines to a side table and the remaining lines widened; return the side table."""
     r = raw(spark, data_dir)
     side = _replace(crawl.quarantine_bad_specs(r), table_location(spark, "quarantine", "bad_specs"))
-    crawl.widen_listings(crawl.readable_lines(r)).write.mode("overwrite").parquet(
-        table_location(spark, "quarantine", "widened_readable"))
+    _replace(crawl.widen_listings(crawl.readable_lines(r)), table_location(spark, "quarantine", "widened_readable"))
     return side
 
 
@@ -205,6 +207,54 @@ def dashboard_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         return _replace(diff, table_location(spark, "dashboard_changes")).toDF("change", *DASHBOARD_COLUMNS)
 
 
+# ------------------------------------------------------------- deliveries
+
+def _state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job keeps what it carries from run to run for the tables in ``data_dir``."""
+    return table_location(spark, name, hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
+def land_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the crawl files delivered since the last run; return the landing table after it."""
+    return delivered.land_deliveries(
+        read_table(spark, data_dir, LANDING), read_table(spark, data_dir, DELIVERIES),
+        read_table(spark, data_dir, DELIVERED_LINES), _state(spark, data_dir, "delivered_landing"))
+
+
+RUN_SCHEMA = ("run_month date, n_deliveries bigint, n_refused bigint, landing_rows bigint, dashboard_rows bigint, "
+              "feature_rows bigint, median_price double")
+
+
+def scheduled_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One run per month of deliveries: land them, rebuild both outputs, log the run.
+
+    Months in the log are not run again.  A month that failed halfway is: its
+    deliveries land once, whichever step failed, and the outputs are replaced.
+    """
+    root = _state(spark, data_dir, "scheduled")
+    base, lines = read_table(spark, data_dir, LANDING), read_table(spark, data_dir, DELIVERED_LINES)
+    month = F.trunc("delivered_at", "month")
+    deliveries = read_table(spark, data_dir, DELIVERIES)
+    log = spark.createDataFrame([], RUN_SCHEMA)
+    for version in snapshot.committed_versions(spark, f"{root}/runs"):
+        log = log.unionByName(spark.read.parquet(f"{root}/runs/{version}"))
+    done = {r.run_month for r in log.select("run_month").collect()}
+    for (due,) in deliveries.select(month.alias("m")).where("m is not null").distinct().orderBy("m").collect():
+        if due in done:
+            continue
+        landed = delivered.land_deliveries(base, deliveries.where(month == F.lit(due)), lines, f"{root}/landing")
+        dashboard = build_outputs(landed, f"{root}/dashboard_table", f"{root}/feature_table")
+        handled = delivered.handled_deliveries(spark, f"{root}/landing").where(month == F.lit(due))
+        n_deliveries, n_refused = handled.agg(F.count("*"), F.count_if("refused")).first()
+        dashboard_rows, median_price = dashboard.agg(F.count("*"), F.median("price")).first()
+        features = snapshot.read_snapshot(spark, f"{root}/feature_table").count()
+        entry = spark.createDataFrame(
+            [(due, n_deliveries, n_refused, landed.count(), dashboard_rows, features, median_price)], RUN_SCHEMA)
+        snapshot.publish(entry, f"{root}/runs", entry.columns)
+        log = log.unionByName(entry)
+    return log.dropDuplicates(["run_month"])
+
+
 # ------------------------------------------------------------- landing table
 
 def dedupe_first_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +273,7 @@ def landing_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the landing table as headed CSV and read it back unchanged."""
-    path = table_location(spark, "exports", "landing_csv")
+    path = fresh_location(spark, "exports", "landing_csv")
     csv_io.write_csv(landing(spark, data_dir), path, lossless=True)
     return csv_io.read_csv(spark, path, LANDING_SCHEMA, lossless=True)
 
@@ -358,6 +408,10 @@ def price_rounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.price_rounding_audit(landing(spark, data_dir))
 
 
+def market_supply_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.market_supply_monthly(landing(spark, data_dir), raw(spark, data_dir))
+
+
 def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_price_index(history.drop_replayed_rows(landing(spark, data_dir)))
 
@@ -410,10 +464,39 @@ def score_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         ref = _replace(listings.feature_from_prefix(prefix), table_location(spark, "models", "ref_features"))
     with listings.cached_prefix(_fresh_as_landing(spark, data_dir)) as prefix:
         curr = _replace(listings.feature_from_prefix(prefix), table_location(spark, "models", "curr_features"))
-    scored = monitoring.score_prices(ref, curr, model_dir=table_location(spark, "models", "price"))
+    scored = monitoring.score_prices(ref, curr, model_dir=fresh_location(spark, "models", "price"))
     return _replace(scored, table_location(spark, "scored_prices"))
 
 
+def model_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of one saved price model on each later month's houses.
+
+    The model is fitted and saved by the first run over ``data_dir``; every report loads it.
+    """
+    base = read_table(spark, data_dir, LANDING)
+    saved = _state(spark, data_dir, "ageing_model")
+    if not monitoring.PriceModel.is_saved(spark, saved):
+        with listings.cached_prefix(base) as prefix:
+            monitoring.fit_price_model(listings.feature_from_prefix(prefix)).save(saved)
+    model = monitoring.PriceModel.load(spark, saved)
+    land_deliveries(spark, data_dir)
+    added = delivered.landed_deliveries(spark, _state(spark, data_dir, "delivered_landing"))
+    if added is None:
+        added = base.limit(0)
+    month = F.trunc("loaded_at", "month")
+    scored = model.transform(listings.feature_table(base.limit(0))).withColumn("month", F.lit(None).cast("date"))
+    for (each,) in added.select(month.alias("m")).distinct().orderBy("m").collect():
+        features = listings.feature_table(added.where(month == F.lit(each)))
+        scored = scored.unionByName(model.transform(features).withColumn("month", F.lit(each)))
+    return monitoring.quality_by_month(_replace(scored, table_location(spark, "ageing_scores")))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far newly crawled houses have moved from the landed ones, per feature."""
+    fresh = listings.feature_table(_fresh_as_landing(spark, data_dir))
+    return monitoring.feature_drift(listings.feature_table(landing(spark, data_dir)), fresh)
+
+
 def price_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitoring run: rebuild features, score both datasets, and report quality per target bin."""
     return monitoring.regression_quality(monitoring.as_scored(score_prices(spark, data_dir)))

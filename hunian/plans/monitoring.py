@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hunian.config import FEATURE_COLUMNS
+from hunian.sources.snapshot import committed_versions, new_version
 
 
 def _valid(scored: DataFrame, target: str = "target", prediction: str = "prediction") -> DataFrame:
@@ -71,6 +73,55 @@ def regression_quality_by_model(scored: DataFrame) -> DataFrame:
                     "bias", "n_negative")
 
 
+def quality_by_month(scored: DataFrame) -> DataFrame:
+    """Mean price and prediction, bias and errors of scored feature rows per ``month``."""
+    rows = _valid(scored.select("month", F.col("price").cast("double").alias("target"), "prediction"))
+    means = [F.avg("target").alias("mean_price"), F.avg("prediction").alias("mean_prediction")]
+    return _r2(rows.groupBy("month").agg(*_metrics(), *means)).select(
+        "month", "n", "mean_price", "mean_prediction", (F.col("mean_prediction") - F.col("mean_price")).alias("bias"),
+        "mape", "r2")
+
+
+NAMED_FEATURES = ("Kecamatan", "kondisi_perabotan")
+
+
+def feature_drift(ref: DataFrame, curr: DataFrame) -> DataFrame:
+    """Rows, share of NULLs and drift of each feature between two feature tables.
+
+    Drift runs from 0 (same distribution) to 1 (nothing in common): the greatest
+    distance between the cumulative shares of a number, half the summed
+    differences between the shares of names.  Both sets shrink to counts per
+    distinct value before anything is ordered.
+    """
+    def values(df: DataFrame, of_ref: int) -> DataFrame:
+        each = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("name"),
+                         (F.lit(None) if c in NAMED_FEATURES else F.col(c)).cast("double").alias("number"))
+                for c in FEATURE_COLUMNS]
+        return df.select(F.explode(F.array(*each)).alias("_v")).select(
+            "_v.*", F.lit(of_ref).alias("r"), F.lit(1 - of_ref).alias("c"))
+
+    counts = values(ref, 1).unionByName(values(curr, 0)).groupBy("feature", "name", "number").agg(
+        F.sum("r").alias("r"), F.sum("c").alias("c"))
+    known = F.col("name").isNotNull()
+    totals = counts.groupBy("feature").agg(
+        F.sum("r").alias("n_ref"), F.sum("c").alias("n_curr"),
+        F.sum(F.when(known, F.col("r")).otherwise(0)).alias("known_ref"),
+        F.sum(F.when(known, F.col("c")).otherwise(0)).alias("known_curr"))
+    shares = counts.where(known).join(F.broadcast(totals), "feature").select(
+        "feature", "number", F.try_divide("r", "known_ref").alias("r"), F.try_divide("c", "known_curr").alias("c"))
+    upto = Window.partitionBy("feature").orderBy("number")
+    by_number = shares.where("number is not null").select(
+        "feature", F.abs(F.sum("r").over(upto) - F.sum("c").over(upto)).alias("d")).groupBy("feature").agg(F.max("d").alias("drift"))
+    by_name = shares.where("number is null").groupBy("feature").agg((F.sum(F.abs(F.col("r") - F.col("c"))) / 2).alias("drift"))
+    every = ref.sparkSession.createDataFrame([(c,) for c in FEATURE_COLUMNS], "feature string")
+    found = every.join(totals, "feature", "left").join(by_number.unionByName(by_name), "feature", "left")
+    n_ref, n_curr = (F.coalesce(c, F.lit(0)) for c in ("n_ref", "n_curr"))
+    return found.select(
+        "feature", n_ref.alias("n_ref"), n_curr.alias("n_curr"),
+        F.try_divide(F.col("n_ref") - F.col("known_ref"), F.col("n_ref")).alias("null_ref"),
+        F.try_divide(F.col("n_curr") - F.col("known_curr"), F.col("n_curr")).alias("null_curr"), "drift")
+
+
 def prediction_error_by_district(scored: DataFrame, districts: DataFrame) -> DataFrame:
     """Model error per (dataset, district); ``districts`` maps each advert to one district."""
     rows = _valid(scored).join(districts, "id_iklan", "left").withColumn(
@@ -118,14 +169,27 @@ class PriceModel:
         self.pipeline, self.levels, self.prior = pipeline, levels, prior
 
     def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(path + "/pipeline")
-        self.levels.withColumn("_prior", F.lit(self.prior)).write.mode("overwrite").parquet(path + "/levels")
+        """Save under a new folder of its own below ``path``; loading takes the newest complete one."""
+        folder = f"{path}/{new_version()}"
+        self.pipeline.save(folder + "/pipeline")
+        self.levels.withColumn("_prior", F.lit(self.prior)).write.parquet(folder + "/levels")
+
+    @staticmethod
+    def _complete(spark: SparkSession, path: str) -> list[str]:
+        return committed_versions(spark, path, "levels/_SUCCESS")
+
+    @classmethod
+    def is_saved(cls, spark: SparkSession, path: str) -> bool:
+        return bool(cls._complete(spark, path))
 
     @classmethod
-    def load(cls, spark, path: str) -> "PriceModel":
-        levels = spark.read.parquet(path + "/levels")
+    def load(cls, spark: SparkSession, path: str) -> "PriceModel":
+        saved = cls._complete(spark, path)
+        if not saved:
+            raise FileNotFoundError(f"no price model saved under {path}")
+        levels = spark.read.parquet(f"{path}/{saved[-1]}/levels")
         first = levels.select("_prior").limit(1).collect()
-        return cls(PipelineModel.load(path + "/pipeline"), levels.drop("_prior"), first[0][0] if first else 0.0)
+        return cls(PipelineModel.load(f"{path}/{saved[-1]}/pipeline"), levels.drop("_prior"), first[0][0] if first else 0.0)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Rows with ``prediction``: price in millions, always finite and positive."""

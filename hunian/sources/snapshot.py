@@ -27,7 +27,12 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
+def new_version() -> str:
+    """A folder name that sorts after all earlier ones."""
+    return f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def committed_versions(spark: SparkSession, root: str, marker_file: str = "_SUCCESS") -> list[str]:
     """Version folders under ``root`` with a commit marker, oldest first."""
     fs, path, jvm = _fs(spark, root)
     if not fs.exists(path):
@@ -35,7 +40,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
     names = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), marker_file)
         if status.isDirectory() and name.startswith("v-") and fs.exists(marker):
             names.append(name)
     return sorted(names)
@@ -45,7 +50,7 @@ def publish(df: DataFrame, root: str, columns: Sequence[str]) -> str:
     """Check the column names and order, then commit the result as the newest version."""
     if list(df.columns) != list(columns):
         raise SnapshotSchemaError(f"expected columns {list(columns)}, got {df.columns}")
-    version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = new_version()
     df.write.mode("errorifexists").parquet(f"{root}/{version}")
     return version
 

@@ -8,6 +8,8 @@ LANDING = "landing_listings"
 RAW = "raw_listings"
 BATCHES = "crawl_batches"
 PREDICTIONS = "price_predictions"
+DELIVERIES = "deliveries"
+DELIVERED_LINES = "delivered_lines"
 
 
 def table_path(data_dir: str, name: str) -> str:
