@@ -1,4 +1,4 @@
-"""Row filters, projections and key-based patching used by the cleaning jobs.
+"""Row filters and key-based patching used by the cleaning jobs.
 
 Each is a one-step ``DataFrame -> DataFrame`` so jobs read as a chain of named
 steps; Catalyst merges the filters into one predicate and pushes what it can
@@ -7,27 +7,12 @@ to the scan.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hunian.config import DASHBOARD_CAPS
-from hunian.functions.text import city, in_city
-
-
-def filter_city(df: DataFrame, target: str, address: str = "alamat") -> DataFrame:
-    """Rows whose city part equals ``target`` exactly, untrimmed."""
-    return df.filter(in_city(city(address), target))
-
-
-def filter_equals(df: DataFrame, column: str, value: str) -> DataFrame:
-    """Rows where ``column`` equals ``value`` exactly (property type, certificate)."""
-    return df.filter(F.col(column) == value)
-
-
-def require_not_null(df: DataFrame, *columns: str) -> DataFrame:
-    return df.dropna(subset=list(columns))
 
 
 def cap_condition(cap: tuple[str, str, int]) -> Column:
@@ -56,15 +41,6 @@ def filter_price_band(df: DataFrame, low: int, high: int, column: str = "price")
     return df.filter((F.col(column) > low) & (F.col(column) < high))
 
 
-def drop_columns(df: DataFrame, *columns: str) -> DataFrame:
-    """Drop columns, ignoring names that are absent."""
-    return df.drop(*columns)
-
-
-def rename_columns(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(dict(names))
-
-
 def patch_nulls(base: DataFrame, patch: DataFrame, key: str, columns: Sequence[str],
                 filled_name: str | None = None) -> DataFrame:
     """Fill NULLs of ``base`` from the ``patch`` row with the same key; existing values win.

@@ -11,34 +11,31 @@ ranking of classes:
 3. take donors in that order until ``min(k, all donors)`` are taken and
    average their class values (``k = 1`` returns the nearest class itself).
 
-The work is rows × classes, never rows × donors.  When a group has few classes
-(checked, or known from the class domain), each row meets its group's sorted
-class list in one expression.  Beyond that bound the exact answer for ``k = 1``
-comes from a bucketed range join against the classes' neighbourhoods.
+The work is rows × classes, never rows × donors.  Each row meets its group's
+class list in one expression; a list is as long as the category has values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType
 
-# Largest class list embedded in the plan or shipped per group.
-MAX_CLASSES_INLINE = 10_000
+from hunian.operators.attach import attach_groups
+from hunian.operators.medians import group_median
 
 
 def class_summary(df: DataFrame, target: str, feature: str, by: Sequence[str] = ()) -> DataFrame:
     """Donor classes with their median feature and donor count; classes without a median are dropped."""
-    return (df.filter(F.col(target).isNotNull())
-            .groupBy(*by, target)
-            .agg(F.median(feature).alias("_m"), F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_m").isNotNull()))
+    donors = df.filter(F.col(target).isNotNull())
+    medians = group_median(donors, [*by, target], feature, name="_m", count_name="_n", drop_null_keys=False)
+    return medians.filter(F.col("_m").isNotNull())
 
 
-def _choose(cands: Column, x: Column, k: int) -> Column:
-    scored = F.array_sort(F.transform(cands, lambda c: F.struct(
+def _choose(classes: Column, x: Column, k: int) -> Column:
+    scored = F.array_sort(F.transform(classes, lambda c: F.struct(
         F.abs(x - c["_m"]).alias("d"), c["_t"].alias("t"), c["_n"].alias("n"))))
     if k == 1:
         pick = F.get(scored, 0)["t"]
@@ -55,90 +52,25 @@ def _choose(cands: Column, x: Column, k: int) -> Column:
     return F.when(x.isNotNull(), pick)
 
 
-def _literal_classes(rows: list, target_type: DataType) -> Column:
-    structs = [F.struct(F.lit(r["_m"]).cast("double").alias("_m"),
-                        F.lit(r[1]).cast(target_type).alias("_t"),
-                        F.lit(r["_n"]).cast("long").alias("_n")) for r in rows]
-    return F.array(*structs)
+def _listed(summary: DataFrame) -> Column:
+    """The classes of the whole table, one per value of the category, as a constant."""
+    kind = summary.schema["_class"].dataType
+    classes = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(kind, row[0])]) for row in summary.collect()]
+    return F.array(*classes).cast(ArrayType(kind))
 
 
-def impute_nearest(df: DataFrame, target: str, feature: str, out: str,
-                   by: Sequence[str] = (), k: int = 1,
-                   class_bound: int | None = None,
-                   max_inline: int = MAX_CLASSES_INLINE) -> DataFrame:
+def impute_nearest(df: DataFrame, target: str, feature: str, out: str, by: Sequence[str] = (), k: int = 1) -> DataFrame:
     """Add ``out``: the known ``target``, else the value imputed from the nearest classes.
 
-    ``by`` restricts donors to the row's group.  ``class_bound`` states a known
-    upper bound on classes per group (such as the two furnishing codes), which
-    skips the size check.  For ``k > 1`` the result is the mean class value, a
-    double that can be fractional.  A row whose feature is NULL, or whose group
-    has no class with a median, gets NULL.
+    ``by`` restricts donors to the row's group.  For ``k > 1`` the result is the
+    mean class value, a double that can be fractional.  A row whose feature is
+    NULL, or whose group has no class with a median, gets NULL.
     """
-    by = list(by)
-    summary = class_summary(df, target, feature, by)
-    target_type = df.schema[target].dataType
     x = F.col(feature).cast("double")
     known = F.col(target) if k == 1 else F.col(target).cast("double")
-
-    if not by:
-        head = summary.select("_m", target, "_n").limit(max_inline + 1).collect()
-        if len(head) <= max_inline:
-            if not head:
-                return df.withColumn(out, known)
-            cands = _literal_classes(head, target_type)
-            return df.withColumn(out, F.coalesce(known, _choose(cands, x, k)))
-        return _nearest_by_buckets(df, summary, target, feature, out, by, k)
-
-    if class_bound is None or class_bound > max_inline:
-        widest = summary.groupBy(*by).count().agg(F.max("count")).collect()[0][0] or 0
-        if widest > max_inline:
-            return _nearest_by_buckets(df, summary, target, feature, out, by, k)
-    per_group = (summary.groupBy(*by).agg(F.collect_list(
-        F.struct(F.col("_m").cast("double").alias("_m"), F.col(target).alias("_t"), F.col("_n"))).alias("_cands")))
-    cond = [df[b].eqNullSafe(per_group[b]) for b in by]
-    joined = df.join(per_group, on=cond, how="left").select(df["*"], per_group["_cands"])
-    return (joined.withColumn(out, F.coalesce(known, _choose(F.col("_cands"), x, k)))
-            .drop("_cands"))
-
-
-def _nearest_by_buckets(df: DataFrame, summary: DataFrame, target: str, feature: str, out: str,
-                        by: list[str], k: int) -> DataFrame:
-    """Exact nearest class for many classes: a bucketed range join.
-
-    Classes are sorted by median within their group; a row can only be nearest
-    to a class whose median lies between the class's neighbours, so each class
-    covers the buckets of that span.  A row keeps the one class that beats both
-    of its neighbours by ``(distance, class)``; distance is unimodal along the
-    sorted medians, so exactly one class qualifies.
-    """
-    if k != 1:
-        raise ValueError("more than the inline class bound is supported for k = 1 only")
-    c = summary.groupBy(*by, "_m").agg(F.min(target).alias("_t"))
-    w = Window.partitionBy(*by).orderBy("_m")
-    c = c.select(*by, "_m", "_t",
-                 F.lag("_m").over(w).alias("_pm"), F.lag("_t").over(w).alias("_pt"),
-                 F.lead("_m").over(w).alias("_nm"), F.lead("_t").over(w).alias("_nt"))
-    x = F.col(feature).cast("double")
-    need = df.filter(F.col(target).isNull() & x.isNotNull())
-    lo_x, hi_x, n_cls = (need.agg(F.min(x), F.max(x)).collect()[0][0:2]) + (c.count(),)
-    if lo_x is None:
-        return df.withColumn(out, F.col(target))
-    width = (hi_x - lo_x) / max(n_cls, 1) or 1.0
-    lo = F.greatest(F.coalesce(F.col("_pm"), F.lit(lo_x)), F.lit(lo_x))
-    hi = F.least(F.coalesce(F.col("_nm"), F.lit(hi_x)), F.lit(hi_x))
-
-    def bucket(v: Column) -> Column:
-        return F.floor((v - F.lit(lo_x)) / F.lit(width)).cast("long")
-
-    spans = c.filter(lo <= hi).withColumn("_b", F.explode(F.sequence(bucket(lo), bucket(hi))))
-    rows = df.withColumn("_b", F.when(F.col(target).isNull(), bucket(x)))
-    d = F.abs(x - spans["_m"])
-
-    def beats(m: str, t: str) -> Column:
-        dm = F.abs(x - spans[m])
-        return spans[m].isNull() | (d < dm) | ((d == dm) & (spans["_t"] < spans[t]))
-
-    cond = [rows["_b"] == spans["_b"]] + [rows[b].eqNullSafe(spans[b]) for b in by]
-    cond.append(beats("_pm", "_pt") & beats("_nm", "_nt"))
-    joined = rows.join(spans, on=cond, how="left").select(rows["*"], spans["_t"].alias("_pick"))
-    return joined.withColumn(out, F.coalesce(F.col(target), F.col("_pick"))).drop("_b", "_pick")
+    summary = class_summary(df, target, feature, by).select(*by, F.struct("_m", F.col(target).alias("_t"), "_n").alias("_class"))
+    if by:
+        joined = attach_groups(df, summary.groupBy(*by).agg(F.collect_list("_class").alias("_classes")), by)
+    else:
+        joined = df.withColumn("_classes", _listed(summary))
+    return joined.withColumn(out, F.coalesce(known, F.when(F.col(target).isNull(), _choose(F.col("_classes"), x, k)))).drop("_classes")

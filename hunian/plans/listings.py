@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hunian.config import DASHBOARD_COLUMNS, DEFAULT_RULES, FEATURE_COLUMNS, ListingRules
+from hunian.config import DASHBOARD_COLUMNS, DEFAULT_RULES, FEATURE_COLUMNS, LISTING_COLUMNS, ListingRules
 from hunian.functions.parsing import area_m2, parse_price, power_watt, whole_number
 from hunian.functions.text import (
     any_present,
@@ -89,27 +89,6 @@ def _room(name: str, rules: ListingRules) -> Column:
     return whole_number(F.coalesce(F.col(name), F.lit(default)))
 
 
-def _per_session(build):
-    """Reuse expressions built for the same rules in the same Spark session.
-
-    Columns are plain expression trees, so one list serves every DataFrame;
-    building them costs a gateway round trip per node.
-    """
-    cache: dict = {}
-
-    def cached(rules: ListingRules = DEFAULT_RULES):
-        from pyspark.sql import SparkSession
-        key = (id(SparkSession.getActiveSession()), rules)
-        if key not in cache:
-            cache[key] = build(rules)
-        return cache[key]
-
-    cached.__doc__ = build.__doc__
-    cached.__name__ = build.__name__
-    return cached
-
-
-@_per_session
 def eligibility(rules: ListingRules = DEFAULT_RULES) -> Column:
     """A freehold house in the target city with a land area."""
     return (in_city(city("alamat"), rules.city)
@@ -118,7 +97,6 @@ def eligibility(rules: ListingRules = DEFAULT_RULES) -> Column:
             & F.col("luas_tanah").isNotNull())
 
 
-@_per_session
 def typed_listing(rules: ListingRules = DEFAULT_RULES) -> list[Column]:
     """The typed columns of one landing row; every expression is row-local."""
     lb_text = F.coalesce("luas_bangunan", "luas_tanah")
@@ -145,13 +123,14 @@ def typed_listing(rules: ListingRules = DEFAULT_RULES) -> list[Column]:
 def eligible_listings(landing: DataFrame, rules: ListingRules = DEFAULT_RULES) -> DataFrame:
     """First row per advert, kept when it is a freehold house in the city with a land area, typed.
 
-    Typing and the eligibility test are row-local, so they run before the
-    keep-first shuffle, which then moves narrow typed columns instead of raw
-    text; the filter still applies after it, to each advert's first row only.
+    The filter applies to each advert's first row only, so it comes after the
+    keep-first shuffle.  Rows that can't pass it travel without their texts, and
+    only the rows that pass are parsed.
     """
-    typed = landing.select(*typed_listing(rules), eligibility(rules).alias("_eligible"))
-    first = first_per_key(typed, ["id_iklan"], ["ingest_seq"])
-    return first.filter(F.col("_eligible")).drop("_eligible")
+    marked = landing.withColumn("_eligible", eligibility(rules))
+    texts = [F.when(F.col("_eligible"), F.col(c)).alias(c) for c in LISTING_COLUMNS if c != "id_iklan"]
+    first = first_per_key(marked.select("ingest_seq", "id_iklan", "_eligible", *texts), ["id_iklan"], ["ingest_seq"])
+    return first.filter(F.col("_eligible")).select(*typed_listing(rules))
 
 
 def price_per_m2(price: Column | str = "price", lt: Column | str = "lt", lb: Column | str = "lb") -> Column:
@@ -182,7 +161,7 @@ def with_furnishing(eligible: DataFrame, k: int = 1) -> DataFrame:
     """
     rows = eligible.withColumn("_ppm", price_per_m2()).withColumn("_code", furnishing_code("furnishing"))
     out = "_code_k1" if k == 1 else f"code_k{k}"
-    filled = impute_nearest(rows, "_code", "_ppm", out=out, by=["kecamatan"], k=k, class_bound=2)
+    filled = impute_nearest(rows, "_code", "_ppm", out=out, by=["kecamatan"], k=k)
     if k == 1:
         filled = filled.withColumn("furnishing_k1", furnishing_from_code(F.col("_code_k1").cast("double")))
         filled = filled.drop("_code_k1")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hunian.config import FEATURE_COLUMNS
+from hunian.operators.medians import add_median
 from hunian.sources.snapshot import committed_versions, new_version
 
 
@@ -128,8 +129,8 @@ def prediction_error_by_district(scored: DataFrame, districts: DataFrame) -> Dat
         "kecamatan", F.coalesce("kecamatan", F.lit("unknown")))
     err = F.abs(F.col("prediction") - F.col("target"))
     ape = F.when(F.col("target") != 0, err / F.abs(F.col("target")))
-    return rows.groupBy("dataset", "kecamatan").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(err).alias("mae"), F.median(ape).alias("median_ape"))
+    errors = rows.groupBy("dataset", "kecamatan").agg(F.count(F.lit(1)).alias("n"), F.avg(err).alias("mae"))
+    return add_median(errors, rows, ["dataset", "kecamatan"], ape, "median_ape")
 
 
 def advert_districts(landing: DataFrame, crawled_as_landing: DataFrame) -> DataFrame:

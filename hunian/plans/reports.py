@@ -1,13 +1,14 @@
 """Reports over the landing table, the cleaning prefix and the dashboard table.
 
-Every report is a grouped aggregate or a bounded per-group ranking.  Totals
-used for shares are scalar subqueries, which Spark evaluates once and inlines,
-never a cross join.  Per-group top-k uses ``row_number`` so Spark applies the
+Every report is a grouped aggregate or a bounded per-group ranking.  Shares are
+taken from the grouped counts, so no total needs a pass of its own.  Per-group top-k uses ``row_number`` so Spark applies the
 limit partially before the shuffle.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,9 @@ from hunian.functions.parsing import (
     strip_unit,
 )
 from hunian.functions.text import amenity_list, city, district, in_city, is_blank
+from hunian.operators.attach import attach_groups
 from hunian.operators.dedupe import distinct_rows
+from hunian.operators.medians import add_median
 from hunian.operators.ranking import rank_within
 from hunian.operators.sequences import sequence_context
 from hunian.operators.cleaning import cap_condition, cap_name
@@ -35,8 +38,9 @@ from hunian.plans.listings import (
 )
 
 
-def _share(n: Column, total_df: DataFrame) -> Column:
-    return F.try_divide(n.cast("double"), total_df.scalar().cast("double"))
+def _share_of_all(n: str) -> Column:
+    """Share of a group's count in the sum over all groups, of which there are few."""
+    return F.col(n).cast("double") / F.sum(n).over(Window.partitionBy())
 
 
 def _count_if(cond: Column) -> Column:
@@ -47,14 +51,14 @@ def _count_if(cond: Column) -> Column:
 
 def district_price_stats(eligible: DataFrame) -> DataFrame:
     rows = eligible.filter(F.col("price").isNotNull()).withColumn("ppm", price_per_m2())
-    return rows.groupBy("kecamatan").agg(
+    stats = rows.groupBy("kecamatan").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.median(F.col("price").cast("double")).alias("median_price"),
         F.avg("price").alias("mean_price"),
-        F.median("ppm").alias("median_ppm"),
     )
+    return add_median(stats, rows, ["kecamatan"], "ppm", "median_ppm")
 
 
 def top_priced_per_district(eligible: DataFrame, k: int = 10) -> DataFrame:
@@ -169,11 +173,12 @@ def _advert_amenities(landing: DataFrame) -> DataFrame:
 
 
 def amenity_frequency(landing: DataFrame) -> DataFrame:
-    adverts = _advert_amenities(landing)
-    total = adverts.agg(F.count(F.lit(1)))
-    counts = (adverts.select(F.explode(amenity_list("fasilitas")).alias("amenity"))
+    """Adverts per amenity and their share of the adverts that list any; NULL stands for every advert while counting."""
+    listed = F.array_append(amenity_list("fasilitas"), F.lit(None).cast("string"))
+    counts = (_advert_amenities(landing).select(F.explode(listed).alias("amenity"))
               .groupBy("amenity").agg(F.count(F.lit(1)).alias("n_listings")))
-    return counts.select("amenity", "n_listings", _share(F.col("n_listings"), total).alias("share"))
+    adverts = F.max(F.when(F.col("amenity").isNull(), F.col("n_listings"))).over(Window.partitionBy())
+    return counts.withColumn("share", F.col("n_listings").cast("double") / adverts).filter(F.col("amenity").isNotNull())
 
 
 def top_amenities_by_district(landing: DataFrame, k: int = 5) -> DataFrame:
@@ -290,18 +295,17 @@ def stratified_sample_by_district(landing: DataFrame, fraction: float = 0.01, se
     u = (F.abs(F.xxhash64(F.col("ingest_seq"), F.lit(seed))) % F.lit(1 << 40)).cast("double") / float(1 << 40)
     drawn = first.withColumn("_u", u)
     low = drawn.groupBy("kecamatan").agg(F.min("_u").alias("_min_u"))
-    kept = drawn.join(low, "kecamatan").filter((F.col("_u") < fraction) | (F.col("_u") == F.col("_min_u")))
+    kept = attach_groups(drawn, low, ["kecamatan"]).filter((F.col("_u") < fraction) | (F.col("_u") == F.col("_min_u")))
     return kept.select("kecamatan", *[c for c in first.columns if c != "kecamatan"])
 
 
 # ---------------------------------------------------------------- dashboard reports
 
 def price_histogram(dashboard: DataFrame, width: int = 500) -> DataFrame:
-    total = dashboard.agg(F.count(F.lit(1)))
     bands = dashboard.groupBy(F.floor(F.col("price") / width).cast("long").alias("band")).agg(
         F.count(F.lit(1)).alias("n"))
     return bands.select("band", (F.col("band") * width).alias("band_low"), "n",
-                        _share(F.col("n"), total).alias("share"))
+                        _share_of_all("n").alias("share"))
 
 
 def bedroom_bathroom_matrix(dashboard: DataFrame, top: int = 9) -> DataFrame:
@@ -318,25 +322,25 @@ def district_furnishing_pivot(dashboard: DataFrame) -> DataFrame:
 
 
 def power_rating_mix(dashboard: DataFrame) -> DataFrame:
-    total = dashboard.agg(F.count(F.lit(1)))
     g = dashboard.groupBy("Listrik").agg(F.count(F.lit(1)).alias("n"),
                                          F.median(F.col("LB").cast("double")).alias("median_lb"))
-    return g.select("Listrik", "n", _share(F.col("n"), total).alias("share"), "median_lb")
+    return g.select("Listrik", "n", _share_of_all("n").alias("share"), "median_lb")
 
 
 def dashboard_kpis(dashboard: DataFrame) -> DataFrame:
     area = F.col("LT") + F.col("LB")
     ppm = F.when(area > 0, F.col("price").cast("double") / area)
     n_known = F.count("Kondisi")
-    return dashboard.groupBy("Kecamatan").agg(
+    columns = ["Kecamatan", "n_houses", "median_price", "median_price_per_m2", "share_komplek", "share_carport", "share_furnished"]
+    kpis = dashboard.groupBy("Kecamatan").agg(
         F.count(F.lit(1)).alias("n_houses"),
         F.median(F.col("price").cast("double")).alias("median_price"),
-        F.median(ppm).alias("median_price_per_m2"),
         F.avg(F.col("komplek").cast("double")).alias("share_komplek"),
         F.avg(F.col("carport_garage").cast("double")).alias("share_carport"),
         F.try_divide(_count_if(F.col("Kondisi") == "Furnished").cast("double"),
                      n_known.cast("double")).alias("share_furnished"),
     )
+    return add_median(kpis, dashboard, ["Kecamatan"], ppm, "median_price_per_m2").select(*columns)
 
 
 def outlier_report(powered: DataFrame, rules: ListingRules = DEFAULT_RULES) -> DataFrame:
@@ -366,7 +370,6 @@ def cleaning_funnel(landing: DataFrame, rules: ListingRules = DEFAULT_RULES) ->
     and after the outlier caps.  The landing steps are one pass of
     conditional counts over the de-duplicated rows.
     """
-    from hunian.operators.cleaning import filter_outliers
     from hunian.plans.listings import shared_prefix
 
     first = dedupe_first_listing(landing)
@@ -379,13 +382,13 @@ def cleaning_funnel(landing: DataFrame, rules: ListingRules = DEFAULT_RULES) ->
                        _count_if(c_land).alias("with_land_area"))
     loaded = landing.agg(F.count(F.lit(1)).alias("loaded"))
     uncapped = distinct_rows(dashboard_columns(shared_prefix(landing, rules)))
-    before = uncapped.agg(F.count(F.lit(1)).alias("distinct_rows"))
-    after = filter_outliers(uncapped, rules.caps).agg(F.count(F.lit(1)).alias("within_caps"))
+    within = reduce(lambda a, b: a & b, map(cap_condition, rules.caps))
+    distinct = uncapped.agg(F.struct(F.count(F.lit(1)).alias("all"), F.count(F.when(within, 1)).alias("within"))).scalar()
     steps = ["loaded", "first_per_advert", "in_city", "house", "freehold", "with_land_area",
              "distinct_rows", "within_caps"]
-    values = {"loaded": loaded.scalar(), "distinct_rows": before.scalar(), "within_caps": after.scalar()}
+    values = {"loaded": loaded.scalar(), "distinct_rows": distinct["all"], "within_caps": distinct["within"]}
     row = counts.select(*[F.struct(F.lit(i + 1).alias("step_no"), F.lit(s).alias("step"),
-                                   (values[s] if s in values else F.col(s)).cast("long").alias("n_rows"))
+                                   (values[s] if s in values else F.col(s)).cast("long").alias("n_rows")).alias(s)
                           for i, s in enumerate(steps)])
     return row.select(F.explode(F.array(*row.columns)).alias("s")).select("s.step_no", "s.step", "s.n_rows")
 
@@ -408,9 +411,11 @@ def advert_lifetime(landing: DataFrame, crawled_as_landing: DataFrame) -> DataFr
     days = F.expr("timestampdiff(MICROSECOND, first, last)") / 8.64e10
     per_advert = spans.join(advert_districts(landing, crawled_as_landing), "id_iklan", "left").select(
         F.coalesce("kecamatan", F.lit("unknown")).alias("kecamatan"), days.alias("days"), "sightings")
-    return per_advert.groupBy("kecamatan").agg(
-        F.count(F.lit(1)).alias("n_adverts"), F.median("days").alias("median_days"), F.avg("days").alias("mean_days"),
+    summary = per_advert.groupBy("kecamatan").agg(
+        F.count(F.lit(1)).alias("n_adverts"), F.avg("days").alias("mean_days"),
         _count_if(F.col("sightings") == 1).alias("n_seen_once"))
+    return add_median(summary, per_advert, ["kecamatan"], "days", "median_days").select(
+        "kecamatan", "n_adverts", "median_days", "mean_days", "n_seen_once")
 
 
 def district_alias_audit(landing: DataFrame) -> DataFrame:

@@ -72,16 +72,14 @@ def test_matches_brute_force(spark, seed, k, grouped):
 
 
 @pytest.mark.parametrize("grouped", [True, False])
-def test_many_classes_path_matches_inline(spark, grouped):
+def test_many_classes_match_brute_force(spark, grouped):
     rnd = random.Random(7)
     rows = [(rnd.randrange(3), rnd.choice([None, *range(40)]), float(rnd.randrange(500))) for _ in range(600)]
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id long, g long, cls long, x double")
     by = ["g"] if grouped else []
-    inline = dict(impute_nearest(df, "cls", "x", out="f", by=by).select("id", "f").collect())
-    ranged = dict(impute_nearest(df, "cls", "x", out="f", by=by, max_inline=0).select("id", "f").collect())
-    assert inline == ranged
+    got = dict(impute_nearest(df, "cls", "x", out="f", by=by).select("id", "f").collect())
     want = brute_force([(g if grouped else 0, c, x) for g, c, x in rows], 1)
-    assert [inline[i] for i in range(len(rows))] == want
+    assert [got[i] for i in range(len(rows))] == want
 
 
 def test_tie_goes_to_smaller_class(spark):
@@ -146,3 +144,20 @@ def test_sequence_running_sums_over_slices(spark):
     w = Window.partitionBy("a", "b").orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
     want = {r["o"]: r["s"] for r in df.select("o", F.sum("f").over(w).alias("s")).collect()}
     assert got == want
+
+
+def test_group_median_matches_median_in_large_odd_and_even_groups(spark):
+    from pyspark.sql import functions as F
+    from hunian.operators.medians import group_median
+    rnd = random.Random(3)
+    odd_values = [None, float("nan"), 0.0, -0.0, -1e300, 1e300, float("inf"), 5e-324]
+    rows = [("hot", rnd.uniform(-3, 9)) for _ in range(3001)] + [("narrow", 7 + rnd.random() * 1e-9) for _ in range(500)]
+    rows += [(rnd.choice([None, "a", "b"]), rnd.choice([*odd_values, 1.0, 2.0, 2.5])) for _ in range(300)]
+    rows += [("one", 4.0), ("two", 1.0), ("two", 2.0), ("empty", None), ("empty", None)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(7)
+    got = {r["k"]: (r["m"], r["n"]) for r in group_median(df, ["k"], "v", "m", "n", drop_null_keys=False).collect()}
+    want = {r["k"]: (r["m"], r["n"]) for r in df.groupBy("k").agg(F.median("v").alias("m"), F.count("*").alias("n")).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == pytest.approx(want[k], nan_ok=True), k
+    assert None not in {r["k"] for r in group_median(df, ["k"], "v").collect()}
