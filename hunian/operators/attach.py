@@ -14,12 +14,12 @@ MAX_BROADCAST_GROUPS = 100_000
 def attach_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``df`` with the other columns of ``groups``, which has one row per key; NULL keys equal each other.
 
-    The groups are stored and counted first.  Up to a fixed number they are
-    broadcast, so that the rows of a large group stay where they are; more are
-    joined by key.
+    The other columns need names that ``df`` lacks.  The groups are stored and
+    counted first.  Up to a fixed number they are broadcast, so that the rows of
+    a large group stay where they are; more are joined by key.
     """
     groups = groups.checkpoint()
     few = groups.count() <= MAX_BROADCAST_GROUPS
-    cond = [df[k].eqNullSafe(groups[k]) for k in keys]
-    added = [groups[c] for c in groups.columns if c not in keys]
-    return df.join(F.broadcast(groups) if few else groups, cond, "left").select(df["*"], *added)
+    renamed = groups.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    cond = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return df.join(F.broadcast(renamed) if few else renamed, cond, "left").drop(*[f"_of_{k}" for k in keys])
