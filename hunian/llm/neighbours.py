@@ -2,9 +2,10 @@
 
 Every table projects a vector on a few random directions and cuts each projection
 into cells; the cells together name a bucket.  A query visits its own bucket and
-those next to it in order of estimated success, that is, by how far its
-projections lie from the cells' walls, until a table has offered enough
-candidates.  What all tables offer is ranked by the exact inner product.
+those next to it that promise most, that is, whose walls lie nearest to its
+projections.  Their number is the same however many vectors they hold, so what is
+found does not thin out as a table grows.  What all tables offer is ranked by the
+exact inner product.
 
 Equal vectors are indexed once, and large buckets are cut into slices, so neither
 a common vector nor a crowded bucket falls to a single task.
@@ -50,8 +51,8 @@ class Hashes:
         rest = np.sqrt(np.maximum(0, 1 - (unit**2).sum(1)))
         return [np.floor((np.c_[unit, rest] @ p + s) / WIDTH).astype(np.int64) @ n for p, s, n in zip(self.planes, self.shifts, self.names)]
 
-    def probes(self, queries: np.ndarray) -> list[np.ndarray]:
-        """Per table, each query's buckets in order of estimated success, its own first."""
+    def probes(self, queries: np.ndarray, visits: int) -> list[np.ndarray]:
+        """Per table, each query's first ``visits`` buckets in order of estimated success, its own first."""
         unit = np.c_[queries / np.linalg.norm(queries, axis=1)[:, None], np.zeros(len(queries))]
         found = []
         for plane, shift, name in zip(self.planes, self.shifts, self.names):
@@ -60,7 +61,7 @@ class Hashes:
             # Squared distance to the cell below, the own cell and the cell above.
             walls = np.stack([(at - cell) ** 2, np.zeros_like(at), (1 - at + cell) ** 2], axis=2)
             far = sum(walls[:, i, self.steps[:, i] + 1] for i in range(plane.shape[1]))
-            order = np.argsort(far, axis=1, kind="stable")
+            order = np.argsort(far, axis=1, kind="stable")[:, :visits]
             found.append((cell.astype(np.int64) @ name)[:, None] + (self.steps @ name)[order])
         return found
 
@@ -70,11 +71,11 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 3, functions: int = 4, candidates: int = 20_000) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 3, functions: int = 4, visits: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest vectors found for each query, by inner product.
 
     ``vectors`` has vec_id and embedding; every row but the query's own is a candidate, ties go to the smaller
-    vec_id.  Each table has ``functions`` projections, and ``candidates`` is how many vectors a query may meet in one table before it stops visiting buckets.
+    vec_id.  Each table has ``functions`` projections, and a query visits ``visits`` of its buckets.
     Vectors that are null or zero, hold a null, infinite or undefined component, or differ in length from most
     take no part; an empty table gives no rows.
     """
@@ -105,11 +106,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 3,
         for whole in batches:
             for lo in range(0, len(whole), 200):
                 batch = whole.slice(lo, 200)
-                for table, visited in enumerate(hashes.probes(_matrix(batch.column("embedding")))):
-                    n = visited.shape[1]
+                for table, visited in enumerate(hashes.probes(_matrix(batch.column("embedding")), visits)):
                     yield pa.record_batch({
                         "hash_table": pa.array(np.full(visited.size, table, np.int32)), "bucket": visited.ravel(),
-                        "class_id": np.repeat(batch.column("class_id").to_numpy(), n), "turn": np.tile(np.arange(n, dtype=np.int32), len(batch)),
+                        "class_id": np.repeat(batch.column("class_id").to_numpy(), visited.shape[1]),
                     })
 
     kind = usable.schema["embedding"].dataType.simpleString()
@@ -121,11 +121,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 3,
     placed = placed.select(group, "bucket", "class_id", "embedding")
 
     queries = firsts.join(asking.select("class_id").distinct(), "class_id")
-    met = F.coalesce(F.sum("n").over(Window.partitionBy("class_id", "hash_table").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    visits = queries.mapInArrow(probe, "hash_table int, bucket long, class_id long, turn int").join(filled, ["hash_table", "bucket"])
-    visits = visits.withColumn("met", met).where(F.col("met") < candidates)
-    visits = visits.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)))
-    visits = visits.groupBy(group, "class_id").agg(F.collect_set("bucket").alias("visits")).join(queries, "class_id")
+    visited = queries.mapInArrow(probe, "hash_table int, bucket long, class_id long").join(filled, ["hash_table", "bucket"])
+    visited = visited.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)))
+    asked = visited.groupBy(group, "class_id").agg(F.collect_set("bucket").alias("visits")).join(queries, "class_id")
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
         out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
@@ -152,7 +150,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 3,
                 out.append((part.column("class_id").to_numpy()[i], ids[j], np.einsum("ij,ij->i", query[i], matrix[j])))
         return pa.table(dict(zip(("asked", "class_id", "score"), map(np.concatenate, zip(*out)))))
 
-    found = visits.select("shard", "class_id", "visits", "embedding").groupBy("shard").cogroup(placed.groupBy("shard")).applyInArrow(compare, "asked long, class_id long, score double")
+    found = asked.select("shard", "class_id", "visits", "embedding").groupBy("shard").cogroup(placed.groupBy("shard")).applyInArrow(compare, "asked long, class_id long, score double")
     order = F.desc("score"), F.col("vec_id")
     best = found.groupBy("asked", "class_id").agg(F.max("score").alias("score"))
     best = best.withColumn("nth", F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("score"), "class_id"))).where(F.col("nth") <= k + 1)
