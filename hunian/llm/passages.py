@@ -9,6 +9,8 @@ start in a document with a smaller id.
 2. The stretches of text around recurring marks are dealt to shards by mark.
    A shard compiles its recurring windows into an Aho-Corasick automaton and
    streams its stretches through it, which locates every occurrence word by word.
+   Marks that very many stretches have are dealt window by window instead, so a
+   common phrase spreads over all shards while equal windows still meet.
 3. Each document gets the places found in it.
 
 Stretches that repeat within one batch of documents are settled there, so a
@@ -34,6 +36,14 @@ LENGTH = 13
 PHRASE = 4
 #: Bytes of corpus text per shard; a shard's stretches take about as much.
 SHARD_BYTES = 2_000_000
+#: Stretches with the same mark from about which on they are dealt window by window.
+CROWD = 4_000
+#: Stretches of a crowded mark expected in the sample of documents that finds it.
+SEEN = 20
+#: Characters from which on a document is always in that sample, since it can crowd a mark alone.
+LONG = 1_000_000
+#: Distinct words after which an automaton is closed and the next begins; code points end at about a million.
+LETTERS = 500_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PLACES = "doc_id long, start int, n int"
 
@@ -84,8 +94,22 @@ def _find_marks(docs: DataFrame, length: int, phrase: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(find, f"meets long, {_PLACES}, mark long")
 
 
-def _stretches(docs: DataFrame, length: int) -> DataFrame:
-    """The words of each run of windows in ``spans``; runs already seen in the batch under a smaller id come back settled, without text."""
+def _crowded(docs: DataFrame, length: int, phrase: int, crowd: int) -> set[int]:
+    """Marks that about ``crowd`` stretches or more have, judged from a sample of the documents.
+
+    A wrong guess costs balance only: any mark may be dealt either way, as long as all its stretches are.
+    """
+    every = max(1, crowd // SEEN)
+    sample = docs.where((F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0) | (F.length("text") > LONG))
+    counts = _find_marks(sample, length, phrase).groupBy(F.coalesce("mark", "meets").alias("mark")).count()
+    return {r.mark for r in counts.where(F.col("count") * every >= crowd).select("mark").collect()}
+
+
+def _stretches(docs: DataFrame, length: int, crowded: set[int]) -> DataFrame:
+    """The words of each run of windows in ``spans``; runs already seen in the batch under a smaller id come back settled, without text.
+
+    Of crowded marks every window comes by itself, with a 128-bit hash of its words as text and half of it as mark.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,8 +120,22 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
                 found = words(text)
                 for span in spans:
                     start, n = span["start"], span["n"]
-                    part = b" ".join(found[start : start + n + length - 1])
-                    out.append((span["mark"], doc, start, n, None if seen.setdefault(part, doc) < doc else part))
+                    if span["mark"] not in crowded:
+                        part = b" ".join(found[start : start + n + length - 1])
+                        out.append((span["mark"], doc, start, n, None if seen.setdefault(part, doc) < doc else part))
+                        continue
+                    settled = 0
+                    for at in range(start, start + n):
+                        part = xxhash.xxh3_128_digest(b" ".join(found[at : at + length]))
+                        if seen.setdefault(part, doc) < doc:
+                            settled += 1
+                            continue
+                        if settled:
+                            out.append((span["mark"], doc, at - settled, settled, None))
+                        settled = 0
+                        out.append((int.from_bytes(part[:8], "little", signed=True), doc, at, 1, part))
+                    if settled:
+                        out.append((span["mark"], doc, start + n - settled, settled, None))
             if out:
                 kinds = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=["mark", "doc_id", "start", "n", "part"])
@@ -105,6 +143,32 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(cut, f"mark long, {_PLACES}, part binary")
 
 
+def _search(stretches: list[tuple[int, list[tuple], str]], length: int) -> list[tuple]:
+    """Runs of windows in spelled stretches (document, places, letters) that a smaller document also has."""
+    first: dict[str, int] = {}
+    recurs: set[str] = set()
+    for doc, _, spelled in stretches:
+        for i in range(len(spelled) - length + 1):
+            window = spelled[i : i + length]
+            known = first.setdefault(window, doc)
+            if known != doc:
+                recurs.add(window)
+                first[window] = min(known, doc)
+    places: list[tuple] = []
+    if recurs:
+        automaton = ahocorasick.Automaton()
+        for window in recurs:
+            automaton.add_word(window, first[window])
+        automaton.make_automaton()
+        for doc, found, spelled in stretches:
+            at = np.array([end - length + 1 for end, least in automaton.iter(spelled) if least < doc], np.int64)
+            if len(at):
+                begin = np.flatnonzero(np.r_[True, np.diff(at) > 1])
+                runs = list(zip(at[begin].tolist(), np.diff(np.r_[begin, len(at)]).tolist()))
+                places += [(doc, start + i, n) for _, start, _ in found for i, n in runs]
+    return places
+
+
 def locate(table: pa.Table, length: int) -> pa.Table:
     """Runs of windows in one shard's stretches whose words also start under a smaller id.
 
@@ -122,8 +186,6 @@ def locate(table: pa.Table, length: int) -> pa.Table:
 
     letters: dict[bytes, str] = {}
     open_: list[tuple[int, list[tuple], str]] = []
-    first: dict[str, int] = {}
-    recurs: set[str] = set()
     for parts in by_mark.values():
         for part, found in parts.items():
             least = min(found)[0]
@@ -132,42 +194,33 @@ def locate(table: pa.Table, length: int) -> pa.Table:
                 # Code points from 57344 on leave out the surrogates.
                 spelled = "".join([letters.setdefault(w, chr(len(letters) + 57344)) for w in part.split(b" ")])
                 open_.append((least, [place for place in found if place[0] == least], spelled))
-                for i in range(len(spelled) - length + 1):
-                    window = spelled[i : i + length]
-                    known = first.setdefault(window, least)
-                    if known != least:
-                        recurs.add(window)
-                        first[window] = min(known, least)
-    if recurs:
-        automaton = ahocorasick.Automaton()
-        for window in recurs:
-            automaton.add_word(window, first[window])
-        automaton.make_automaton()
-        for doc, found, spelled in open_:
-            at = np.array([end - length + 1 for end, least in automaton.iter(spelled) if least < doc], np.int64)
-            if len(at):
-                begin = np.flatnonzero(np.r_[True, np.diff(at) > 1])
-                runs = list(zip(at[begin].tolist(), np.diff(np.r_[begin, len(at)]).tolist()))
-                places += [(doc, start + i, n) for _, start, _ in found for i, n in runs]
+        if len(letters) > LETTERS:
+            places += _search(open_, length)
+            letters, open_ = {}, []
+    places += _search(open_, length)
     columns = list(zip(*places)) or [(), (), ()]
     return pa.table([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int32(), pa.int32()))], names=["doc_id", "start", "n"])
 
 
-def repeated_windows(docs: DataFrame, length: int = LENGTH, phrase: int = PHRASE) -> DataFrame:
-    """(doc_id, start, n): runs of n windows, from word ``start`` on, that repeat a document with a smaller id.
-
-    ``docs`` has doc_id, never null, and text.
-    """
+def dealt_stretches(docs: DataFrame, length: int = LENGTH, phrase: int = PHRASE, crowd: int = CROWD) -> DataFrame:
+    """(shard, mark, doc_id, start, n, part): the stretches of text that may recur; equal windows share a shard and a mark."""
     shards = groups_for(text_bytes(docs), SHARD_BYTES)
     marks = _find_marks(docs, length, phrase)
     of = Window.partitionBy("meets")
     recurring = marks.withColumns({"least": F.min("doc_id").over(of), "most": F.max("doc_id").over(of)}).where("mark is not null or least < most")
     run = F.struct(F.coalesce("mark", "meets").alias("mark"), "start", "n")
     spans = recurring.groupBy("doc_id").agg(F.collect_list(run).alias("spans"))
-    stretches = _stretches(docs.join(spans, "doc_id"), length)
+    stretches = _stretches(docs.join(spans, "doc_id"), length, _crowded(docs, length, phrase, crowd))
     key = F.when(F.col("part").isNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("mark"))
-    sharded = stretches.select(F.pmod(key, F.lit(shards)).cast("int").alias("shard"), "*")
-    return sharded.groupBy("shard").applyInArrow(lambda table: locate(table, length), _PLACES)
+    return stretches.select(F.pmod(key, F.lit(shards)).cast("int").alias("shard"), "*")
+
+
+def repeated_windows(docs: DataFrame, length: int = LENGTH, phrase: int = PHRASE, crowd: int = CROWD) -> DataFrame:
+    """(doc_id, start, n): runs of n windows, from word ``start`` on, that repeat a document with a smaller id.
+
+    ``docs`` has doc_id, never null, and text.
+    """
+    return dealt_stretches(docs, length, phrase, crowd).groupBy("shard").applyInArrow(lambda table: locate(table, length), _PLACES)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
