@@ -83,28 +83,24 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, in
     slots, opened = [], 0
     for length in sorted(counts, reverse=True):
         rank, left = 0, counts[length]
-        for free in sorted(r for r in room if r >= length):
-            source = free
-            while left and room[free]:
-                first, n = room[free].pop()
-                now = min(n, left)
+        for free in [*sorted(r for r in room if r >= length), capacity]:
+            # A sequence that has taken a piece is the tightest fit for the next one, until none fits.
+            each = free // length
+            while left and (room[free] or free == capacity):
+                wanted, filled = max(1, left // each), min(each, left)
+                if free == capacity:
+                    first, n = opened, wanted
+                    opened += n
+                else:
+                    first, n = room[free].pop()
+                now = min(n, wanted)
                 if now < n:
                     room[free].append((first + now, n - now))
-                source = free
-                offset = capacity - source
-                slots.append((length, rank, now, first, offset))
-                room[free - length].append((first, now))
-                rank, left = rank + now, left - now
-        each = capacity // length
-        while left:
-            n = max(1, left // each)
-            filled = min(each, left)
-            for i in range(filled):
-                slots.append((length, rank, n, opened, i * length))
-                rank += n
-            left -= n * filled
-            room[capacity - filled * length].append((opened, n))
-            opened += n
+                for i in range(filled):
+                    slots.append((length, rank, now, first, capacity - free + i * length))
+                    rank += now
+                left -= now * filled
+                room[free - filled * length].append((first, now))
     return slots
 
 
