@@ -8,7 +8,21 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hunian.llm import language, mixing, neighbours, packing, passages, quality, simhash, token_counts, toxicity, urls
+from hunian.llm import (
+    centroids,
+    filter_audit,
+    jaccard,
+    language,
+    mixing,
+    neighbours,
+    packing,
+    passages,
+    quality,
+    simhash,
+    token_counts,
+    toxicity,
+    urls,
+)
 from hunian.llm.texts import fold
 from hunian.session import fresh_location
 from hunian.sources.tables import read_table
@@ -87,3 +101,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document the mix of sources takes."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents")).drop("source")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every vector of the table, and how tight the clusters are."""
+    return centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes per source, in every order they may run in."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document whose word shingles nearly equal those of others."""
+    return jaccard.similar_documents(read_table(spark, data_dir, "documents"))
