@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hunian.llm.components import connected_components
@@ -33,6 +33,8 @@ PER_TASK = 4_000
 MAX_SENT = 1_000_000
 #: A part with fewer shingles than this is weak: unrelated documents may well share it.
 WEAK = 4
+#: What a meeting is: a document in a block, the group it belongs to already, and whether it asks for links, is asked, or both.
+MEETING = ["block", "class_id", "joined", "asks", "meets"]
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -98,26 +100,35 @@ class Bands:
         return np.concatenate(found)
 
 
-def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """One bitmap of hashed shingles per set, with more bits than most sets have shingles."""
-    bits = 1 << min(16, max(8, int(max(map(len, sets))).bit_length()))
-    maps = np.zeros((len(sets), bits // 8), np.uint8)
-    for row, hashes in zip(maps, sets):
-        marked = np.zeros(bits, bool)
-        marked[(hashes % np.uint64(bits)).astype(np.int64)] = True
-        row[:] = np.packbits(marked)
-    return maps.view(np.uint64)
+def bitmap(hashes: np.ndarray) -> np.ndarray:
+    """Signature of a set: the bits that its shingles hash to, mostly several times as many bits as shingles."""
+    bits = 1 << min(18, max(6, (4 * len(hashes)).bit_length()))
+    marked = np.zeros(bits, bool)
+    marked[(hashes & np.uint64(bits - 1)).astype(np.int64)] = True
+    return np.packbits(marked).view(np.uint64)
+
+
+def _matrix(bitmaps: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps as rows of the shortest one's length; longer ones are folded."""
+    width = min(map(len, bitmaps))
+    return np.array([np.bitwise_or.reduce(m.reshape(-1, width)) for m in bitmaps])
+
+
+def _near(i: int, others: np.ndarray, sizes: np.ndarray, maps: np.ndarray, percent: int) -> np.ndarray:
+    """Those of the other sets that may link with set i.
+
+    Each bit set in one bitmap only stands for at least one shingle that the other set lacks, which bounds the overlap.
+    """
+    differ = (sizes[others] + sizes[i]) * (100 - percent) // (100 + percent)
+    return others[np.bitwise_count(maps[others] ^ maps[i]).sum(1) <= differ]
 
 
 def block_links(sets: list[np.ndarray], group: np.ndarray, asks: np.ndarray, meets: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links (i, j) that connect all linked pairs of an asking and a meeting set; ``group`` tells what is connected already."""
-    sizes, maps, group = np.array([len(s) for s in sets]), _bitmaps(sets), group.copy()
+    sizes, maps, group = np.array([len(s) for s in sets]), _matrix([bitmap(s) for s in sets]), group.copy()
     links = []
     for i in np.flatnonzero(asks):
-        near = np.flatnonzero(meets & (group != group[i]))
-        differ = (sizes[near] + sizes[i]) * (100 - percent) // (100 + percent)
-        # Each bit set in one bitmap only stands for at least one shingle that the other set lacks.
-        near = near[np.bitwise_count(maps[near] ^ maps[i]).sum(1) <= differ]
+        near = _near(i, np.flatnonzero(meets & (group != group[i])), sizes, maps, percent)
         if len(near):
             other = np.concatenate([sets[j] for j in near])
             at = np.minimum(np.searchsorted(sets[i], other), sizes[i] - 1)
@@ -128,27 +139,61 @@ def block_links(sets: list[np.ndarray], group: np.ndarray, asks: np.ndarray, mee
     return links
 
 
+def _by_block(table: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each block's rows, with their ids, groups and roles."""
+    table = table.sort_by([("block", "ascending"), ("class_id", "ascending")])
+    block = table.column("block").to_numpy()
+    edges = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True])
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        part = table.slice(lo, hi - lo)
+        yield part, *(part.column(c).to_numpy() for c in ("class_id", "joined", "asks", "meets"))
+
+
+def _shard(count: int) -> Column:
+    return F.pmod(F.xxhash64("block"), F.lit(groups_for(count, PER_TASK))).alias("shard")
+
+
+def _promising(meetings: DataFrame, sets: DataFrame, count: int, percent: int) -> DataFrame:
+    """The meetings left once bitmaps rule out links, so that whole sets travel for these only; equal blocks are kept once."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        kept = [table.select(MEETING).slice(0, 0)]
+        for part, _, group, asks, meets in _by_block(table):
+            sizes, maps = part.column("size").to_numpy(), _matrix([np.frombuffer(m.as_py(), np.uint64) for m in part.column("bitmap")])
+            asking, met = np.zeros(len(part), bool), np.zeros(len(part), bool)
+            for i in np.flatnonzero(asks):
+                near = _near(i, np.flatnonzero(meets & (group != group[i])), sizes, maps, percent)
+                asking[i] = len(near) > 0
+                met[near] = True
+            part = part.select(MEETING[:3]).append_column("asks", pa.array(asking)).append_column("meets", pa.array(met))
+            kept.append(part.filter(pa.array(asking | met)))
+        return pa.concat_tables(kept)
+
+    signed = meetings.join(sets.select("class_id", "size", "bitmap"), "class_id")
+    left = stored(signed.groupBy(_shard(count)).applyInArrow(compare, "block long, class_id long, joined long, asks boolean, meets boolean"))
+    same = [F.count("*").alias("n"), F.min("class_id").alias("least"), F.max("class_id").alias("most"), F.bit_xor(F.xxhash64("class_id", "asks", "meets")).alias("mix")]
+    blocks = left.groupBy("block").agg(*same).groupBy("n", "least", "most", "mix").agg(F.min("block").alias("block"))
+    return left.join(blocks.select("block"), "block")
+
+
 def _compared(meetings: DataFrame, sets: DataFrame, count: int, percent: int) -> DataFrame:
-    """(a, b): links found in ``meetings`` (block, class_id, joined, asks, meets), which name the sets that meet in a block."""
+    """(a, b): links found in ``meetings``, which name the sets that meet in a block."""
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("block", "ascending"), ("class_id", "ascending")])
-        block, ids, joined, asks, meets = (table.column(c).to_numpy() for c in ("block", "class_id", "joined", "asks", "meets"))
-        sets = [np.frombuffer(s.as_py(), np.uint64) for s in table.column("hashes")]
-        edges, found = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True]), []
-        for lo, hi in zip(edges[:-1], edges[1:]):
-            found += [(ids[lo + i], ids[lo + j]) for i, j in block_links(sets[lo:hi], joined[lo:hi], asks[lo:hi], meets[lo:hi], percent)]
+        found = []
+        for part, ids, group, asks, meets in _by_block(table):
+            hashes = [np.frombuffer(s.as_py(), np.uint64) for s in part.column("hashes")]
+            found += [(ids[i], ids[j]) for i, j in block_links(hashes, group, asks, meets, percent)]
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    shard = F.pmod(F.xxhash64("block"), F.lit(groups_for(count, PER_TASK))).alias("shard")
-    return meetings.join(sets, "class_id").groupBy(shard).applyInArrow(compare, "a long, b long")
+    return meetings.join(sets.select("class_id", "hashes"), "class_id").groupBy(_shard(count)).applyInArrow(compare, "a long, b long")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
     """(key, class_id, n): the members of every tile with several; of tiles with the same members, one."""
     crowded = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(members.join(crowded, "key"))
+    shared = stored(members.join(crowded, "key").distinct())
     same = ["n", F.min("class_id").alias("least"), F.max("class_id").alias("most"), F.bit_xor(F.xxhash64("class_id")).alias("mix")]
     tiles = shared.groupBy("key", "n").agg(*same[1:]).groupBy("n", "least", "most", "mix").agg(F.min("key").alias("key"))
     return stored(shared.join(tiles.select("key"), "key"))
@@ -182,18 +227,21 @@ def _later_meetings(tiles: DataFrame, joined: DataFrame) -> DataFrame:
 
 
 def _sets_of(docs: DataFrame, tiles: DataFrame, shingle: int) -> DataFrame:
-    """(class_id, hashes) of the tiles' members, computed from their texts."""
+    """(class_id, size, bitmap, hashes) of the tiles' members, computed from their texts."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known = _WordHashes()
-            sets = [shingle_set(t.as_py(), shingle, known).tobytes() for t in batch.column("text")]
-            yield pa.record_batch({"class_id": batch.column("class_id"), "hashes": pa.array(sets, pa.binary())})
+            sets = [shingle_set(t.as_py(), shingle, known) for t in batch.column("text")]
+            yield pa.record_batch({
+                "class_id": batch.column("class_id"), "size": pa.array([len(s) for s in sets], pa.int64()),
+                "bitmap": pa.array([bitmap(s).tobytes() for s in sets], pa.binary()), "hashes": pa.array([s.tobytes() for s in sets], pa.binary()),
+            })
 
     wanted = stored(tiles.select("class_id").distinct())
     wanted = F.broadcast(wanted) if wanted.count() <= MAX_SENT else wanted
     texts = docs.select(F.col("doc_id").cast("long").alias("class_id"), F.col("text").cast("binary")).join(wanted, "class_id")
-    return stored(texts.mapInArrow(compute, "class_id long, hashes binary").where(F.length("hashes") > 0))
+    return stored(texts.mapInArrow(compute, "class_id long, size long, bitmap binary, hashes binary").where("size > 0"))
 
 
 def similar_documents(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataFrame:
@@ -229,12 +277,13 @@ def similar_documents(docs: DataFrame, shingle: int = 3, percent: int = 90) -> D
     classes = described.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     first = classes.select(F.col("class_id").alias("doc_id"), "digest")
     members = described.select("doc_id", "digest", "keys").join(first, ["doc_id", "digest"], "left_semi")
-    tiles = _tiles(members.select(F.explode("keys").alias("key"), F.col("doc_id").alias("class_id")).distinct())
+    tiles = _tiles(members.select(F.explode("keys").alias("key"), F.col("doc_id").alias("class_id")))
 
     sets = _sets_of(docs, tiles, shingle)
     count = tiles.count()
     links = stored(_compared(_first_meetings(tiles), sets, count, percent))
-    later = _compared(_later_meetings(tiles, connected_components(links)), sets, count, percent)
+    later = _promising(_later_meetings(tiles, connected_components(links)), sets, count, percent)
+    later = _compared(later, sets, count, percent)
     joined = connected_components(stored(links.union(later)))
 
     named = classes.join(joined.withColumnRenamed("node", "class_id"), "class_id", "left").select("digest", F.coalesce("root", "class_id").alias("component_id"))
