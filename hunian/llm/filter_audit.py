@@ -9,6 +9,8 @@ in compressed form: where each row starts, and the codes and counts of its words
 from __future__ import annotations
 
 import itertools
+import string
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -17,13 +19,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from hunian.llm.texts import stored
 from hunian.session import fresh_location
 
 #: Bytes of text per shard; a longer text has a shard of its own.
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 18_000_000
+#: Bits of a code for the word's number in its shard, and of a shard's number for its place in the task.
+TERM_BITS, SHARD_BITS = 27, 13
 ORDERS = ["".join(p) for p in itertools.permutations("ABCDE")]
 
 
@@ -40,49 +43,69 @@ def _shards(texts: pa.Array) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def _compressed(texts: pa.Array) -> tuple[list[int], list[int], list[int], list[bytes]]:
+def _compressed(texts: list[bytes]) -> tuple[array, array, array, list[bytes]]:
     """Row starts, word numbers, counts, and the words in the order of their numbers."""
     number = defaultdict(itertools.count().__next__)
-    starts, terms, counts = [0], [], []
+    starts, terms, counts = array("i", [0]), array("i"), array("i")
     for text in texts:
-        found = Counter((text.as_py() or b"").split())
+        found = Counter(text.split())
         terms.extend(map(number.__getitem__, found))
         counts.extend(found.values())
         starts.append(len(terms))
     return starts, terms, counts, list(number)
 
 
-def term_matrix(docs: DataFrame, text: str = "text") -> tuple[DataFrame, DataFrame]:
+def term_matrix(docs: DataFrame, text: str = "text", characters: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(shards, vocabulary): the document-term matrix of a column of texts.
 
     ``vocabulary`` has each distinct word, as bytes, with its ``code``.  A row of ``shards`` holds some documents:
     ``starts``, ``codes`` and ``counts`` are their part of the matrix, and each other column of ``docs`` is an array
-    with one value per document.  A null or empty text is an empty row of the matrix.
+    with one value per document, as is, per entry of ``characters``, how many of these ASCII characters a text has.
+    A null or empty text is an empty row of the matrix.
     """
-    spark = docs.sparkSession
+    spark, sets = docs.sparkSession, {name: found.encode() for name, found in (characters or {}).items()}
     others = [c for c in docs.columns if c != text]
-    arrays = StructType([StructField(c, ArrayType(docs.schema[c].dataType)) for c in others])
-    schema = StructType([*arrays, *StructType.fromDDL("shard_ long, starts_ array<int>, terms_ array<int>, counts_ array<int>, words_ array<binary>")])
+    carried = [StructField(c, ArrayType(docs.schema[c].dataType)) for c in others] + [StructField(c, ArrayType(LongType())) for c in sets]
+    schema = StructType([*carried, *StructType.fromDDL("shard_ long, starts_ array<int>, terms_ array<int>, counts_ array<int>, words_ array<binary>")])
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = itertools.count(TaskContext.get().partitionId() << 32)
+        shard = itertools.count(TaskContext.get().partitionId() << SHARD_BITS)
         for batch in batches:
             for start, end in _shards(batch.column("text_")):
                 part = batch.slice(start, end - start)
-                starts, terms, counts, words = _compressed(part.column("text_"))
+                texts = [t.as_py() or b"" for t in part.column("text_")]
+                starts, terms, counts, words = _compressed(texts)
                 columns = [pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part.column(c)) for c in others]
-                columns += [pa.array([next(shard)], pa.int64())] + [pa.array([v], pa.list_(pa.int32())) for v in (starts, terms, counts)]
+                columns += [pa.array([[len(t) - len(t.translate(None, found)) for t in texts]], pa.list_(pa.int64())) for found in sets.values()]
+                columns += [pa.array([next(shard)], pa.int64())] + [pa.array([np.asarray(v)], pa.list_(pa.int32())) for v in (starts, terms, counts)]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array([words], pa.list_(pa.binary()))], names=schema.names)
 
     path = fresh_location(spark, "term-matrix")
-    docs.select(*others, F.col(text).cast("binary").alias("text_")).mapInArrow(compress, schema).write.parquet(path)
+    shards = docs.select(*others, F.col(text).cast("binary").alias("text_")).mapInArrow(compress, schema)
+    shards.write.option("compression", "zstd").parquet(path)
     shards = spark.read.parquet(path)
     words = shards.select("shard_", F.posexplode("words_").alias("term", "word"))
-    vocabulary = stored(words.select("word").distinct().withColumn("code", F.monotonically_increasing_id()))
-    coded = words.join(vocabulary, "word").groupBy("shard_").agg(F.array_sort(F.collect_list(F.struct("term", "code"))).alias("own_"))
-    coded = shards.drop("words_").join(coded, "shard_", "left")
-    codes = F.transform("terms_", lambda t: F.get(F.col("own_.code"), t))
-    return coded.select(*others, F.col("starts_").alias("starts"), codes.alias("codes"), F.col("counts_").alias("counts")), vocabulary
+    # A word's code is its place in the first shard that lists it.
+    place = F.shiftleft("shard_", TERM_BITS) + F.col("term")
+    coded = words.select("shard_", "term", "word", F.min(place).over(Window.partitionBy("word")).alias("code"))
+    own = coded.groupBy("shard_").agg(F.collect_list("term").alias("own_"), F.collect_list("code").alias("codes_"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1)
+                terms, own, given = (row.column(c)[0].values for c in ("terms_", "own_", "codes_"))
+                codes = np.zeros(len(terms), np.int64)
+                if len(terms):
+                    code = np.empty(len(own), np.int64)
+                    code[own.to_numpy()] = given.to_numpy()
+                    codes = code[terms.to_numpy()]
+                yield pa.RecordBatch.from_arrays(
+                    [*(row.column(f.name) for f in carried), row.column("starts_"), pa.array([codes], pa.list_(pa.int64())), row.column("counts_")], names=matrix.names)
+
+    matrix = StructType([*carried, *StructType.fromDDL("starts array<int>, codes array<long>, counts array<int>")])
+    shards = shards.drop("words_").join(own, "shard_", "left").mapInArrow(encode, matrix)
+    return shards, coded.select("word", "code").distinct()
 
 
 def row_totals(shards: DataFrame) -> DataFrame:
@@ -95,8 +118,9 @@ def row_totals(shards: DataFrame) -> DataFrame:
             for i in range(len(batch)):
                 starts, counts = (batch.column(c)[i].values.to_numpy() for c in ("starts", "counts"))
                 upto = np.r_[0, np.cumsum(counts, dtype=np.int64)]
+                filled = np.r_[0, np.cumsum(counts > 0)]
                 columns = [batch.column(f.name)[i].values for f in others]
-                totals = upto[starts[1:]] - upto[starts[:-1]], np.diff(starts).astype(np.int64)
+                totals = upto[starts[1:]] - upto[starts[:-1]], filled[starts[1:]] - filled[starts[:-1]]
                 yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, totals)], names=schema.names)
 
     return shards.mapInArrow(total, schema)
@@ -112,17 +136,17 @@ def failed_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("part"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"),
         F.sha2(text, 256).alias("digest"),
-        F.when(100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 2 * F.length(text).cast("long"), "C").otherwise("").alias("capitals"),
-        F.when(text.rlike("[#$%&*|]"), "D").otherwise("").alias("symbols"),
-        text.alias("text"))
-    rows = row_totals(term_matrix(marked)[0])
+        F.length(text).cast("long").alias("length"), text.alias("text"))
+    rows = row_totals(term_matrix(marked, characters={"capitals": string.ascii_uppercase, "symbols": "#$%&*|"})[0])
     short = F.when(F.col("n_words") < 200, "A").otherwise("")
     repetitive = F.when(100 * F.col("n_distinct") < 50 * F.col("n_words"), "B").otherwise("")
+    shouting = F.when(100 * F.col("capitals") > 2 * F.col("length"), "C").otherwise("")
+    symbols = F.when(F.col("symbols") > 0, "D").otherwise("")
     known = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.coalesce(F.max("quality") == 1, F.lit(False)).alias("good"), F.coalesce(F.max("toxic") == 1, F.lit(False)).alias("toxic"))
     kinds = ["part", "fails", "good", "toxic"]
     # Copies are counted together before they meet, so a text that many documents share stays small.
-    alike = rows.withColumn("fails", F.concat(short, repetitive, "capitals", "symbols")).join(known, "doc_id", "left").groupBy(
+    alike = rows.withColumn("fails", F.concat(short, repetitive, shouting, symbols)).join(known, "doc_id", "left").groupBy(
         "digest", "part", "fails", F.coalesce("good", F.lit(False)).alias("good"), F.coalesce("toxic", F.lit(False)).alias("toxic")
     ).agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
     nth = F.row_number().over(Window.partitionBy("digest").orderBy("first", *kinds))
