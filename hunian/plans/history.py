@@ -139,10 +139,12 @@ def market_supply_monthly(landing: DataFrame, raw: DataFrame) -> DataFrame:
     one row per advert and month, only first and last months are counted; what
     is on the market follows from their running totals over each district's months.
     """
-    rows = source_rows(landing, raw).where("id_iklan is not null")
-    adverts = rows.groupBy("id_iklan").agg(
-        F.trunc(F.min("_at"), "month").alias("first"), F.trunc(F.max("_at"), "month").alias("last"),
-        F.max_by(F.struct("alamat"), "_order").alias("_now")).where("first is not null")
+    # A replayed row is no sighting, but may still be the advert's last word on its address.
+    seen = source_rows(drop_replayed_rows(landing), raw).where("id_iklan is not null").groupBy("id_iklan").agg(
+        F.trunc(F.min("_at"), "month").alias("first"), F.trunc(F.max("_at"), "month").alias("last"))
+    now = source_rows(landing, raw).where("id_iklan is not null").groupBy("id_iklan").agg(
+        F.max_by(F.struct("alamat"), "_order").alias("_now"))
+    adverts = seen.join(now, "id_iklan").where("first is not null")
     placed = adverts.select("first", "last", city("_now.alamat").alias("kota"), district("_now.alamat").alias("kecamatan"))
     place = ["kota", "kecamatan"]
     ends = placed.groupBy("first", "last", *place).agg(F.count("*").alias("n"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hunian.config import DASHBOARD_COLUMNS, DASHBOARD_PUBLISHED_NAMES, DEFAULT_RULES, LANDING_COLUMNS
-from hunian.plans import crawl, history, listings, manifest, monitoring, reports
+from hunian.plans import appraisal, crawl, history, listings, manifest, monitoring, reports
 from hunian.plans import deliveries as delivered
 from hunian.session import fresh_location, table_location
 from hunian.sources import csv as csv_io
@@ -442,6 +442,12 @@ def landed_vs_raw_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.landed_vs_raw_price_drift(_eligible(spark, data_dir), fresh)
 
 
+def appraise_new_houses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly crawled houses priced against the most similar landed ones of their district."""
+    fresh = listings.eligible_listings(_fresh_as_landing(spark, data_dir))
+    return appraisal.appraise_houses(_eligible(spark, data_dir), fresh)
+
+
 # ------------------------------------------------------------- manifest
 
 def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

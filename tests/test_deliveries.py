@@ -109,7 +109,7 @@ def test_feature_drift(spark):
 def test_market_supply(spark, odd):
     lan, rw = landing(spark, odd), raw(spark, odd)
     seen = defaultdict(list)
-    for r in history.source_rows(lan, rw).where("id_iklan is not null").select("id_iklan", "_at").collect():
+    for r in history.source_rows(history.drop_replayed_rows(lan), rw).where("id_iklan is not null").select("id_iklan", "_at").collect():
         seen[r.id_iklan].append(r._at.year * 12 + r._at.month - 1)
     want = defaultdict(lambda: [0, 0, 0])
     for r in history.upsert_current_listings(lan, rw).select("id_iklan", "alamat").collect():

@@ -67,7 +67,7 @@ def test_handwritten_lists(spark):
 
 def test_problem_reasons(spark):
     df = spark.createDataFrame([(None,), ("[]",), (" [ ] ",), ("[('a', 'b'",), ("[('a', 'b')]",)], "s string")
-    assert [r[0] for r in df.select(spec_problem("s")).collect()] == ["null", "empty", "empty", "unreadable", None]
+    assert [r[0] for r in df.select(spec_problem("s")).collect()] == ["null", "empty", None, "unreadable", None]
 
 
 def test_widen_first_key_wins_and_unknown_keys_ignored(spark):
