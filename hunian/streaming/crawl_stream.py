@@ -5,21 +5,19 @@ micro-batch.  Progress lives in a checkpoint folder under the shared
 checkpoint directory, so a stopped job resumes where it left off.
 
 * Landing (:func:`incremental_ingest`, :func:`stream_quarantine`) merges each
-  micro-batch into a table partitioned by crawl file: the affected files'
-  landed lines are unioned with the new ones, de-duplicated by
-  ``(batch_id, line_no)`` and written back over just those partitions.  A
-  re-delivered file, or a micro-batch replayed after a crash, therefore adds
-  nothing, and no line is lost.
+  micro-batch with what its crawl files have landed before, one row per
+  ``(batch_id, line_no)``, and commits those files anew; readers take each file's
+  newest version.  A re-delivered file, or a micro-batch replayed after a stop,
+  therefore adds nothing, and no line is lost.
 * Counts and first sightings (:func:`stream_district_counts`,
-  :func:`stream_new_adverts`) use Spark's stateful de-duplication and
-  aggregation; the state store is checkpointed with the progress.
+  :func:`stream_new_adverts`) drop repeated lines by one small map of line
+  marks per crawl file, and add up what each micro-batch brought.
 * Price-drop alerts (:func:`stream_price_drops`) keep each advert's last
   known price in ``applyInPandasWithState``, seeded from the landing table.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -33,6 +31,9 @@ from hunian.functions.parsing import parse_price
 from hunian.functions.specs import spec_problem
 from hunian.operators.reshape import drop_repeated_headers
 from hunian.plans.crawl import LINE_KEY, widen_listings
+from hunian.streaming.progress import first_sightings, read_batches, write_batch
+
+LANDED_SCHEMA = "batch_id string, line_no bigint, fetched_at timestamp_ntz, " + ", ".join(f"{c} string" for c in LISTING_COLUMNS)
 
 RAW_SCHEMA = StructType([
     StructField("batch_id", StringType()),
@@ -53,32 +54,24 @@ def read_crawl_files(spark: SparkSession, source: str, files_per_batch: int = 8)
             .parquet(source))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
+def landed_files(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of a table that :func:`merge_by_file` writes: each crawl file as last committed."""
+    rows = read_batches(spark, table, schema, before)
+    newest = rows.groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
+    return rows.join(newest, ["batch_id", "epoch"]).drop("epoch")
 
-def merge_by_file(rows: DataFrame, table: str, staging_root: str) -> None:
-    """Merge rows into a table partitioned by ``batch_id``, keeping one row per line.
 
-    Only the partitions of files present in ``rows`` are rewritten; the merged
-    rows are staged first because a partition cannot be overwritten while it
-    is being read.
-    """
-    spark = rows.sparkSession
+def merge_by_file(rows: DataFrame, table: str, epoch: int) -> None:
+    """Commit the crawl files of ``rows`` anew, with the lines they landed before; one row per line."""
     files = [r[0] for r in rows.select("batch_id").distinct().collect()]
-    if not files:
-        return
-    merged = rows
-    if _exists(spark, table):
-        landed = spark.read.parquet(table).filter(F.col("batch_id").isin(files))
-        merged = rows.unionByName(landed.select(*rows.columns))
-    merged = merged.dropDuplicates(list(LINE_KEY))
-    stage = f"{staging_root}/{uuid.uuid4().hex}"
-    merged.write.parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(table))
+    if files:
+        landed = landed_files(rows.sparkSession, table, _ddl(rows), before=epoch).filter(F.col("batch_id").isin(files))
+        merged = rows.unionByName(landed).dropDuplicates(list(LINE_KEY))
+        write_batch(merged.repartitionByRange(*LINE_KEY).sortWithinPartitions(*LINE_KEY), table, epoch)
+
+
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
 
 
 def _widened_with_fetch(lines: DataFrame) -> DataFrame:
@@ -99,69 +92,65 @@ def incremental_ingest(spark: SparkSession, source: str, landed: str, checkpoint
     Header lines are dropped; every other distinct line lands with its fetch
     time, late lines included.
     """
-    staging = checkpoint + "/staging"
-
     def land(batch: DataFrame, epoch: int) -> None:
         rows = _widened_with_fetch(drop_repeated_headers(batch)).persist()
-        merge_by_file(rows, landed, staging)
+        merge_by_file(rows, landed, epoch)
         rows.unpersist()
 
     _run(read_crawl_files(spark, source, files_per_batch).writeStream.foreachBatch(land), checkpoint)
-    return spark.read.parquet(landed).select(*LINE_KEY, "fetched_at", *LISTING_COLUMNS)
+    return landed_files(spark, landed, LANDED_SCHEMA)
 
 
 def stream_quarantine(spark: SparkSession, source: str, landed: str, quarantine: str, checkpoint: str,
                       files_per_batch: int = 8) -> DataFrame:
     """Route lines with unusable lists to a side table and land the rest; returns the side table."""
-    staging = checkpoint + "/staging"
-
     def route(batch: DataFrame, epoch: int) -> None:
         lines = drop_repeated_headers(batch).withColumn("reason", spec_problem("spesifikasi")).persist()
         bad = lines.filter(F.col("reason").isNotNull()).select(
             *LINE_KEY, "reason", F.col("spesifikasi").alias("raw_value"))
-        merge_by_file(bad, quarantine, staging)
-        merge_by_file(_widened_with_fetch(lines.filter(F.col("reason").isNull()).drop("reason")), landed, staging)
+        merge_by_file(bad, quarantine, epoch)
+        merge_by_file(_widened_with_fetch(lines.filter(F.col("reason").isNull()).drop("reason")), landed, epoch)
         lines.unpersist()
 
     _run(read_crawl_files(spark, source, files_per_batch).writeStream.foreachBatch(route), checkpoint)
-    if not _exists(spark, quarantine):
-        return spark.createDataFrame([], "batch_id string, line_no bigint, reason string, raw_value string")
-    return spark.read.parquet(quarantine).select(*LINE_KEY, "reason", "raw_value")
-
-
-def _overwrite_sink(table: str):
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-    return write
+    return landed_files(spark, quarantine, "batch_id string, line_no bigint, reason string, raw_value string")
 
 
 def stream_district_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
                            files_per_batch: int = 8) -> DataFrame:
     """Running count of distinct crawl lines per district and UTC fetch day."""
-    lines = drop_repeated_headers(read_crawl_files(spark, source, files_per_batch)).filter(
-        F.col("alamat").isNotNull()).dropDuplicates(list(LINE_KEY))
-    counts = lines.groupBy(F.get(F.split("alamat", ","), 0).alias("kecamatan"),
-                           F.to_date("fetched_at").alias("fetch_day")).agg(F.count(F.lit(1)).alias("n_lines"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(table)), checkpoint)
-    return spark.read.parquet(table)
+    lines = drop_repeated_headers(read_crawl_files(spark, source, files_per_batch)).filter(F.col("alamat").isNotNull())
+    placed = first_sightings(lines.select(
+        *LINE_KEY, F.get(F.split("alamat", ","), 0).alias("kecamatan"), F.to_date("fetched_at").alias("fetch_day")))
+
+    def add(batch: DataFrame, epoch: int) -> None:
+        write_batch(batch.groupBy("kecamatan", "fetch_day").agg(F.count(F.lit(1)).alias("n_lines")), table, epoch)
+
+    _run(placed.writeStream.foreachBatch(add), checkpoint)
+    added = read_batches(spark, table, "kecamatan string, fetch_day date, n_lines bigint")
+    return added.groupBy("kecamatan", "fetch_day").agg(F.sum("n_lines").alias("n_lines"))
 
 
 def stream_new_adverts(spark: SparkSession, source: str, landing: DataFrame, table: str, checkpoint: str,
                        files_per_batch: int = 8) -> DataFrame:
     """Adverts never landed before: their first crawl line and how many lines they appear on."""
-    # The static side of a stream-static join is re-read every micro-batch; keep it for the run.
+    lines = widen_listings(read_crawl_files(spark, source, files_per_batch), extra=("fetched_at",))
+    ids = first_sightings(lines.select(*LINE_KEY, "fetched_at", "id_iklan").filter(F.col("id_iklan").isNotNull()))
+    # The landed ids are the same in every micro-batch; keep them for the run.
     known = landing.select("id_iklan").filter(F.col("id_iklan").isNotNull()).distinct().persist()
-    lines = drop_repeated_headers(read_crawl_files(spark, source, files_per_batch)).dropDuplicates(list(LINE_KEY))
-    ids = widen_listings(lines, extra=("fetched_at",)).select(*LINE_KEY, "fetched_at", "id_iklan").filter(
-        F.col("id_iklan").isNotNull())
-    new = ids.join(known, "id_iklan", "left_anti")
-    first = F.min(F.struct("batch_id", "line_no", "fetched_at"))
-    agg = new.groupBy("id_iklan").agg(first.alias("_first"), F.count(F.lit(1)).alias("n_lines"))
+
+    def add(batch: DataFrame, epoch: int) -> None:
+        new = batch.join(known, "id_iklan", "left_anti").groupBy("id_iklan").agg(
+            F.min(F.struct(*LINE_KEY, "fetched_at")).alias("first"), F.count(F.lit(1)).alias("n_lines"))
+        write_batch(new.select("id_iklan", "first.*", "n_lines"), table, epoch)
+
     try:
-        _run(agg.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(table)), checkpoint)
+        _run(ids.writeStream.foreachBatch(add), checkpoint)
     finally:
         known.unpersist()
-    return spark.read.parquet(table).select(
+    added = read_batches(spark, table, "id_iklan string, batch_id string, line_no bigint, fetched_at timestamp_ntz, n_lines bigint")
+    merged = added.groupBy("id_iklan").agg(F.min(F.struct(*LINE_KEY, "fetched_at")).alias("_first"), F.sum("n_lines").alias("n_lines"))
+    return merged.select(
         "id_iklan", F.col("_first.batch_id").alias("first_batch_id"), F.col("_first.line_no").alias("first_line_no"),
         F.col("_first.fetched_at").alias("first_fetched_at"), "n_lines")
 
@@ -209,15 +198,8 @@ def stream_price_drops(spark: SparkSession, source: str, landing: DataFrame, tab
     alerts = seeded.groupBy("id_iklan").applyInPandasWithState(
         _price_drop_alerts, ALERT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
-    def write_epoch(batch: DataFrame, epoch: int) -> None:
-        # A micro-batch replayed after a failure rewrites its own epoch, so no alert appears twice.
-        (batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(table))
-
     try:
-        _run(alerts.writeStream.outputMode("append").foreachBatch(write_epoch), checkpoint)
+        _run(alerts.writeStream.outputMode("append").foreachBatch(lambda batch, epoch: write_batch(batch, table, epoch)), checkpoint)
     finally:
         last_landed.unpersist()
-    if not _exists(spark, table):
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    return spark.read.parquet(table).select("batch_id", "line_no", "id_iklan", "old_price", "new_price")
+    return read_batches(spark, table, ALERT_SCHEMA).drop("epoch")

@@ -76,7 +76,7 @@ def test_stream_quarantine_matches_batch(spark, tmp_path):
     got = run_twice(spark, tmp_path, lambda src: crawl_stream.stream_quarantine(spark, src, landed, q, ckpt, 1))
     assert rows_of(got) == rows_of(crawl.quarantine_bad_specs(all_lines(spark)))
     assert sorted(r["reason"] for r in got.collect()) == ["empty", "null", "unreadable"]
-    assert spark.read.parquet(landed).count() == 7
+    assert crawl_stream.landed_files(spark, landed, crawl_stream.LANDED_SCHEMA).count() == 7
 
 
 def test_stream_district_counts(spark, tmp_path):
@@ -116,3 +116,39 @@ def test_stream_price_drops_matches_a_walk_in_crawl_order(spark, tmp_path):
         last[r["id_iklan"]] = r["p"]
     assert {tuple(r) for r in got.collect()} == want
     assert got.count() == len(want) == 3
+
+
+def test_stop_while_a_file_is_replaced_loses_nothing(spark, tmp_path):
+    """The first run stops after a micro-batch has written half of its files; the next one takes it up again."""
+    src, out, ckpt = (str(tmp_path / d) for d in ("src", "landed", "ckpt"))
+    write_file(spark, src, 0)
+    crawl_stream.incremental_ingest(spark, src, out, ckpt, 1)
+    write_file(spark, src, 2)
+    # Made up for the test: an uncommitted folder, as a stop in the middle of writing leaves it.
+    (tmp_path / "landed" / f"{1:012d}" / "v-0-stopped").mkdir(parents=True)
+    (tmp_path / "landed" / f"{1:012d}" / "v-0-stopped" / "part-0.parquet").write_bytes(b"half")
+    assert crawl_stream.landed_files(spark, out, crawl_stream.LANDED_SCHEMA).count() == 3
+    assert crawl_stream.incremental_ingest(spark, src, out, ckpt, 1).count() == 3
+
+
+def test_micro_batch_that_runs_again_counts_once(spark, tmp_path):
+    src, out, ckpt = (str(tmp_path / d) for d in ("src", "counts", "ckpt"))
+    for n in range(3):
+        write_file(spark, src, n)
+    want = rows_of(crawl_stream.stream_district_counts(spark, src, out, ckpt, 1))
+    # The last micro-batch did its work, but stopped before that was recorded.
+    last = max(tmp_path.glob("ckpt/commits/[0-9]*"), key=lambda p: int(p.name))
+    last.unlink()
+    (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+    assert rows_of(crawl_stream.stream_district_counts(spark, src, out, ckpt, 1)) == want
+
+
+def test_marks_of_lines_beyond_one_entry(spark, tmp_path):
+    src, out, ckpt = (str(tmp_path / d) for d in ("src", "counts", "ckpt"))
+    lines = spark.range(0, 150_000, 7).selectExpr(
+        "'b1' as batch_id", "id as line_no", "timestamp_ntz'2024-05-01 00:00:00' as fetched_at", "'x' as harga",
+        "'A, Tangerang' as alamat", "cast(null as string) as fasilitas", "'[]' as spesifikasi")
+    for copy in range(2):
+        lines.where(f"line_no % 2 = 0 or {copy} = 1").write.parquet(f"{src}/{copy}")
+    found = crawl_stream.stream_district_counts(spark, src, out, ckpt, 1).collect()
+    assert [r.n_lines for r in found] == [lines.count()]
