@@ -14,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hunian.config import LANDING_COLUMNS, LISTING_COLUMNS
+from hunian.config import DEFAULT_RULES, LANDING_COLUMNS, LISTING_COLUMNS, ListingRules
 from hunian.functions.parsing import parse_price
-from hunian.functions.text import city, district
+from hunian.functions.text import city, district, in_city
 from hunian.operators.cleaning import patch_nulls
 from hunian.operators.dedupe import first_per_key, last_per_key
-from hunian.operators.sequences import differs_from_previous, sequence_context
-from hunian.plans.crawl import widen_listings
+from hunian.operators.rolling import rolling_median
+from hunian.operators.sequences import differs_from_previous, fill_forward, sequence_context
+from hunian.plans.crawl import distinct_lines, widen_listings
 from hunian.plans.listings import dedupe_first_listing
 
 
@@ -167,3 +168,28 @@ def patch_listing_gaps(landing: DataFrame, raw: DataFrame) -> DataFrame:
     patch = last_per_key(crawled, ["id_iklan"], ["batch_id", "line_no"])
     return patch_nulls(base, patch, "id_iklan", [c for c in LISTING_COLUMNS if c != "id_iklan"],
                        filled_name="n_filled")
+
+
+def listings_as_known(landing: DataFrame, raw: DataFrame) -> DataFrame:
+    """Every sighting of every advert, its gaps filled with what earlier sightings of the advert had shown."""
+    sighted = lambda df, source, row_no, at: df.select(
+        F.lit(source).alias("source"), "batch_id", F.col(row_no).alias("row_no"), F.col(at).alias("seen_at"), *LISTING_COLUMNS)
+    crawled = widen_listings(distinct_lines(raw), extra=("fetched_at",))
+    rows = sighted(landing, "landing", "ingest_seq", "loaded_at").unionByName(sighted(crawled, "raw", "line_no", "fetched_at"))
+    # At equal times landing rows come first, in ingest order, then crawl lines file by file.
+    rows = rows.withColumn("_file", F.when(F.col("source") == "raw", F.col("batch_id")))
+    others = [c for c in LISTING_COLUMNS if c != "id_iklan"]
+    return fill_forward(rows, "id_iklan", ["seen_at", "source", "_file", "row_no"], others, "n_filled").drop("_file")
+
+
+def freehold_sightings(landing: DataFrame, raw: DataFrame, rules: ListingRules = DEFAULT_RULES) -> DataFrame:
+    """(day, kecamatan, price) of every sighting of a freehold house in the city that names a price; replays are no sightings."""
+    rows = source_rows(drop_replayed_rows(landing), distinct_lines(raw))
+    wanted = in_city(city("alamat"), rules.city) & (F.col("tipe_properti") == rules.property_type) & (F.col("sertifikat") == rules.certificate)
+    return rows.where(wanted).select(F.to_date("_at").alias("day"), district("alamat").alias("kecamatan"), parse_price("harga").alias("price"))
+
+
+def rolling_median_prices(landing: DataFrame, raw: DataFrame, days: int = 90) -> DataFrame:
+    """For every day, each district's median asking price over the ``days`` days up to it."""
+    medians = rolling_median(freehold_sightings(landing, raw), "kecamatan", "day", "price", days)
+    return medians.withColumnsRenamed({"n_rows": "n_sightings", "median": "median_price"})

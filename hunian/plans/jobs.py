@@ -13,8 +13,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hunian.config import DASHBOARD_COLUMNS, DASHBOARD_PUBLISHED_NAMES, DEFAULT_RULES, LANDING_COLUMNS
-from hunian.plans import appraisal, crawl, history, listings, manifest, monitoring, reports
+from hunian.config import BASE_COLUMNS, DASHBOARD_COLUMNS, DASHBOARD_PUBLISHED_NAMES, DEFAULT_RULES, LANDING_COLUMNS
+from hunian.plans import appraisal, crawl, extras, gazetteer, history, listings, manifest, monitoring, reports
 from hunian.plans import deliveries as delivered
 from hunian.session import fresh_location, table_location
 from hunian.sources import csv as csv_io
@@ -255,6 +255,14 @@ def scheduled_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.dropDuplicates(["run_month"])
 
 
+def land_extra_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land crawled and delivered lines with all their specification keys; list the keys without a column from what landed."""
+    columns = ["batch_id", "line_no", *BASE_COLUMNS, "spesifikasi"]
+    delivered_lines = extras.latest_delivered_lines(read_table(spark, data_dir, DELIVERIES), read_table(spark, data_dir, DELIVERED_LINES))
+    lines = crawl.distinct_lines(raw(spark, data_dir)).select(*columns).unionByName(delivered_lines.select(*columns))
+    return extras.extra_specs(_replace(extras.widen_with_extras(lines), table_location(spark, "landing_with_extras")))
+
+
 # ------------------------------------------------------------- landing table
 
 def dedupe_first_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,6 +308,10 @@ def patch_listing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.patch_listing_gaps(landing(spark, data_dir), raw(spark, data_dir))
 
 
+def listings_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.listings_as_known(landing(spark, data_dir), raw(spark, data_dir))
+
+
 def repost_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repost_clusters(_eligible(spark, data_dir))
 
@@ -412,6 +424,10 @@ def market_supply_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.market_supply_monthly(landing(spark, data_dir), raw(spark, data_dir))
 
 
+def rolling_median_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.rolling_median_prices(landing(spark, data_dir), raw(spark, data_dir))
+
+
 def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_price_index(history.drop_replayed_rows(landing(spark, data_dir)))
 
@@ -442,6 +458,10 @@ def landed_vs_raw_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.landed_vs_raw_price_drift(_eligible(spark, data_dir), fresh)
 
 
+def locate_typed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gazetteer.locate_listings(read_table(spark, data_dir, "typed_listings"), read_table(spark, data_dir, "places"))
+
+
 def appraise_new_houses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly crawled houses priced against the most similar landed ones of their district."""
     fresh = listings.eligible_listings(_fresh_as_landing(spark, data_dir))
