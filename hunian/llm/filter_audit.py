@@ -59,8 +59,9 @@ def term_matrix(docs: DataFrame, text: str = "text", characters: dict[str, str]
     """(shards, vocabulary): the document-term matrix of a column of texts.
 
     ``vocabulary`` has each distinct word, as bytes, with its ``code``.  A row of ``shards`` holds some documents:
-    ``starts``, ``codes`` and ``counts`` are their part of the matrix, and each other column of ``docs`` is an array
-    with one value per document, as is, per entry of ``characters``, how many of these ASCII characters a text has.
+    ``starts``, ``codes`` and ``counts`` are their part of the matrix.  Arrays with one value per document hold the sum
+    and the number of filled cells of its row (``n_words``, ``n_distinct``), each other column of ``docs``, and, per entry
+    of ``characters``, how many of these ASCII characters the text has.
     A null or empty text is an empty row of the matrix.
     """
     spark, sets = docs.sparkSession, {name: found.encode() for name, found in (characters or {}).items()}
@@ -100,30 +101,22 @@ def term_matrix(docs: DataFrame, text: str = "text", characters: dict[str, str]
                     code = np.empty(len(own), np.int64)
                     code[own.to_numpy()] = given.to_numpy()
                     codes = code[terms.to_numpy()]
-                yield pa.RecordBatch.from_arrays(
-                    [*(row.column(f.name) for f in carried), row.column("starts_"), pa.array([codes], pa.list_(pa.int64())), row.column("counts_")], names=matrix.names)
-
-    matrix = StructType([*carried, *StructType.fromDDL("starts array<int>, codes array<long>, counts array<int>")])
+                starts, counts = (row.column(c)[0].values.to_numpy() for c in ("starts_", "counts_"))
+                upto, filled = (np.r_[0, np.cumsum(v, dtype=np.int64)] for v in (counts, codes >= 0))
+                totals = [v[starts[1:]] - v[starts[:-1]] for v in (upto, filled)]
+                yield pa.RecordBatch.from_arrays([
+                    *(row.column(f.name) for f in carried), row.column("starts_"), row.column("counts_"),
+                    *(pa.array([v], pa.list_(pa.int64())) for v in (codes, *totals))], names=matrix.names)
+
+    matrix = StructType([*carried, *StructType.fromDDL("starts array<int>, counts array<int>, codes array<long>, n_words array<long>, n_distinct array<long>")])
     shards = shards.drop("words_").join(own, "shard_", "left").mapInArrow(encode, matrix)
     return shards, coded.select("word", "code").distinct()
 
 
 def row_totals(shards: DataFrame) -> DataFrame:
-    """The documents of a term matrix with ``n_words``, the sum of their row, and ``n_distinct``, its entries."""
-    others = [f for f in shards.schema if f.name not in ("starts", "codes", "counts")]
-    schema = StructType([*(StructField(f.name, f.dataType.elementType) for f in others), *StructType.fromDDL("n_words long, n_distinct long")])
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                starts, counts = (batch.column(c)[i].values.to_numpy() for c in ("starts", "counts"))
-                upto = np.r_[0, np.cumsum(counts, dtype=np.int64)]
-                filled = np.r_[0, np.cumsum(counts > 0)]
-                columns = [batch.column(f.name)[i].values for f in others]
-                totals = upto[starts[1:]] - upto[starts[:-1]], filled[starts[1:]] - filled[starts[:-1]]
-                yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, totals)], names=schema.names)
-
-    return shards.mapInArrow(total, schema)
+    """The documents of a term matrix, with the sum of their row as ``n_words`` and its filled cells as ``n_distinct``."""
+    columns = [c for c in shards.columns if c not in ("starts", "counts", "codes")]
+    return shards.select(F.inline(F.arrays_zip(*columns)))
 
 
 def failed_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
