@@ -143,11 +143,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 3,
                 visited = np.zeros((len(part), len(names)), bool)
                 visited[row[names[at] == wanted], at[names[at] == wanted]] = True
                 score = np.where(np.logical_or.reduceat(visited[:, of], first, axis=1), query @ matrix.T, -np.inf)
-                # One more than needed, in case the query is alone in its class.
-                best = np.argpartition(-score, min(k, score.shape[1] - 1), axis=1)[:, : k + 1]
-                i, j = np.repeat(np.arange(len(part)), best.shape[1]), best.ravel()
-                i, j = i[np.isfinite(score[i, j])], j[np.isfinite(score[i, j])]
-                out.append((part.column("class_id").to_numpy()[i], ids[j], np.einsum("ij,ij->i", query[i], matrix[j])))
+                # One more than needed, in case the query is alone in its class.  Products of matrices are rounded
+                # differently, so all that come close to the last place are measured again before ties are settled.
+                last = -np.partition(-score, min(k, score.shape[1] - 1), axis=1)[:, min(k, score.shape[1] - 1)]
+                i, j = np.nonzero(np.isfinite(score) & (score >= (last - 1e-9 * np.abs(last))[:, None]))
+                exact = np.einsum("ij,ij->i", query[i], matrix[j])
+                order = np.lexsort((j, -exact, i))
+                order = order[np.arange(len(i)) - np.searchsorted(i, i[order]) <= k]
+                out.append((part.column("class_id").to_numpy()[i[order]], ids[j[order]], exact[order]))
         return pa.table(dict(zip(("asked", "class_id", "score"), map(np.concatenate, zip(*out)))))
 
     found = asked.select("shard", "class_id", "visits", "embedding").groupBy("shard").cogroup(placed.groupBy("shard")).applyInArrow(compare, "asked long, class_id long, score double")
