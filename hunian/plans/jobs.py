@@ -131,13 +131,12 @@ def build_outputs(landed: DataFrame, dashboard_path: str, feature_path: str) ->
 
 
 def export_outputs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write both outputs as headed CSV for downstream tools; return the dashboard file read back."""
-    dash_path = fresh_location(spark, "exports", "dashboard_csv")
-    feat_path = fresh_location(spark, "exports", "feature_csv")
+    """Replace the headed CSV exports of both outputs for downstream tools; return the dashboard file read back."""
+    dash_root, feat_root = table_location(spark, "exports", "dashboard_csv"), table_location(spark, "exports", "feature_csv")
     with listings.cached_prefix(landing(spark, data_dir)) as prefix:
-        csv_io.write_csv(_published(listings.dashboard_from_prefix(prefix)), dash_path, lossless=True)
-        csv_io.write_csv(listings.feature_from_prefix(prefix), feat_path, lossless=True)
-    return _unpublished(csv_io.read_csv(spark, dash_path, DASHBOARD_SCHEMA, lossless=True))
+        csv_io.publish_csv(_published(listings.dashboard_from_prefix(prefix)), dash_root)
+        csv_io.publish_csv(listings.feature_from_prefix(prefix), feat_root)
+    return _unpublished(csv_io.read_csv(spark, csv_io.latest_csv(spark, dash_root), DASHBOARD_SCHEMA, lossless=True))
 
 
 def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -484,16 +483,32 @@ def crawl_throughput_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- price model
 
-def score_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the price model on landed houses, save it, score landed and newly crawled houses."""
+def _scoring_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Stored feature tables of the landed and of the newly crawled houses."""
     with listings.cached_prefix(landing(spark, data_dir)) as prefix:
         ref = _replace(listings.feature_from_prefix(prefix), table_location(spark, "models", "ref_features"))
     with listings.cached_prefix(_fresh_as_landing(spark, data_dir)) as prefix:
-        curr = _replace(listings.feature_from_prefix(prefix), table_location(spark, "models", "curr_features"))
-    scored = monitoring.score_prices(ref, curr, model_dir=fresh_location(spark, "models", "price"))
+        return ref, _replace(listings.feature_from_prefix(prefix), table_location(spark, "models", "curr_features"))
+
+
+def score_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the price model on landed houses, save it for later runs, score landed and newly crawled houses."""
+    ref, curr = _scoring_features(spark, data_dir)
+    scored = monitoring.score_prices(ref, curr, model_dir=_state(spark, data_dir, "price_model"))
     return _replace(scored, table_location(spark, "scored_prices"))
 
 
+def price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges meant to hold nine asking prices in ten, for newly crawled houses and for landed ones held out to check them."""
+    ref, curr = _scoring_features(spark, data_dir)
+    held_out = monitoring.row_part(5, seed=0) == 0
+    saved = _state(spark, data_dir, "price_ranges")
+    monitoring.fit_price_ranges(ref.where(~held_out)).save(saved)
+    ranges = monitoring.PriceRanges.load(spark, saved)
+    scored = monitoring.score_with(ranges.model, held_out=ref.where(held_out), curr=curr)
+    return _replace(ranges.transform(scored), table_location(spark, "price_ranges"))
+
+
 def model_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of one saved price model on each later month's houses.
 
@@ -524,8 +539,18 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitoring run: rebuild features, score both datasets, and report quality per target bin."""
-    return monitoring.regression_quality(monitoring.as_scored(score_prices(spark, data_dir)))
+    """Monitoring run: rebuild features, score both datasets with the saved model, and report quality per target bin.
+
+    The model is the one that ``score_prices`` saved last for ``data_dir``; the first report fits one.
+    """
+    saved = _state(spark, data_dir, "price_model")
+    if monitoring.PriceModel.is_saved(spark, saved):
+        ref, curr = _scoring_features(spark, data_dir)
+        scored = monitoring.score_with(monitoring.PriceModel.load(spark, saved), ref=ref, curr=curr)
+        scored = _replace(scored, table_location(spark, "scored_prices"))
+    else:
+        scored = score_prices(spark, data_dir)
+    return monitoring.regression_quality(monitoring.as_scored(scored))
 
 
 def regression_quality(spark: SparkSession, data_dir: str) -> DataFrame:

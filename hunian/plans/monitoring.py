@@ -9,15 +9,18 @@ scored rows.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hunian.config import FEATURE_COLUMNS
 from hunian.operators.medians import add_median
-from hunian.sources.snapshot import committed_versions, new_version
+from hunian.sources.snapshot import committed_versions, new_version, publish, read_snapshot
 
 
 def _valid(scored: DataFrame, target: str = "target", prediction: str = "prediction") -> DataFrame:
@@ -217,13 +220,65 @@ def fit_price_model(train: DataFrame) -> PriceModel:
     return PriceModel(fitted, levels, prior)
 
 
+SCORED_COLUMNS = ("dataset", *FEATURE_COLUMNS, "prediction")
+
+
+def score_with(model: PriceModel, **datasets: DataFrame) -> DataFrame:
+    """Feature rows of each named dataset with the model's prediction."""
+    every = [rows.withColumn("dataset", F.lit(name)) for name, rows in datasets.items()]
+    return model.transform(reduce(DataFrame.unionByName, every)).select(*SCORED_COLUMNS)
+
+
 def score_prices(ref: DataFrame, curr: DataFrame, model_dir: str) -> DataFrame:
     """Fit on ``ref`` feature rows only, save the model, and score ``ref`` and ``curr`` with it."""
     model = fit_price_model(ref)
     model.save(model_dir)
-    both = ref.withColumn("dataset", F.lit("ref")).unionByName(curr.withColumn("dataset", F.lit("curr")))
-    return model.transform(both).select("dataset", "price", "Kecamatan", "kondisi_perabotan", "luas_bangunan",
-                                        "luas_tanah", "daya_listrik", "prediction")
+    return score_with(model, ref=ref, curr=curr)
+
+
+RANGE_SCHEMA = "share double, spread double"
+
+
+class PriceRanges:
+    """A price model with the factor by which prices stray from its predictions, for a given share of houses.
+
+    The factor comes from houses that the model was not fitted on, so a range holds about
+    that share of further houses whatever the model's errors look like.
+    """
+
+    def __init__(self, model: PriceModel, share: float, spread: float):
+        self.model, self.share, self.spread = model, share, spread
+
+    def save(self, path: str) -> None:
+        self.model.save(f"{path}/model")
+        spark = self.model.levels.sparkSession
+        publish(spark.createDataFrame([(self.share, self.spread)], RANGE_SCHEMA), f"{path}/spread", ["share", "spread"])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PriceRanges":
+        share, spread = read_snapshot(spark, f"{path}/spread").first()
+        return cls(PriceModel.load(spark, f"{path}/model"), share, spread)
+
+    def transform(self, scored: DataFrame) -> DataFrame:
+        """Scored rows with ``low`` and ``high`` around their prediction."""
+        factor = F.lit(math.exp(self.spread))
+        return scored.select("*", (F.col("prediction") / factor).alias("low"), (F.col("prediction") * factor).alias("high"))
+
+
+def row_part(parts: int, seed: int) -> Column:
+    """A part from 0 on for each distinct feature row, as good as random and the same in every run."""
+    return F.pmod(F.xxhash64(F.lit(seed), *FEATURE_COLUMNS), F.lit(parts))
+
+
+def fit_price_ranges(train: DataFrame, share: float = 0.9) -> PriceRanges:
+    """Fit a price model on three quarters of the rows, and measure on the rest how far prices stray from it."""
+    aside = row_part(4, seed=1) == 0
+    model = fit_price_model(train.where(~aside))
+    strays = model.transform(train.where(aside & (F.col("price") > 0))).select(F.abs(F.log(F.col("price") / F.col("prediction"))).alias("_s"))
+    n = strays.count()
+    # One row more, as the next house is one more of the same kind.
+    rank = min(1.0, share * (n + 1) / n) if n else 1.0
+    return PriceRanges(model, share, strays.agg(F.percentile_approx("_s", rank, 100_000)).first()[0] or 0.0)
 
 
 def as_scored(df: DataFrame) -> DataFrame:
