@@ -26,8 +26,13 @@ from hunian.llm.texts import groups_for, stored
 
 #: Width of a cell, in standard deviations of a projected unit vector.
 WIDTH = 2.0
-#: Vectors per slice of a bucket, and per group of slices handed to a task.
+#: Vectors per slice of a bucket.
 SLICE = 4_000
+#: Vectors per group of slices handed to a task.  A group compares a vector once for all tables and returns one short
+#: list per query, so larger groups save comparisons and rows.
+PER_GROUP = 20_000
+#: Queries compared with a group at once.
+AT_ONCE = 128
 
 
 class Hashes:
@@ -95,7 +100,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 3,
     asking = stored(usable.where("asks").select("embedding", F.col("vec_id").alias("query_id")).join(firsts, "embedding").select("class_id", "query_id"))
 
     hashes = Hashes(dimension, longest, functions, tables)
-    groups = groups_for(tables * count, SLICE)
+    groups = groups_for(tables * count, PER_GROUP)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,8 +138,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 3,
             ids, first = np.unique(held.column("class_id").to_numpy(), return_index=True)
             matrix = _matrix(held.column("embedding").take(pa.array(first)))
             names, of = np.unique(held.column("bucket").to_numpy(), return_inverse=True)
-            for lo in range(0, len(asked), 256):
-                part = asked.slice(lo, 256)
+            for lo in range(0, len(asked), AT_ONCE):
+                part = asked.slice(lo, AT_ONCE)
                 query = _matrix(part.column("embedding"))
                 visits = part.column("visits").combine_chunks()
                 row = np.repeat(np.arange(len(part)), visits.value_lengths().to_numpy())
