@@ -211,12 +211,15 @@ def null_profile(landing: DataFrame) -> DataFrame:
     long = landing.select(*LISTING_COLUMNS).unpivot([], list(LISTING_COLUMNS), "column_name", "value")
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
     order = F.array_position(F.array(*map(F.lit, LISTING_COLUMNS)), F.col("column_name"))
-    return per_value.groupBy("column_name").agg(
+    found = per_value.groupBy("column_name").agg(
         F.sum("c").alias("n_rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("c")).otherwise(0)).alias("n_null"),
         F.sum(F.when(is_blank("value"), F.col("c")).otherwise(0)).alias("n_blank"),
         F.count("value").alias("n_distinct"),
-    ).orderBy(order)
+    )
+    # An empty table still has its columns.
+    every = landing.sparkSession.createDataFrame([(c,) for c in LISTING_COLUMNS], "column_name string")
+    return every.join(found, "column_name", "left").fillna(0).orderBy(order)
 
 
 _WHOLE_COLUMNS = ("kamar_tidur", "kamar_mandi", "kamar_mandi_pembantu", "kamar_pembantu",
@@ -359,7 +362,8 @@ def outlier_report(powered: DataFrame, rules: ListingRules = DEFAULT_RULES) -> D
     per_cap = F.array(*[F.struct(F.lit(cap_name(cap)).alias("cap"), F.col(f"_failed{i}").alias("n_failed"),
                                  F.col(f"_only{i}").alias("n_only")) for i, cap in enumerate(rules.caps)])
     return totals.select("n_input", F.explode(per_cap).alias("c")).select(
-        "c.cap", "n_input", F.coalesce("c.n_failed", F.lit(0)).alias("n_failed"), "c.n_only")
+        "c.cap", "n_input", F.coalesce("c.n_failed", F.lit(0)).alias("n_failed"),
+        F.coalesce("c.n_only", F.lit(0)).alias("n_only"))
 
 
 def cleaning_funnel(landing: DataFrame, rules: ListingRules = DEFAULT_RULES) -> DataFrame:
