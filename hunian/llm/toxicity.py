@@ -1,12 +1,14 @@
 """Toxicity by two Kneser-Ney language models, one of toxic and one of ordinary documents.
 
-A text's score compares the two models' log-likelihoods per word.  Both models
-have discounted word pairs, then continuation counts (before how many different
-words a word occurs in the class), then counts shared by both classes and taken
-from the whole corpus.  An expression keeps counts of its own only where the
-classes differ beyond chance; for all others both models use the shared counts,
-which cancel, so topic and language say nothing about toxicity and the models
-stay small enough to send to every task.
+The models spell words: each letter is predicted from up to eight before it, so the
+forms of an insult support each other by the letters they share.  Every word counts;
+none is left out for being rare.  Contexts too rare to
+tell the classes apart fall back on shorter ones, and at last on letter pairs counted
+in the whole corpus, which both models share and which therefore say nothing.
+
+Counts are of documents holding a word, so repeated lines weigh no more than one.
+Most words of a toxic text are ordinary; its likelihood therefore mixes both models.
+A text's score compares the two log-likelihoods per word.
 """
 
 from __future__ import annotations
@@ -14,9 +16,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +27,8 @@ from pyspark.sql import functions as F
 from hunian.llm.texts import fold, rows, stored
 
 _WORD = re.compile(r"[^\W\d_]+")
+_BASE = 0x9E3779B97F4A7C15
+_MEMO = 500_000
 
 
 def tokens(text: str | None) -> list[str]:
@@ -32,88 +37,157 @@ def tokens(text: str | None) -> list[str]:
 
 @dataclass(frozen=True)
 class Settings:
-    """``sample`` bounds the labelled documents of each class that the class models are fitted on,
-    ``expressions`` the expressions that keep counts of their own.  A word keeps them if the logarithm
-    of its ratio between the classes exceeds ``margin`` by ``errors`` standard errors, a pair of words by
-    ``pair_errors``."""
+    """``sample`` bounds the labelled documents of each class that the class models are fitted on; ``letters``
+    is the longest run of letters counted, ``discount`` what each count gives up to shorter contexts, ``prior``
+    how many more counts these weigh, and ``ordinary`` the share of ordinary words expected in a toxic text."""
 
     sample: int = 5_000
-    expressions: int = 100_000
+    letters: int = 9
     discount: float = 0.75
-    margin: float = 0.7
-    errors: float = 2.0
-    pair_errors: float = 5.0
+    prior: float = 100.0
+    ordinary: float = 0.97
     threshold: float = 0.3
 
 
+def letter_runs(words: list[str], longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from 2: (length, word number, hash of the run, hash of the run without its last letter).
+
+    Words are spelt with a space at both ends, and no run leaves its word.  Runs of one length come in the order of their last letters.
+    """
+    letters = np.frombuffer("".join(f" {w} " for w in words).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+    sizes = np.fromiter((len(w) + 2 for w in words), np.int64, len(words))
+    word = np.repeat(np.arange(len(words)), sizes)
+    place = np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    mixed = letters * np.uint64(_BASE)
+    mixed ^= mixed >> np.uint64(29)
+    hashes, power = mixed, 1
+    for length in range(2, min(longest, len(mixed)) + 1):
+        power = power * _BASE % 2**64
+        longer = hashes.copy()
+        longer[length - 1:] += mixed[: len(mixed) - length + 1] * np.uint64(power)
+        at = np.flatnonzero(place >= length - 1)
+        yield length, word[at], longer[at].view(np.int64), hashes[at - 1].view(np.int64)
+        hashes = longer
+
+
 @dataclass(frozen=True)
-class ToxicityModel:
-    """Log-likelihood ratios of the expressions, and the logistic curve from their mean per word to a score."""
-
-    words: dict[str, float]
-    pairs: dict[tuple[str, str], float]
-    slope: float
-    offset: float
-    threshold: float
-
-    def evidence(self, text: str | None) -> float:
-        """Toxic minus ordinary log-likelihood per word; 0 for a text without words."""
-        found = tokens(text)
-        if not found:
-            return 0.0
-        get = self.words.get
-        total = sum(get(w, 0.0) for w in found)
-        if self.pairs:
-            for pair in zip(found, found[1:]):
-                if pair in self.pairs:
-                    total += self.pairs[pair] - get(pair[1], 0.0)
-        return total / len(found)
-
-    def score(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * self.evidence(text) + self.offset, -30, 30))))
-
-
-def _pair_counts(labelled: DataFrame) -> DataFrame:
-    """(toxic, before, word, n) over labelled texts; ``before`` is empty at a text's start."""
+class Runs:
+    """Sorted hashes, and a row of numbers for each."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for toxic, text in rows(batches, "toxic", "text"):
-            found = tokens(text)
-            seen.update(zip([toxic] * len(found), ["", *found], found))
-        if seen:
-            toxic, before, word = zip(*seen)
-            yield pa.record_batch({"toxic": pa.array(toxic, pa.int32()), "before": before, "word": word, "n": list(seen.values())})
+    keys: np.ndarray
+    values: np.ndarray
 
-    return (
-        labelled.select("toxic", "text")
-        .mapInArrow(count, "toxic int, before string, word string, n long")
-        .groupBy("toxic", "before", "word")
-        .agg(F.sum("n").alias("n"))
-    )
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The rows of ``keys``; zeros where a key is unknown."""
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where((self.keys[at] == keys)[:, None], self.values[at], 0)
 
 
-def _corpus_counts(docs: DataFrame, chosen: set[str]) -> tuple[dict[str, int], int]:
-    """How often each chosen word occurs in the whole corpus, and the number of all words."""
+@dataclass(frozen=True)
+class ToxicityModel:
+    """``shared`` gives the corpus's share of each letter after the one before; ``runs`` the documents of each class
+    (ordinary, toxic) holding each longer run, and ``contexts`` their sums and numbers of kinds by all but the last letter."""
+
+    settings: Settings
+    shared: Runs | None = None
+    runs: dict[int, Runs] = field(default_factory=dict)
+    contexts: dict[int, Runs] = field(default_factory=dict)
+    slope: float = 0.0
+    offset: float = -2.0
+    memo: dict[str, float] = field(default_factory=dict, compare=False)
+
+    @property
+    def threshold(self) -> float:
+        return self.settings.threshold
+
+    def word_ratios(self, words: list[str]) -> np.ndarray:
+        """Logarithm of each word's likelihood in a toxic text over that in an ordinary one."""
+        if not words or self.shared is None:
+            return np.zeros(len(words))
+        starts = np.cumsum([0] + [len(w) + 1 for w in words[:-1]])
+        for length, word, run, context in letter_runs(words, self.settings.letters):
+            if length == 2:
+                share = np.maximum(self.shared.find(run), 1e-9)
+                chance, active = np.repeat(share, 2, axis=1), np.ones(len(run), bool)
+                place = np.arange(len(run)) - starts[word]
+                continue
+            if length not in self.runs:
+                break
+            # A context that neither class holds has no longer one either, so its letters are settled.
+            here = np.flatnonzero(place >= length - 2)
+            going = active[here]
+            here, run, context = here[going], run[going], context[going]
+            sums = self.contexts[length].find(context)
+            seen, kinds = sums[:, :2], sums[:, 2:]
+            known = seen.any(axis=1)
+            active[here[~known]] = False
+            here, run, seen, kinds = here[known], run[known], seen[known], kinds[known]
+            s = self.settings
+            own = np.maximum(self.runs[length].find(run) - s.discount, 0)
+            chance[here] = (own + (s.discount * kinds + s.prior) * chance[here]) / (seen + s.prior)
+        ratio = np.add.reduceat(np.log(chance[:, 1] / chance[:, 0]), starts)
+        ordinary = self.settings.ordinary
+        return np.log(ordinary + (1 - ordinary) * np.exp(np.clip(ratio, -50, 50)))
+
+    def evidence(self, texts: list[str | None]) -> np.ndarray:
+        """Toxic minus ordinary log-likelihood per word of each text, as a signed square root; 0 for texts without words."""
+        found = [tokens(t) for t in texts]
+        result = np.zeros(len(found))
+        for i, words in enumerate(found):
+            new = [w for w in set(words) if w not in self.memo]
+            if len(self.memo) + len(new) > _MEMO:
+                self.memo.clear()
+                new = list(set(words))
+            self.memo.update(zip(new, self.word_ratios(new).tolist()))
+            if words:
+                result[i] = sum(map(self.memo.__getitem__, words)) / len(words)
+        return np.sign(result) * np.sqrt(np.abs(result))
+
+    def score(self, texts: list[str | None]) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.evidence(texts) + self.offset, -30, 30)))
+
+
+def _count_runs(docs: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """(length, run, context, ordinary, toxic): documents of each class whose words hold each run of letters, once per word."""
+
+    def emit(seen: tuple[Counter, Counter]) -> Iterator[pa.RecordBatch]:
+        words = list(seen[0].keys() | seen[1].keys())
+        counts = [np.array([c[w] for w in words], np.int64) for c in seen]
+        for length, word, run, context in letter_runs(words, longest):
+            if length >= shortest:
+                found = pd.DataFrame({"run": run, "context": context, "ordinary": counts[0][word], "toxic": counts[1][word]})
+                found = found.groupby(["run", "context"], as_index=False, sort=False).sum()
+                found.insert(0, "length", np.int32(length))
+                yield pa.RecordBatch.from_pandas(found, preserve_index=False)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for (text,) in rows(batches, "text"):
-            found = tokens(text)
-            seen[""] += len(found)
-            seen.update(filter(chosen.__contains__, found))
-        yield pa.record_batch({"word": pa.array(seen.keys(), pa.string()), "n": pa.array(seen.values(), pa.int64())})
+        seen = Counter(), Counter()
+        for toxic, text in rows(batches, "toxic", "text"):
+            seen[toxic].update(set(tokens(text)))
+            if len(seen[0]) + len(seen[1]) > _MEMO:
+                yield from emit(seen)
+                seen = Counter(), Counter()
+        if seen[0] or seen[1]:
+            yield from emit(seen)
 
-    counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n"))
-    found = dict(map(tuple, counts.collect()))
-    return found, found.pop("", 0)
+    return (
+        docs.select("toxic", "text")
+        .mapInArrow(count, "length int, run long, context long, ordinary long, toxic long")
+        .groupBy("length", "run", "context")
+        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    )
 
 
-def _differs(toxic, ordinary, of_toxic, of_ordinary, margin: float, errors: float):
-    """Whether a share differs between the classes by more than the margin and chance."""
-    a, b = toxic + F.lit(0.5), ordinary + F.lit(0.5)
-    ratio = F.log(a / of_toxic) - F.log(b / of_ordinary)
-    return F.abs(ratio) - errors * F.sqrt(1 / a + 1 / b) > margin
+def _tables(counts: pd.DataFrame) -> tuple[Runs, Runs]:
+    """The counts of one length by run, and their sums and numbers of kinds by context."""
+    counts = counts.sort_values("run")
+    both = ["ordinary", "toxic"]
+    kinds = counts[both].gt(0).rename(columns="{}_kinds".format)
+    sums = pd.concat([counts[["context", *both]], kinds], axis=1).groupby("context").sum()
+    return (
+        Runs(counts["run"].to_numpy(), counts[both].to_numpy(np.int32)),
+        Runs(sums.index.to_numpy(), sums.to_numpy(np.int32)),
+    )
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
@@ -132,58 +206,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settin
     """
     sample = stored(labelled_sample(docs, labels, settings.sample))
     tuning = F.crc32(F.concat(F.lit("tune"), F.col("doc_id").cast("string"))) % 4 == 0
-    pairs = stored(_pair_counts(sample.where(~tuning)))
-    by_class = lambda column, of: F.coalesce(F.sum(F.when(F.col("toxic") == of, F.col(column))), F.lit(0))
-    words = pairs.groupBy("toxic", "word").agg(F.count("*").alias("n")).groupBy("word").agg(by_class("n", 1).alias("t"), by_class("n", 0).alias("o"))
-    total = {r.toxic: r for r in pairs.groupBy("toxic").agg(F.count("*").alias("n"), F.count_distinct("word").alias("kinds")).collect()}
-    tuned = sample.where(tuning)
-    if len(total) < 2:
-        labels_seen = [r.toxic for r in sample.select("toxic").collect()]
-        share = np.clip(np.mean(labels_seen), 0.001, 0.999) if labels_seen else 0.001
-        return ToxicityModel({}, {}, 0.0, float(np.log(share / (1 - share))), settings.threshold)
-
-    d, strongest = settings.discount, F.desc(F.col("t") + F.col("o"))
-    chosen = (
-        words.where(_differs(F.col("t"), F.col("o"), total[1].n, total[0].n, settings.margin, settings.errors))
-        .orderBy(strongest, "word").limit(settings.expressions).collect()
-    )
-    both = pairs.groupBy("before", "word").agg(by_class("n", 1).alias("t"), by_class("n", 0).alias("o"))
-    heads = pairs.groupBy("before").agg(
-        by_class("n", 1).alias("of_t"), by_class("n", 0).alias("of_o"),
-        F.count(F.when(F.col("toxic") == 1, 1)).alias("kinds_t"), F.count(F.when(F.col("toxic") == 0, 1)).alias("kinds_o"),
-    ).where("of_t > 0 and of_o > 0 and before <> ''")
-    chosen_pairs = (
-        both.where("t + o > 2").join(heads, "before")
-        .where(_differs(F.col("t"), F.col("o"), F.col("of_t"), F.col("of_o"), settings.margin, settings.pair_errors))
-        .join(words.select("word", F.col("t").alias("word_t"), F.col("o").alias("word_o")), "word")
-        .orderBy(strongest, "before", "word").limit(settings.expressions).collect()
+    counts = _count_runs(sample.where(~tuning), 3, settings.letters).toArrow().to_pandas()
+    if not (counts["ordinary"].any() and counts["toxic"].any()):
+        seen = [r.toxic for r in sample.select("toxic").collect()]
+        share = np.clip(np.mean(seen), 0.001, 0.999) if seen else 0.001
+        return ToxicityModel(settings, offset=float(np.log(share / (1 - share))))
+
+    tables = {int(length): _tables(of) for length, of in counts.groupby("length")}
+    pairs = _count_runs(docs.select("text", F.lit(0).alias("toxic")), 2, 2)
+    pairs = pairs.join(pairs.groupBy("context").agg(F.sum("ordinary").alias("total")), "context")
+    # Pairs outside the sample have no longer runs in it, so their shares never matter.
+    pairs = pairs.join(_count_runs(sample, 2, 2).select("run"), "run", "left_semi")
+    shares = pairs.select("run", (F.col("ordinary") / F.col("total")).alias("share")).orderBy("run").toArrow().to_pandas()
+    draft = ToxicityModel(
+        settings, Runs(shares["run"].to_numpy(), shares[["share"]].to_numpy()),
+        {n: t[0] for n, t in tables.items()}, {n: t[1] for n, t in tables.items()},
     )
-    corpus, size = _corpus_counts(docs, {r.word for r in chosen} | {r.word for r in chosen_pairs})
-
-    def word_share(of: int, count: int, word: str) -> float:
-        shared = (corpus.get(word, 0) + 1) / (size + 1)
-        return (max(count - d, 0) + d * total[of].kinds * shared) / total[of].n
-
-    def pair_share(of: int, n: int, heads: int, kinds: int, low: float) -> float:
-        return (max(n - d, 0) + d * kinds * low) / heads
-
-    ratios = {r.word: float(np.log(word_share(1, r.t, r.word) / word_share(0, r.o, r.word))) for r in chosen}
-    pair_ratios = {
-        (r.before, r.word): float(np.log(
-            pair_share(1, r.t, r.of_t, r.kinds_t, word_share(1, r.word_t, r.word))
-            / pair_share(0, r.o, r.of_o, r.kinds_o, word_share(0, r.word_o, r.word))
-        ))
-        for r in chosen_pairs
-    }
-    draft = ToxicityModel(ratios, pair_ratios, 1.0, 0.0, settings.threshold)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"x": [draft.evidence(t.as_py()) for t in batch.column("text")], "toxic": batch.column("toxic")})
+            yield pa.record_batch({"x": draft.evidence(batch.column("text").to_pylist()), "toxic": batch.column("toxic")})
 
-    seen = tuned.select("text", "toxic").mapInArrow(measure, "x double, toxic int").collect()
+    seen = sample.where(tuning).select("text", "toxic").mapInArrow(measure, "x double, toxic int").collect()
     slope, offset = _logistic(np.array([r.x for r in seen]), np.array([r.toxic for r in seen], float), labels_share(labels))
-    return ToxicityModel(ratios, pair_ratios, slope, offset, settings.threshold)
+    return ToxicityModel(settings, draft.shared, draft.runs, draft.contexts, slope, offset)
 
 
 def labels_share(labels: DataFrame) -> float:
@@ -198,12 +244,13 @@ def _logistic(x: np.ndarray, y: np.ndarray, share: float) -> tuple[float, float]
     toxic = np.clip(y.mean(), 1e-3, 1 - 1e-3)
     share = np.clip(share, 1e-3, 1 - 1e-3)
     weight = np.where(y == 1, share / toxic, (1 - share) / (1 - toxic))
-    features, w = np.c_[10 * x, np.ones(len(x))], np.zeros(2)
+    unit = 0.3 * x.std() or 1.0
+    features, w = np.c_[x / unit, np.ones(len(x))], np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(features @ w, -30, 30)))
         gradient = features.T @ (weight * (p - y)) + 1e-2 * w
         w = w - np.linalg.solve((features * (weight * p * (1 - p))[:, None]).T @ features + 1e-2 * np.eye(2), gradient)
-    return float(10 * w[0]), float(w[1])
+    return float(w[0] / unit), float(w[1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -211,7 +258,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     An existing column of that name is replaced.
     """
-    score = F.pandas_udf(lambda texts: texts.map(model.score, na_action=None).astype("float64"), "double")
+    score = F.pandas_udf(lambda texts: pd.Series(model.score(texts.tolist()), dtype="float64"), "double")
     return docs.withColumn("toxicity", score("text"))
 
 
