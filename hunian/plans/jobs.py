@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hunian.config import BASE_COLUMNS, DASHBOARD_COLUMNS, DASHBOARD_PUBLISHED_NAMES, DEFAULT_RULES, LANDING_COLUMNS
-from hunian.plans import appraisal, crawl, extras, gazetteer, history, listings, manifest, monitoring, reports
+from hunian.plans import appraisal, crawl, extras, gazetteer, history, listings, manifest, monitoring, reports, weak_spots
 from hunian.plans import deliveries as delivered
 from hunian.session import fresh_location, table_location
 from hunian.sources import csv as csv_io
@@ -564,3 +564,10 @@ def regression_quality_by_model(spark: SparkSession, data_dir: str) -> DataFrame
 def prediction_error_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     districts = monitoring.advert_districts(landing(spark, data_dir), _fresh_as_landing(spark, data_dir))
     return monitoring.prediction_error_by_district(predictions(spark, data_dir), districts)
+
+
+def model_weak_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten kinds of houses per dataset whose prices the model misses by most."""
+    kinds = weak_spots.house_kinds(land_batch(spark, data_dir))
+    errors = weak_spots.relative_errors(predictions(spark, data_dir))
+    return weak_spots.worst_groups(errors.join(kinds, "id_iklan", "left"))
