@@ -29,6 +29,7 @@ from hunian.llm.texts import fold, rows, stored
 _WORD = re.compile(r"[^\W\d_]+")
 _BASE = 0x9E3779B97F4A7C15
 _MEMO = 500_000
+_TOGETHER = 128
 
 
 def tokens(text: str | None) -> list[str]:
@@ -79,7 +80,9 @@ class Runs:
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The rows of ``keys``; zeros where a key is unknown."""
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        order, at = np.argsort(keys), np.empty(len(keys), np.int64)
+        at[order] = np.searchsorted(self.keys, keys[order])  # neighbouring keys are found faster
+        at = np.minimum(at, len(self.keys) - 1)
         return np.where((self.keys[at] == keys)[:, None], self.values[at], 0)
 
 
@@ -131,16 +134,17 @@ class ToxicityModel:
 
     def evidence(self, texts: list[str | None]) -> np.ndarray:
         """Toxic minus ordinary log-likelihood per word of each text, as a signed square root; 0 for texts without words."""
-        found = [tokens(t) for t in texts]
-        result = np.zeros(len(found))
-        for i, words in enumerate(found):
-            new = [w for w in set(words) if w not in self.memo]
-            if len(self.memo) + len(new) > _MEMO:
+        result = np.zeros(len(texts))
+        for start in range(0, len(texts), _TOGETHER):
+            found = [tokens(t) for t in texts[start:start + _TOGETHER]]
+            words = set().union(*found)
+            if len(self.memo) > _MEMO:
                 self.memo.clear()
-                new = list(set(words))
+            new = [w for w in words if w not in self.memo]
             self.memo.update(zip(new, self.word_ratios(new).tolist()))
-            if words:
-                result[i] = sum(map(self.memo.__getitem__, words)) / len(words)
+            for i, text in enumerate(found, start):
+                if text:
+                    result[i] = sum(map(self.memo.__getitem__, text)) / len(text)
         return np.sign(result) * np.sqrt(np.abs(result))
 
     def score(self, texts: list[str | None]) -> np.ndarray:
@@ -213,7 +217,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settin
         return ToxicityModel(settings, offset=float(np.log(share / (1 - share))))
 
     tables = {int(length): _tables(of) for length, of in counts.groupby("length")}
-    pairs = _count_runs(docs.select("text", F.lit(0).alias("toxic")), 2, 2)
+    pairs = stored(_count_runs(docs.select("text", F.lit(0).alias("toxic")), 2, 2))
     pairs = pairs.join(pairs.groupBy("context").agg(F.sum("ordinary").alias("total")), "context")
     # Pairs outside the sample have no longer runs in it, so their shares never matter.
     pairs = pairs.join(_count_runs(sample, 2, 2).select("run"), "run", "left_semi")
