@@ -123,6 +123,14 @@ def test_term_matrix_holds_every_count(spark):
     assert rows == {1: {"b": 2, "a": 1}, 2: {}, 3: {}, 4: {"c": 1, "b": 1, "A": 1}}
 
 
+def test_tasks_of_a_term_matrix_grow_with_its_shards(spark):
+    docs = spark.range(0, 40, 1, 40).selectExpr("id as doc_id", "concat('word ', id % 7) as text")
+    shards, vocabulary = term_matrix(docs)
+    assert shards.count() == 40 and shards.rdd.getNumPartitions() >= 40
+    assert {bytes(r.word) for r in vocabulary.collect()} == {b"word", *(str(i).encode() for i in range(7))}
+    assert len({r.code for r in vocabulary.collect()}) == 8
+
+
 # ------------------------------------------------------------- similar documents
 
 def brute_similar(docs, percent=90):
