@@ -1,7 +1,7 @@
 """Streaming jobs over crawl files as they arrive in a folder.
 
-Crawl files are read with an explicit schema, oldest first, a few files per
-micro-batch.  Progress lives in a checkpoint folder under the shared
+Crawl files are read with an explicit schema, oldest first, in micro-batches of
+bounded size, so that many small files cost no more than a few large ones.  Progress lives in a checkpoint folder under the shared
 checkpoint directory, so a stopped job resumes where it left off.
 
 * Landing (:func:`incremental_ingest`, :func:`stream_quarantine`) merges each
@@ -46,10 +46,18 @@ RAW_SCHEMA = StructType([
 ])
 
 
-def read_crawl_files(spark: SparkSession, source: str, files_per_batch: int = 8) -> DataFrame:
-    """Crawl files under ``source`` (Parquet, any depth) as a stream, oldest first."""
+#: Size of the crawl files that one micro-batch takes up.
+BYTES_PER_BATCH = 64 << 20
+
+
+def read_crawl_files(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Crawl files under ``source`` (Parquet, any depth) as a stream, oldest first.
+
+    A micro-batch takes ``files_per_batch`` files, or without that as many as BYTES_PER_BATCH holds.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
     return (spark.readStream.schema(RAW_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option(*limit)
             .option("recursiveFileLookup", "true")
             .parquet(source))
 
@@ -86,7 +94,7 @@ def _run(query_writer, checkpoint: str) -> None:
 
 
 def incremental_ingest(spark: SparkSession, source: str, landed: str, checkpoint: str,
-                       files_per_batch: int = 8) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Widen and land every newly arrived crawl file once; returns the landed table.
 
     Header lines are dropped; every other distinct line lands with its fetch
@@ -102,7 +110,7 @@ def incremental_ingest(spark: SparkSession, source: str, landed: str, checkpoint
 
 
 def stream_quarantine(spark: SparkSession, source: str, landed: str, quarantine: str, checkpoint: str,
-                      files_per_batch: int = 8) -> DataFrame:
+                      files_per_batch: int | None = None) -> DataFrame:
     """Route lines with unusable lists to a side table and land the rest; returns the side table."""
     def route(batch: DataFrame, epoch: int) -> None:
         lines = drop_repeated_headers(batch).withColumn("reason", spec_problem("spesifikasi")).persist()
@@ -117,7 +125,7 @@ def stream_quarantine(spark: SparkSession, source: str, landed: str, quarantine:
 
 
 def stream_district_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
-                           files_per_batch: int = 8) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Running count of distinct crawl lines per district and UTC fetch day."""
     lines = drop_repeated_headers(read_crawl_files(spark, source, files_per_batch)).filter(F.col("alamat").isNotNull())
     placed = first_sightings(lines.select(
@@ -132,7 +140,7 @@ def stream_district_counts(spark: SparkSession, source: str, table: str, checkpo
 
 
 def stream_new_adverts(spark: SparkSession, source: str, landing: DataFrame, table: str, checkpoint: str,
-                       files_per_batch: int = 8) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Adverts never landed before: their first crawl line and how many lines they appear on."""
     lines = widen_listings(read_crawl_files(spark, source, files_per_batch), extra=("fetched_at",))
     ids = first_sightings(lines.select(*LINE_KEY, "fetched_at", "id_iklan").filter(F.col("id_iklan").isNotNull()))
@@ -184,7 +192,7 @@ def _price_drop_alerts(key: tuple, batches: Iterator[pd.DataFrame], state: Group
 
 
 def stream_price_drops(spark: SparkSession, source: str, landing: DataFrame, table: str, checkpoint: str,
-                       files_per_batch: int = 8) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Alert on crawl lines priced below the advert's previous known price; each alert once."""
     last_landed = (landing.filter(F.col("id_iklan").isNotNull())
                    .select("id_iklan", "ingest_seq", parse_price("harga").alias("p"))

@@ -152,3 +152,12 @@ def test_marks_of_lines_beyond_one_entry(spark, tmp_path):
         lines.where(f"line_no % 2 = 0 or {copy} = 1").write.parquet(f"{src}/{copy}")
     found = crawl_stream.stream_district_counts(spark, src, out, ckpt, 1).collect()
     assert [r.n_lines for r in found] == [lines.count()]
+
+
+def test_many_small_files_share_a_micro_batch(spark, tmp_path):
+    src, out, ckpt = (str(tmp_path / d) for d in ("src", "landed", "ckpt"))
+    lines = all_lines(spark)
+    for copy in range(10):
+        lines.withColumn("batch_id", F.concat("batch_id", F.lit(f"-{copy}"))).coalesce(1).write.parquet(f"{src}/{copy}")
+    assert crawl_stream.incremental_ingest(spark, src, out, ckpt).count() == 100
+    assert len(list((tmp_path / "landed").iterdir())) == 1
