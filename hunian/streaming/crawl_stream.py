@@ -71,10 +71,12 @@ def landed_files(spark: SparkSession, table: str, schema: str, before: int | Non
 
 def merge_by_file(rows: DataFrame, table: str, epoch: int) -> None:
     """Commit the crawl files of ``rows`` anew, with the lines they landed before; one row per line."""
-    files = [r[0] for r in rows.select("batch_id").distinct().collect()]
-    if files:
-        landed = landed_files(rows.sparkSession, table, _ddl(rows), before=epoch).filter(F.col("batch_id").isin(files))
-        merged = rows.unionByName(landed).dropDuplicates(list(LINE_KEY))
+    files = rows.select("batch_id").distinct()
+    first, last, n = files.agg(F.min("batch_id"), F.max("batch_id"), F.count(F.lit(1))).first()
+    if n:
+        # Landed rows are sorted by file, so the range spares reading most of them.
+        landed = landed_files(rows.sparkSession, table, _ddl(rows), before=epoch).filter(F.col("batch_id").between(first, last))
+        merged = rows.unionByName(landed.join(files, "batch_id", "left_semi")).dropDuplicates(list(LINE_KEY))
         write_batch(merged.repartitionByRange(*LINE_KEY).sortWithinPartitions(*LINE_KEY), table, epoch)
 
 
