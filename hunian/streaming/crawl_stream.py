@@ -71,6 +71,7 @@ def landed_files(spark: SparkSession, table: str, schema: str, before: int | Non
 
 def merge_by_file(rows: DataFrame, table: str, epoch: int) -> None:
     """Commit the crawl files of ``rows`` anew, with the lines they landed before; one row per line."""
+    rows = rows.persist()
     files = rows.select("batch_id").distinct()
     first, last, n = files.agg(F.min("batch_id"), F.max("batch_id"), F.count(F.lit(1))).first()
     if n:
@@ -78,6 +79,7 @@ def merge_by_file(rows: DataFrame, table: str, epoch: int) -> None:
         landed = landed_files(rows.sparkSession, table, _ddl(rows), before=epoch).filter(F.col("batch_id").between(first, last))
         merged = rows.unionByName(landed.join(files, "batch_id", "left_semi")).dropDuplicates(list(LINE_KEY))
         write_batch(merged.repartitionByRange(*LINE_KEY).sortWithinPartitions(*LINE_KEY), table, epoch)
+    rows.unpersist()
 
 
 def _ddl(rows: DataFrame) -> str:
@@ -103,9 +105,7 @@ def incremental_ingest(spark: SparkSession, source: str, landed: str, checkpoint
     time, late lines included.
     """
     def land(batch: DataFrame, epoch: int) -> None:
-        rows = _widened_with_fetch(drop_repeated_headers(batch)).persist()
-        merge_by_file(rows, landed, epoch)
-        rows.unpersist()
+        merge_by_file(_widened_with_fetch(drop_repeated_headers(batch)), landed, epoch)
 
     _run(read_crawl_files(spark, source, files_per_batch).writeStream.foreachBatch(land), checkpoint)
     return landed_files(spark, landed, LANDED_SCHEMA)
