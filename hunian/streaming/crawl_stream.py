@@ -12,18 +12,15 @@ checkpoint directory, so a stopped job resumes where it left off.
 * Counts and first sightings (:func:`stream_district_counts`,
   :func:`stream_new_adverts`) drop repeated lines by one small map of line
   marks per crawl file, and add up what each micro-batch brought.
-* Price-drop alerts (:func:`stream_price_drops`) keep each advert's last
-  known price in ``applyInPandasWithState``, seeded from the landing table.
+* Price-drop alerts (:func:`stream_price_drops`) are committed together with
+  each advert's last known price, which later micro-batches compare with;
+  before its first line that is the landed price.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from hunian.config import LISTING_COLUMNS
@@ -165,32 +162,20 @@ def stream_new_adverts(spark: SparkSession, source: str, landing: DataFrame, tab
         F.col("_first.fetched_at").alias("first_fetched_at"), "n_lines")
 
 
-ALERT_SCHEMA = "batch_id string, line_no bigint, id_iklan string, old_price bigint, new_price bigint"
-_STATE_SCHEMA = "price long, batch_id string, line_no long"
-
-
-def _price_drop_alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per advert: walk new lines in crawl order against the last known price, emitting drops."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["batch_id", "line_no"])
-    if state.exists:
-        price, last_batch, last_line = state.get
-    else:
-        seeded = rows["landed_price"].dropna()
-        price = int(seeded.iloc[0]) if len(seeded) else None
-        last_batch, last_line = None, None
-    alerts = []
-    for r in rows.itertuples(index=False):
-        if last_batch is not None and (r.batch_id, r.line_no) <= (last_batch, last_line):
-            continue
-        last_batch, last_line = r.batch_id, int(r.line_no)
-        if pd.isna(r.price):
-            continue
-        new_price = int(r.price)
-        if price is not None and new_price < price:
-            alerts.append((r.batch_id, int(r.line_no), key[0], price, new_price))
-        price = new_price
-    state.update((price, last_batch, last_line))
-    yield pd.DataFrame(alerts, columns=["batch_id", "line_no", "id_iklan", "old_price", "new_price"])
+PRICE_SCHEMA = "batch_id string, line_no bigint, id_iklan string, old_price bigint, new_price bigint, is_last boolean"
+
+
+def _walk_prices(lines: DataFrame, known: DataFrame, landed: DataFrame) -> DataFrame:
+    """Each new line with the price before it, and whether it is the last of its advert.
+
+    ``known`` has each advert's ``last`` line so far; lines up to there were walked before.
+    """
+    walk = Window.partitionBy("id_iklan").orderBy(*LINE_KEY)
+    new = lines.dropDuplicates(list(LINE_KEY)).join(known, "id_iklan", "left").join(landed, "id_iklan", "left").where(
+        F.col("last").isNull() | (F.struct(*LINE_KEY) > F.struct(*(F.col(f"last.{c}") for c in LINE_KEY))))
+    return new.select(
+        *LINE_KEY, "id_iklan", F.coalesce(F.lag("price").over(walk), "last.new_price", "landed_price").cast("long").alias("old_price"),
+        F.col("price").cast("long").alias("new_price"), F.lead("line_no").over(walk).isNull().alias("is_last"))
 
 
 def stream_price_drops(spark: SparkSession, source: str, landing: DataFrame, table: str, checkpoint: str,
@@ -202,14 +187,15 @@ def stream_price_drops(spark: SparkSession, source: str, landing: DataFrame, tab
                    .groupBy("id_iklan").agg(F.max_by("p", "ingest_seq").alias("landed_price"))
                    .persist())
     lines = drop_repeated_headers(read_crawl_files(spark, source, files_per_batch))
-    priced = widen_listings(lines).select(*LINE_KEY, "id_iklan", parse_price("harga").alias("price")).filter(
-        F.col("id_iklan").isNotNull())
-    seeded = priced.join(last_landed, "id_iklan", "left")
-    alerts = seeded.groupBy("id_iklan").applyInPandasWithState(
-        _price_drop_alerts, ALERT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    priced = widen_listings(lines).select(*LINE_KEY, "id_iklan", parse_price("harga").alias("price")).dropna(subset=["id_iklan", "price"])
+
+    def alert(batch: DataFrame, epoch: int) -> None:
+        known = read_batches(spark, table, PRICE_SCHEMA, before=epoch).where("is_last").groupBy("id_iklan").agg(
+            F.max(F.struct(*LINE_KEY, "new_price")).alias("last"))
+        write_batch(_walk_prices(batch, known, last_landed).where("is_last or new_price < old_price"), table, epoch)
 
     try:
-        _run(alerts.writeStream.outputMode("append").foreachBatch(lambda batch, epoch: write_batch(batch, table, epoch)), checkpoint)
+        _run(priced.writeStream.foreachBatch(alert), checkpoint)
     finally:
         last_landed.unpersist()
-    return read_batches(spark, table, ALERT_SCHEMA).drop("epoch")
+    return read_batches(spark, table, PRICE_SCHEMA).where("new_price < old_price").drop("is_last", "epoch")

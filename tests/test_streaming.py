@@ -161,3 +161,12 @@ def test_many_small_files_share_a_micro_batch(spark, tmp_path):
         lines.withColumn("batch_id", F.concat("batch_id", F.lit(f"-{copy}"))).coalesce(1).write.parquet(f"{src}/{copy}")
     assert crawl_stream.incremental_ingest(spark, src, out, ckpt).count() == 100
     assert len(list((tmp_path / "landed").iterdir())) == 1
+
+
+def test_price_drops_keep_no_state_per_advert(spark, tmp_path):
+    """Known prices are rows of the alerts' own table, which many adverts don't slow down."""
+    landing = spark.createDataFrame([(1, "hos9", "Rp 2 Miliar")], "ingest_seq long, id_iklan string, harga string")
+    out, ckpt = str(tmp_path / "drops"), str(tmp_path / "ckpt")
+    got = run_twice(spark, tmp_path, lambda src: crawl_stream.stream_price_drops(spark, src, landing, out, ckpt, 1))
+    assert {(r.batch_id, r.line_no, r.old_price) for r in got.collect()} == {("b2", 1, 900), ("b3", 1, 850), ("b2", 2, 2000), ("b3", 2, 1000)}
+    assert not (tmp_path / "ckpt" / "state").exists()
