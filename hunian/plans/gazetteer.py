@@ -43,7 +43,8 @@ def locate_listings(listings: DataFrame, places: DataFrame) -> DataFrame:
     # Names recur in many listings and places, so each is spelt and compared once.
     written = typed.select("name").where("name <> ''").distinct()
     index = known.select("place_name").distinct().select("place_name", F.explode(spellings(F.col("place_name"))).alias("spelling"))
-    alike = written.select("name", F.explode(spellings(F.col("name"))).alias("spelling")).join(index, "spelling")
+    # A name has over a hundred spellings, so even those of a small table are too many to send to every task.
+    alike = written.select("name", F.explode(spellings(F.col("name"))).alias("spelling")).join(index.hint("merge"), "spelling")
     edits = F.levenshtein("name", "place_name", MAX_EDITS).alias("edits")
     near = alike.select("name", "place_name").distinct().select("*", edits).where("edits >= 0")
     nearest = near.groupBy("name").agg(F.min("edits").alias("edits")).join(near, ["name", "edits"]).join(known, "place_name")

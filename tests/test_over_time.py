@@ -180,3 +180,10 @@ def test_short_long_and_twice_misspelt_names(spark):
     got = {r.listing_id: tuple(r)[1:] for r in gazetteer.locate_listings(typed, places).collect()}
     want = brute_places(typed.where("listing_id <> 903").collect(), places.where("length(nama) < 4000 or nama is null").collect())
     assert got == {**want, 903: (36, 1, 36.0, 0.0)}
+
+
+def test_spellings_are_not_sent_to_every_task(spark, odd):
+    listings, places = (read_table(spark, odd, t) for t in ("typed_listings", "places"))
+    plan = gazetteer.locate_listings(listings, places)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [spelling#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
