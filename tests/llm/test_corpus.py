@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -221,6 +222,16 @@ def plain_word_ratio(word, fitted, corpus, settings):
     return math.log(settings.ordinary + (1 - settings.ordinary) * ratio)
 
 
+def test_counting_letters_takes_little_memory_for_many_words():
+    seen = Counter({f"{chr(97 + i % 26)}{'x' * (i % 7)}{i}": 1 + i % 3 for i in range(200_000)}), Counter(rare=2)
+    tracemalloc.start()
+    pairs = sum(sum(b.column("ordinary").to_pylist()) for b in toxicity.run_counts(seen, 2, 2))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs == sum(n * (len(w) + 1) for w, n in seen[0].items())
+    assert peak < 50 << 20
+
+
 def test_toxicity_models_match_plain_counts(spark):
     """Made-up words; one insult occurs in a single document and still counts."""
     draw = random.Random(8)
