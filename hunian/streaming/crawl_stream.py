@@ -28,7 +28,7 @@ from hunian.functions.parsing import parse_price
 from hunian.functions.specs import spec_problem
 from hunian.operators.reshape import drop_repeated_headers
 from hunian.plans.crawl import LINE_KEY, widen_listings
-from hunian.streaming.progress import first_sightings, read_batches, write_batch
+from hunian.streaming.progress import first_sightings, read_batches, state_partition_per_core, write_batch
 
 LANDED_SCHEMA = "batch_id string, line_no bigint, fetched_at timestamp_ntz, " + ", ".join(f"{c} string" for c in LISTING_COLUMNS)
 
@@ -133,7 +133,8 @@ def stream_district_counts(spark: SparkSession, source: str, table: str, checkpo
     def add(batch: DataFrame, epoch: int) -> None:
         write_batch(batch.groupBy("kecamatan", "fetch_day").agg(F.count(F.lit(1)).alias("n_lines")), table, epoch)
 
-    _run(placed.writeStream.foreachBatch(add), checkpoint)
+    with state_partition_per_core(spark):
+        _run(placed.writeStream.foreachBatch(add), checkpoint)
     added = read_batches(spark, table, "kecamatan string, fetch_day date, n_lines bigint")
     return added.groupBy("kecamatan", "fetch_day").agg(F.sum("n_lines").alias("n_lines"))
 
@@ -152,7 +153,8 @@ def stream_new_adverts(spark: SparkSession, source: str, landing: DataFrame, tab
         write_batch(new.select("id_iklan", "first.*", "n_lines"), table, epoch)
 
     try:
-        _run(ids.writeStream.foreachBatch(add), checkpoint)
+        with state_partition_per_core(spark):
+            _run(ids.writeStream.foreachBatch(add), checkpoint)
     finally:
         known.unpersist()
     added = read_batches(spark, table, "id_iklan string, batch_id string, line_no bigint, fetched_at timestamp_ntz, n_lines bigint")

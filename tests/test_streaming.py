@@ -170,3 +170,17 @@ def test_price_drops_keep_no_state_per_advert(spark, tmp_path):
     got = run_twice(spark, tmp_path, lambda src: crawl_stream.stream_price_drops(spark, src, landing, out, ckpt, 1))
     assert {(r.batch_id, r.line_no, r.old_price) for r in got.collect()} == {("b2", 1, 900), ("b3", 1, 850), ("b2", 2, 2000), ("b3", 2, 1000)}
     assert not (tmp_path / "ckpt" / "state").exists()
+
+
+def test_state_has_at_most_one_partition_per_core(spark, tmp_path):
+    src, out, ckpt = (str(tmp_path / d) for d in ("src", "counts", "ckpt"))
+    write_file(spark, src, 0)
+    name, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(4 * cores))
+    try:
+        crawl_stream.stream_district_counts(spark, src, out, ckpt)
+        assert spark.conf.get(name) == str(4 * cores)
+    finally:
+        spark.conf.set(name, before)
+    assert 0 < len(list((tmp_path / "ckpt/state/0").glob("[0-9]*"))) <= cores
