@@ -113,6 +113,13 @@ def test_csv_roundtrip_keeps_text(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_csv_files_stay_small_however_large_a_partition_is(spark, tmp_path):
+    rows = 2 * csv_io.ROWS_PER_FILE + 1
+    csv_io.write_csv(spark.range(0, rows, 1, 1), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 3
+    assert csv_io.read_csv(spark, str(tmp_path / "out"), "id long").distinct().count() == rows
+
+
 def test_snapshot_replaced_whole_and_kept_on_bad_columns(spark, tmp_path):
     root = str(tmp_path / "served")
     big = spark.range(10).select(*[F.lit(1).alias(c) for c in DASHBOARD_PUBLISHED_NAMES])
