@@ -74,13 +74,14 @@ def fill_forward(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[s
     ranged = df.filter(F.col(key).isNotNull()).repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
     within = Window.partitionBy(key, "_slice").orderBy(*order)
     known = ranged.select("*", *[F.last(c, ignorenulls=True).over(within).alias(f"_known_{c}") for c in cols])
-    # What a slice ends with carries into the later slices of its key; only a key cut by a slice's edge has any.
-    ends = ranged.groupBy(key, "_slice").agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_end_{c}") for c in cols])
+    # What a slice ends with carries into the later slices of its key.  Only a key cut by a slice's edge has any, at most one per edge.
+    cut = ranged.groupBy(key).agg(F.min("_slice").alias("_from"), F.max("_slice").alias("_to")).where("_from < _to").select(key)
+    ends = ranged.join(F.broadcast(cut), key, "left_semi").groupBy(key, "_slice").agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_end_{c}") for c in cols])
     slices = Window.partitionBy(key).orderBy("_slice")
     before = slices.rowsBetween(Window.unboundedPreceding, -1)
     carried = ends.select(key, "_slice", F.row_number().over(slices).alias("_nth"),
                           *[F.last(f"_end_{c}", ignorenulls=True).over(before).alias(f"_carried_{c}") for c in cols])
-    joined = known.join(carried.filter("_nth > 1"), [key, "_slice"], "left")
+    joined = known.join(F.broadcast(carried.filter("_nth > 1")), [key, "_slice"], "left")
     values = {c: F.coalesce(F.col(f"_known_{c}"), F.col(f"_carried_{c}")) for c in cols}
     filled = sum((F.col(c).isNull() & v.isNotNull()).cast("int") for c, v in values.items()).alias(filled_name)
     out = joined.select(*[values[c].alias(c) if c in values else F.col(c) for c in df.columns], filled)

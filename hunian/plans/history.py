@@ -174,7 +174,8 @@ def listings_as_known(landing: DataFrame, raw: DataFrame) -> DataFrame:
     """Every sighting of every advert, its gaps filled with what earlier sightings of the advert had shown."""
     sighted = lambda df, source, row_no, at: df.select(
         F.lit(source).alias("source"), "batch_id", F.col(row_no).alias("row_no"), F.col(at).alias("seen_at"), *LISTING_COLUMNS)
-    crawled = widen_listings(distinct_lines(raw), extra=("fetched_at",))
+    # Stored, since ordering the rows reads them more than once and widening is the dearest step.
+    crawled = widen_listings(distinct_lines(raw), extra=("fetched_at",)).checkpoint()
     rows = sighted(landing, "landing", "ingest_seq", "loaded_at").unionByName(sighted(crawled, "raw", "line_no", "fetched_at"))
     # At equal times landing rows come first, in ingest order, then crawl lines file by file.
     rows = rows.withColumn("_file", F.when(F.col("source") == "raw", F.col("batch_id")))

@@ -48,6 +48,11 @@ def test_listings_as_known_equal_a_walk_in_order(spark, odd):
     assert as_counter(r.asDict() for r in history.listings_as_known(lan, rw).collect()) == as_counter(want)
 
 
+def test_crawl_lines_are_widened_once(spark, odd):
+    known = history.listings_as_known(landing(spark, odd), raw(spark, odd))
+    assert "spesifikasi" not in known._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.fixture
 def many_slices(spark):
     """Keeps small ranges apart, as large ones are."""
