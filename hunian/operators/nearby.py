@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from hunian.operators.dedupe import first_per_key
 
-#: Width of the first cells; a cell of distinct points holds at most its square.
-FIRST_WIDTH = 8
+#: Width of the first cells.  The denser the rows, the more points are done before wider cells bring many rows together.
+FIRST_WIDTH = 1
 
 
 def _around(name: str, width: int):

@@ -7,6 +7,7 @@ from statistics import median
 
 import pytest
 
+from hunian.operators import nearby
 from hunian.operators.nearby import nearest_rows
 from hunian.plans import jobs
 from hunian.plans.appraisal import appraise_houses
@@ -61,3 +62,12 @@ def test_search_is_dealt_by_cell(spark):
     near = nearest_rows(rows, rows, "g", "x", "y", "id", 3)
     assert near.count() == 5_000
     assert near.where("nearest[0].distance = 0 and nearest[2].distance = 1").count() == 5_000
+
+
+def test_crowded_points_never_meet_wide_cells(spark, monkeypatch):
+    """With enough rows at a point itself, those further away are not joined to it."""
+    widths, around = [], nearby._around
+    monkeypatch.setattr(nearby, "_around", lambda name, width: widths.append(width) or around(name, width))
+    rows = spark.range(2_000).selectExpr("'A' as g", "id % 20 as x", "id div 20 % 20 as y", "id")
+    assert nearest_rows(rows, rows, "g", "x", "y", "id", 3).where("nearest[2].distance = 0").count() == 400
+    assert set(widths) == {1}
