@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import xxhash
@@ -232,6 +233,14 @@ def test_counting_letters_takes_little_memory_for_many_words():
     assert peak < 50 << 20
 
 
+def test_toxicity_counts_take_no_more_room_than_they_need():
+    counts = pd.DataFrame({"run": [3, 1, 2], "context": [7, 7, 8], "ordinary": [200, 100, 0], "toxic": [0, 5, 70_000]})
+    runs, contexts = toxicity._tables(counts.iloc[:2])
+    assert runs.values.tolist() == [[100, 5], [200, 0]] and runs.values.itemsize == 1
+    assert contexts.values.tolist() == [[300, 5, 2, 1]] and contexts.values.itemsize == 2
+    assert toxicity._tables(counts)[0].values.tolist() == [[100, 5], [0, 70_000], [200, 0]]
+
+
 def test_toxicity_models_match_plain_counts(spark):
     """Made-up words; one insult occurs in a single document and still counts."""
     draw = random.Random(8)
