@@ -260,6 +260,19 @@ def test_toxicity_models_match_plain_counts(spark):
     assert model.evidence([None, "", "123"]).tolist() == [0, 0, 0]
 
 
+def test_words_that_come_again_are_spelt_once(monkeypatch):
+    """Made-up words: ten in every text, the others in one text each."""
+    spelt = Counter()
+    monkeypatch.setattr(toxicity, "_MEMO", 1000)
+    monkeypatch.setattr(toxicity.ToxicityModel, "word_ratios", lambda model, words: spelt.update(words) or np.array([len(w) / 9 for w in words]))
+    name = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    common = [f"common{name(i)}" for i in range(10)]
+    texts = [" ".join([*(common if i % 200 < 100 else []), name(10_000 + i), name(20_000 + i)]) for i in range(4000)]
+    found = toxicity.ToxicityModel(toxicity.Settings()).evidence(texts)
+    assert found == pytest.approx([np.sqrt(np.mean([len(w) / 9 for w in t.split()])) for t in texts])
+    assert set(spelt.values()) == {1}
+
+
 def test_url_rules_and_model(spark):
     addresses = {
         "https://A.Example.org/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
