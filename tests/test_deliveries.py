@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from hunian.config import FEATURE_COLUMNS, LANDING_COLUMNS
 from hunian.plans import deliveries, history, jobs, monitoring
-from hunian.plans.listings import feature_table
+from hunian.plans.listings import eligible_listings, eligible_with_added, feature_table, typed_firsts
 from hunian.sources.snapshot import publish
 from hunian.sources.tables import landing, raw, read_table
 
@@ -76,6 +77,18 @@ def test_monthly_runs_end_where_one_run_ends(spark, sf001):
     assert jobs.scheduled_refreshes(spark, sf001).orderBy("run_month").collect() == runs
 
 
+def test_added_rows_join_known_adverts(spark, sf001):
+    """Later rows count only for new adverts, null ids included, whether or not the first row was eligible."""
+    rows = landing(spark, sf001).checkpoint()
+    middle = rows.agg(F.median("ingest_seq")).first()[0]
+    for before in (F.col("ingest_seq") <= middle, F.col("ingest_seq") < 0, F.col("id_iklan").isNotNull() & (F.col("ingest_seq") <= middle)):
+        parts = rows.where(before), rows.where(~before).withColumn("ingest_seq", F.col("ingest_seq") + 10**9)
+        want = eligible_listings(parts[0].unionByName(parts[1]))
+        got = eligible_with_added(typed_firsts(parts[0]), parts[1])
+        assert got.columns == want.columns
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
 def test_saved_model_scores_alike(spark, sf001, tmp_path):
     rows = feature_table(landing(spark, sf001)).checkpoint()
     model = monitoring.fit_price_model(rows)
